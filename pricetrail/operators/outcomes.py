@@ -19,8 +19,12 @@ META_COLUMNS = [
 
 # A URL's outcome: its highest attempt, then its latest fetch (then the highest
 # record id, so the choice is total).
-OUTCOME_ORDER = (F.col("attempt").desc_nulls_last(), F.col("fetched_at").desc_nulls_last(),
-                 F.col("fetch_id").desc_nulls_last())
+
+
+def outcome_order() -> list[Column]:
+    return [F.col("attempt").desc_nulls_last(), F.col("fetched_at").desc_nulls_last(),
+            F.col("fetch_id").desc_nulls_last()]
+
 
 # Scope of a crawl that stops at its first failed page: one category of a run.
 CATEGORY_SCOPE = ("run_id", "source", "part_idx", "menu_idx", "category_idx")
@@ -37,13 +41,13 @@ def failed(status: str = "status", error: str = "error") -> Column:
 
 
 def outcomes(pages: DataFrame, keys: Sequence[str] = ("run_id", "url"),
-             order: Sequence[Column] = OUTCOME_ORDER) -> DataFrame:
+             order: Sequence[Column] | None = None) -> DataFrame:
     """One row per ``keys`` group: the attempt that decides the URL's fate.
 
     Planned as a partial top-1 per key before the shuffle, so repeated
     fetches of one URL (or one very hot URL) shrink map-side.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order or outcome_order()))
     return pages.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
