@@ -47,16 +47,17 @@ def observation_columns(store: Column, product: Column, price: Column, pnd: Colu
 
 
 def finish(shaped: DataFrame, order: Sequence[str | Column], key: Sequence[str] = OBS_KEY,
-           reject_url: str = "url", position: str = "card_idx") -> ProfileResult:
+           reject_url: str = "url", position: str = "card_idx", extra: Sequence[str] = ()) -> ProfileResult:
     """Split shaped rows into deduplicated observations and rejects.
 
     ``shaped`` holds ``run_id``, ``source``, the ten columns, the order
     columns, ``reject_reason`` and ``reject_raw``; ``reject_url`` and
-    ``position`` locate a rejected card.
+    ``position`` locate a rejected card; ``extra`` columns stay on the
+    observations.
     """
     good = shaped.where(F.col("reject_reason").isNull())
     kept = dedup_first(good, list(key), order)
-    observations = kept.select("run_id", *schemas.OBSERVATION_COLUMNS)
+    observations = kept.select("run_id", *schemas.OBSERVATION_COLUMNS, *extra)
     rejects = shaped.where(F.col("reject_reason").isNotNull()).select(
         "run_id", "source", F.col(reject_url).cast("string").alias("url"),
         F.col(position).cast("int").alias("card_idx"),
