@@ -126,22 +126,22 @@ _ARROW_OUT = [
 
 
 def extract_cards(pages: DataFrame, layouts: Mapping[str, CardLayout], keep: list[str],
-                  with_heading: bool = False, with_text: bool = False) -> DataFrame:
+                  with_heading: bool = False, with_text: bool = False, layout_col: str = "source") -> DataFrame:
     """One row per card of each page (plus a marker row for a page without cards).
 
-    ``pages`` needs ``source`` and ``html``; ``keep`` names the page columns
-    carried onto every card row. Select only what is needed before calling:
-    the Python worker receives every input column.
+    ``pages`` needs ``html`` and ``layout_col`` (the key into ``layouts``,
+    the source by default); ``keep`` names the page columns carried onto every
+    card row. Only these columns are shipped to the Python worker.
     """
     layouts = dict(layouts)
-    cols = list(dict.fromkeys(keep + ["source", "html"]))
+    cols = list(dict.fromkeys(keep + [layout_col, "html"]))
     src = pages.select(*cols)
     in_schema = src.schema
     out_schema = T.StructType([in_schema[c] for c in keep] + OUT_FIELDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sources = batch.column(cols.index("source")).to_pylist()
+            sources = batch.column(cols.index(layout_col)).to_pylist()
             htmls = batch.column(cols.index("html")).to_pylist()
             take, idx, cont, heads, ctexts, fvals, lvals = [], [], [], [], [], [], []
             for row, (source, html) in enumerate(zip(sources, htmls)):

@@ -17,6 +17,7 @@ from pricetrail.functions.text import DEFAULT_NAME_REMOVALS, LF_CL_THEN_LF, LF_O
 from pricetrail.operators.dedup import arrival_index as _arrival_index
 from pricetrail.operators.dedup import dedup_first as _dedup_first
 from pricetrail.operators.dedup import key_groups
+from pricetrail.plans import duck
 from pricetrail.sources.tables import distinct_cards
 
 # Labels and signs removed from prose price text, in this order.
@@ -254,3 +255,102 @@ def date_stamp(spark: SparkSession, root: str) -> DataFrame:
     """The UTC fetch day as ``MMDDYYYY``."""
     cards = distinct_cards(spark, root)
     return cards.select("card_id", fx.date_stamp("fetched_at").alias("stamp"))
+
+
+# ---- DuckDB statements of the same results (used by the tests) ----------------------------------
+
+def _amount_sql(expr: str) -> str:
+    return f"SELECT card_id, {expr} AS value FROM {duck.DISTINCT_CARDS}"
+
+
+PARSE_COMMA_DECIMAL_SQL = _amount_sql(duck.num_sql("replace(replace(amount_text, '.', ''), ',', '.')"))
+PARSE_DOT_THOUSANDS_SQL = _amount_sql(duck.num_sql("replace(amount_text, '.', '')"))
+PARSE_COMMA_THOUSANDS_SQL = _amount_sql(duck.num_sql("replace(amount_text, ',', '')"))
+PARSE_PLAIN_SQL = _amount_sql(duck.num_sql("amount_text"))
+PARSE_DIGITS_ONLY_SQL = _amount_sql(duck.num_sql("replace(replace(amount_text, '.', ''), ',', '')"))
+PARSE_ZERO_CENTS_SQL = _amount_sql(
+    duck.num_sql("replace(replace(replace(amount_text, '.00', ''), '.', ''), ',', '.')"))
+STRIP_TOKENS_SQL = (
+    f"SELECT card_id, {duck.remove_sql('price_text', *PROSE_PRICE_REMOVALS)} AS stripped "
+    f"FROM {duck.DISTINCT_CARDS} WHERE price_text IS NOT NULL"
+)
+CURRENCY_BY_ALIAS_SQL = (
+    "SELECT card_id, CASE WHEN source = 'tacuru' THEN replace(replace(currency_text, '$U', '$'), 'USD', 'U$S') "
+    "ELSE replace(replace(currency_text, 'USD', 'U$S'), 'UYU', '$') END AS currency "
+    f"FROM {duck.DISTINCT_CARDS} WHERE currency_text IS NOT NULL"
+)
+CURRENCY_BY_MARKER_SQL = (
+    "SELECT card_id, CASE WHEN contains(amount_text, '$') THEN '$' ELSE 'U$S' END AS currency "
+    f"FROM {duck.DISTINCT_CARDS} WHERE amount_text IS NOT NULL"
+)
+CURRENCY_GATED_PRICE_SQL = (
+    "SELECT card_id, CASE WHEN contains(t, '$') THEN " + duck.num_sql("replace(t, '$', '')")
+    + " WHEN contains(t, 'USD ') THEN " + duck.num_sql("replace(t, 'USD ', '')") + " ELSE 0.0 END AS price, "
+    "CASE WHEN contains(t, '$') THEN '$' WHEN contains(t, 'USD ') THEN 'U$S' END AS currency "
+    f"FROM (SELECT card_id, replace(amount_text, '.', '') AS t FROM {duck.DISTINCT_CARDS} "
+    "WHERE amount_text IS NOT NULL)"
+)
+CURRENCY_PASSTHROUGH_SQL = f"SELECT card_id, currency_text AS currency FROM {duck.DISTINCT_CARDS} WHERE source = 'tornasol'"
+RESOLVE_LIST_PRICE_SQL = (
+    "SELECT card_id, old_amount_text IS NOT NULL AS has_discount, p AS price, "
+    "CASE WHEN old_amount_text IS NOT NULL THEN "
+    + duck.num_sql("replace(replace(old_amount_text, '.', ''), ',', '.')") + " ELSE p END AS price_no_discount "
+    "FROM (SELECT *, " + duck.num_sql("replace(replace(amount_text, '.', ''), ',', '.')") + " AS p "
+    f"FROM {duck.DISTINCT_CARDS} WHERE source = 'vitrina')"
+)
+REPLACE_SENTINEL_PRICE_SQL = (
+    "SELECT card_id, p AS price, CASE WHEN l = 1000000 THEN p ELSE l END AS price_no_discount FROM ("
+    "SELECT card_id, p, CASE WHEN old_amount_text IS NOT NULL THEN "
+    + duck.num_sql("replace(replace(replace(old_amount_text, '$', ''), '.', ''), ',', '')") + " ELSE p END AS l "
+    "FROM (SELECT *, " + duck.num_sql("replace(replace(replace(amount_text, '$', ''), '.', ''), ',', '')")
+    + f" AS p FROM {duck.DISTINCT_CARDS} WHERE source = 'yerbal'))"
+)
+DEFAULT_MISSING_NAME_SQL = (
+    f"SELECT card_id, coalesce(name_text, 'No name given') AS product FROM {duck.DISTINCT_CARDS} "
+    "WHERE source = 'tacuru'"
+)
+DEFAULT_MISSING_PRICE_SQL = (
+    "SELECT card_id, source, CASE WHEN source = 'tacuru' THEN 0.0 END AS price, "
+    "CASE WHEN source = 'tacuru' THEN 0.0 END AS price_no_discount, "
+    "CASE WHEN source = 'tacuru' THEN '' END AS currency "
+    f"FROM {duck.DISTINCT_CARDS} WHERE source IN ('tacuru', 'tornasol') AND amount_text IS NULL"
+)
+PICK_NTH_NODE_SQL = (
+    "SELECT card_id, len(price_spans) AS n_nodes, price_spans[2] AS node_text "
+    f"FROM {duck.DISTINCT_CARDS} WHERE price_spans IS NOT NULL"
+)
+DEDUP_FIRST_SQL = (
+    f"SELECT card_id, run_id, source FROM {duck.DISTINCT_CARDS} QUALIFY row_number() OVER ("
+    "PARTITION BY run_id, source, name_text, amount_text, old_amount_text "
+    "ORDER BY page_idx, card_idx, card_id) = 1"
+)
+DEDUP_FIRST_BY_URL_SQL = (
+    f"SELECT card_id, run_id, source FROM {duck.DISTINCT_CARDS} QUALIFY row_number() OVER ("
+    "PARTITION BY run_id, source, name_text, amount_text, old_amount_text, link_href "
+    "ORDER BY page_idx, card_idx, card_id) = 1"
+)
+DEDUP_STATS_SQL = (
+    "SELECT run_id, source, count(*) AS rows_in, count(DISTINCT (name_text, amount_text, old_amount_text)) "
+    "AS rows_out, greatest(count(*) - count(DISTINCT (name_text, amount_text, old_amount_text)), 0) AS dropped "
+    f"FROM {duck.DISTINCT_CARDS} GROUP BY run_id, source"
+)
+ARRIVAL_INDEX_SQL = (
+    "SELECT card_id, run_id, row_number() OVER (PARTITION BY run_id ORDER BY page_idx, card_idx, card_id) - 1 "
+    f"AS arrival_index FROM {duck.DISTINCT_CARDS}"
+)
+CLEAN_NAME_SQL = (
+    "SELECT card_id, CASE WHEN source IN ('tornasol', 'yerbal') THEN replace(name_text, chr(10), '') "
+    "WHEN source = 'quillay' THEN replace(replace(name_text, chr(10) || 'CL', ''), chr(10), '') "
+    "ELSE replace(replace(replace(name_text, chr(13) || chr(10), ''), chr(10), ''), '  ', '') END AS product "
+    f"FROM {duck.DISTINCT_CARDS} WHERE name_text IS NOT NULL"
+)
+CONCAT_VENDOR_SQL = (
+    f"SELECT card_id, name_text || ' ' || vendor_text AS product FROM {duck.DISTINCT_CARDS} WHERE source = 'mburu'"
+)
+ABSOLUTE_URL_SQL = (
+    f"SELECT card_id, '{TALA_HOST}' || link_href AS url FROM {duck.DISTINCT_CARDS} WHERE source = 'tala'"
+)
+DATE_STAMP_SQL = (
+    "SELECT card_id, strftime(timezone('UTC', fetched_at), '%m%d%Y') AS stamp "
+    f"FROM {duck.DISTINCT_CARDS}"
+)

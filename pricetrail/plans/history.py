@@ -15,6 +15,7 @@ from pricetrail.functions.amounts import trim_unicode
 from pricetrail.functions.text import utc_date
 from pricetrail.operators.dedup import dedup_first
 from pricetrail.operators.joins import bounded_broadcast
+from pricetrail.plans import duck
 from pricetrail.sources.tables import distinct_history, read_table
 
 LISTING = ("store", "product", "url")
@@ -225,3 +226,107 @@ def approx_top_products(spark: SparkSession, root: str, k: int = 20) -> DataFram
     rows = history(spark, root).where(F.col("product").isNotNull())
     counts = rows.groupBy("product").agg(F.count(F.lit(1)).cast("double").alias("observations"))
     return counts.orderBy(F.col("observations").desc(), F.col("product")).limit(k)
+
+
+def stored_order_index(rows: DataFrame) -> DataFrame:
+    """Zero-based position of each row in stored order (file, then row within the file).
+
+    Each file's rows are counted, file offsets are summed over the (small)
+    file table, and a row's index is its file offset plus its row index in
+    the file; no window ever spans the table.
+    """
+    located = rows.select("*", F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.row_index").alias("_row"))
+    files = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = files.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))).drop("_n")
+    return located.join(offsets, "_file", "inner").withColumn(
+        "idx", (F.col("_offset") + F.col("_row")).cast("bigint")).drop("_file", "_row", "_offset")
+
+
+def export_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The price history as one spreadsheet-ready CSV file (overwritten), read back as text.
+
+    One file is the product here, so the last step is a single ordered
+    writer; every step before it is distributed.
+    """
+    from pricetrail.session import new_work_dir
+    from pricetrail.sinks.csv import csv_frame, read_csv, write_csv
+    target = path or f"{new_work_dir(spark, 'export')}/price_history_csv"
+    indexed = stored_order_index(history(spark, root))
+    body = csv_frame(indexed, "idx", schemas.OBSERVATION_COLUMNS).orderBy(F.col("﻿").cast("bigint"))
+    write_csv(body.coalesce(1), target)
+    return read_csv(spark, target, schemas.OBSERVATION_COLUMNS)
+
+
+# ---- DuckDB statements of the same results (used by the tests) ----------------------------------
+
+_DH = duck.DISTINCT_HISTORY
+_UTC_DAY = "CAST(timezone('UTC', \"timestamp\") AS DATE)"
+
+LATEST_PRICE_PER_PRODUCT_SQL = (
+    "SELECT store, product, url, price, price_no_discount, price_currency, \"timestamp\" "
+    f"FROM {_DH} WHERE \"timestamp\" IS NOT NULL QUALIFY row_number() OVER (PARTITION BY store, product, url "
+    "ORDER BY \"timestamp\" DESC, price ASC NULLS LAST, price_no_discount ASC NULLS LAST, "
+    "price_currency ASC NULLS LAST) = 1"
+)
+PRICE_CHANGE_EVENTS_SQL = (
+    "SELECT store, product, url, price_currency, \"timestamp\" AS changed_at, old_price, new_price, "
+    "CASE WHEN old_price <> 0 THEN (new_price - old_price) / old_price * 100 END AS change_pct FROM ("
+    "SELECT *, lag(new_price) OVER (PARTITION BY store, product, url, price_currency ORDER BY \"timestamp\") "
+    "AS old_price FROM (SELECT store, product, url, price_currency, \"timestamp\", min(price) AS new_price "
+    "FROM price_history WHERE price IS NOT NULL AND \"timestamp\" IS NOT NULL "
+    "GROUP BY store, product, url, price_currency, \"timestamp\")) "
+    "WHERE old_price IS NOT NULL AND old_price <> new_price"
+)
+DISCOUNT_DEPTH_BY_STORE_SQL = (
+    "SELECT store, count(*) AS rows, count(*) FILTER (WHERE price < price_no_discount) AS discounted, "
+    "count(*) FILTER (WHERE price < price_no_discount) / count(*) AS discounted_share, "
+    "avg((1 - price / price_no_discount) * 100) FILTER (WHERE price < price_no_discount) AS avg_discount_pct, "
+    "max((1 - price / price_no_discount) * 100) FILTER (WHERE price < price_no_discount) AS max_discount_pct "
+    f"FROM {_DH} WHERE price > 0 AND price_no_discount > 0 GROUP BY store"
+)
+LISTING_LIFESPAN_SQL = (
+    "SELECT store, product, url, min(\"timestamp\") AS first_seen, max(\"timestamp\") AS last_seen, "
+    "count(DISTINCT \"timestamp\") AS sightings, count(DISTINCT price) AS distinct_prices "
+    f"FROM {_DH} WHERE \"timestamp\" IS NOT NULL GROUP BY store, product, url"
+)
+DELISTED_PRODUCTS_SQL = (
+    "WITH r AS (SELECT * FROM price_history WHERE store IS NOT NULL AND \"timestamp\" IS NOT NULL), "
+    "l AS (SELECT store, product, url, max(\"timestamp\") AS last_seen FROM r GROUP BY store, product, url), "
+    f"s AS (SELECT store, max({_UTC_DAY}) AS last_day FROM r GROUP BY store) "
+    "SELECT l.store, l.product, l.url, l.last_seen, s.last_day FROM l JOIN s USING (store) "
+    "WHERE CAST(timezone('UTC', l.last_seen) AS DATE) < s.last_day"
+)
+PRICE_ANOMALIES_SQL = (
+    "SELECT store, product, url, price, price_no_discount, \"timestamp\", CASE WHEN price IS NULL THEN 'missing' "
+    "WHEN price = 0 THEN 'zero' WHEN price_no_discount IS NOT NULL AND price > price_no_discount THEN 'above_list' "
+    f"END AS reason FROM {_DH} WHERE price IS NULL OR price = 0 OR "
+    "(price_no_discount IS NOT NULL AND price > price_no_discount)"
+)
+CURRENCY_MIX_BY_STORE_SQL = (
+    "SELECT store, price_currency, count(*) AS rows, count(DISTINCT (product, url)) AS listings "
+    f"FROM {_DH} GROUP BY store, price_currency"
+)
+DAILY_STORE_MEDIAN_PRICE_SQL = (
+    f"SELECT store, {_UTC_DAY} AS day, price_currency, count(*) AS rows, "
+    f"quantile_cont(price, 0.5) AS median_price FROM {_DH} WHERE price > 0 AND \"timestamp\" IS NOT NULL "
+    "AND price_currency IN ('$', 'U$S') GROUP BY ALL"
+)
+HISTORY_RELOAD_DEDUP_SQL = "SELECT *, count(*) AS copies FROM price_history GROUP BY ALL"
+MAP_STORE_NAMES_SQL = (
+    "SELECT coalesce(s.name, h.store) AS store, h.product, h.price, h.price_no_discount, h.price_currency, "
+    "h.installments, h.installment_payment, h.installment_currency, h.url, h.\"timestamp\" FROM price_history h "
+    "LEFT JOIN (SELECT raw, min(name) AS name FROM store_styles GROUP BY raw) s ON h.store = s.raw"
+)
+CROSS_STORE_PRICE_COMPARISON_SQL = (
+    f"WITH latest AS ({LATEST_PRICE_PER_PRODUCT_SQL}), "
+    "k AS (SELECT lower(regexp_replace(" + duck.trim_sql("product") + ", '[\\s\\p{Z}\\x{0B}\\x{85}]+', ' ', 'g')) "
+    "AS product_key, price_currency, store, min(price) AS p, max(price) AS pmax FROM latest WHERE price > 0 AND "
+    "price_currency IN ('$', 'U$S') AND store IS NOT NULL GROUP BY ALL) "
+    "SELECT product_key, price_currency, count(*) AS n_stores, min(p) AS min_price, max(pmax) AS max_price, "
+    "arg_min(store, (p, store)) AS cheapest_store FROM k GROUP BY product_key, price_currency "
+    "HAVING count(*) >= 2"
+)
+DISTINCT_HISTORY_SQL = f"SELECT * FROM {_DH}"

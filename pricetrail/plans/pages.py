@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from pricetrail.functions.text import utc_date
 from pricetrail.operators import outcomes as oc
-from pricetrail.operators.extract import PAGE_TITLE, extract_cards as _extract_cards, parse_pages
+from pricetrail.operators.extract import PAGE_TITLE, CardLayout, parse_pages
+from pricetrail.operators.extract import extract_cards as _extract_cards
 from pricetrail.operators.htmltree import step
 from pricetrail.operators.joins import bounded_broadcast
 from pricetrail.plans.layouts import CARD_ONLY, LAYOUTS, OMBU, YERBAL_CONTAINER
@@ -270,3 +271,90 @@ def fallback_selector(spark: SparkSession, root: str) -> DataFrame:
     layout = F.when(fv["has_main"] == "true", "main").when(fv["has_main_ab"] == "true", "main AB")
     list_layout = F.when(lv["sub"].isNotNull(), "sub").when(lv["sub_ab"].isNotNull(), "sub AB")
     return cards.select("fetch_id", "card_idx", layout.alias("layout"), list_layout.alias("list_layout"))
+
+
+# URL-dependent card selectors: (source, URL substring, layout). The first
+# rule whose substring occurs in the page URL picks the layout; otherwise the
+# source's own layout applies. "All products" and sale listings of the
+# list-markup source drop the product-item class refinement.
+ROUTES = (
+    ("yerbal", "ver-todo", "yerbal_all"),
+    ("yerbal", "sale", "yerbal_all"),
+)
+ROUTED_LAYOUTS = dict(CARD_ONLY)
+ROUTED_LAYOUTS["yerbal_all"] = CardLayout(
+    container=(step("ol", cls_exact=YERBAL_CONTAINER),), card=step("li", cls="item"), gate_container=True)
+
+
+def route_column(routes=ROUTES):
+    """The layout key of each page: the first matching URL rule, else its source."""
+    out = None
+    for source, sub, layout in routes:
+        cond = (F.col("source") == source) & F.col("url").contains(sub)
+        out = F.when(cond, layout) if out is None else out.when(cond, layout)
+    return F.col("source") if out is None else out.otherwise(F.col("source"))
+
+
+def route_selector_by_url(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing page: the card layout its URL routes to and how many cards that layout finds."""
+    p = pages(spark, root).where((F.col("role") == "listing") & F.col("html").isNotNull()).withColumn(
+        "route", route_column())
+    cards = _extract_cards(p, ROUTED_LAYOUTS, keep=["fetch_id", "run_id", "source", "url", "route"],
+                           layout_col="route")
+    return cards.groupBy("fetch_id", "run_id", "source", "url", "route").agg(
+        F.count("card_idx").alias("cards"), F.bool_and("has_container").alias("has_container"))
+
+
+# ---- DuckDB statements of the same results (used by the tests) ----------------------------------
+
+_OUTCOMES = (
+    "(SELECT * FROM page_fetches QUALIFY row_number() OVER (PARTITION BY run_id, url "
+    "ORDER BY attempt DESC NULLS LAST, fetched_at DESC NULLS LAST, fetch_id DESC) = 1)"
+)
+_FAILED = "(error IS NOT NULL OR status IS NULL OR status <> 200)"
+
+SKIP_FAILED_PAGES_SQL = (
+    "SELECT fetch_id, run_id, source, url, page_idx FROM page_fetches WHERE status = 200 AND error IS NULL"
+)
+ERROR_BUDGET_SQL = (
+    "SELECT run_id, source, count(*) FILTER (WHERE error IS NOT NULL) AS errors, "
+    f"count(*) FILTER (WHERE error IS NOT NULL) >= 6 AS failed FROM {_OUTCOMES} GROUP BY run_id, source"
+)
+FETCH_ERROR_RATES_SQL = (
+    "SELECT source, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS attempts, "
+    "count(*) FILTER (WHERE error IS NOT NULL) AS raised, "
+    "count(*) FILTER (WHERE error IS NULL AND (status IS NULL OR status <> 200)) AS bad_status, "
+    "(count(*) FILTER (WHERE error IS NOT NULL) + count(*) FILTER (WHERE error IS NULL AND "
+    "(status IS NULL OR status <> 200))) / count(*) AS failure_rate "
+    "FROM (SELECT * FROM page_fetches QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1) GROUP BY ALL"
+)
+RETRY_FRONTIER_SQL = (
+    "SELECT run_id, source, url, attempt AS last_attempt, CASE WHEN error IS NULL THEN status END AS last_status, "
+    f"attempt + 1 AS next_attempt FROM {_OUTCOMES} WHERE "
+    "(error IS NOT NULL OR (source <> 'ombu' AND status IN (400, 401, 403, 404, 406, 408, 429, 451, 500, 502, "
+    "503, 504, 522, 524))) AND attempt < CASE WHEN source = 'ombu' THEN 3 ELSE 5 END"
+)
+LATEST_PAGE_PER_URL_SQL = (
+    "SELECT run_id, source, url, arg_max(fetch_id, (fetched_at, attempt, fetch_id)) AS fetch_id, "
+    "arg_max(status, (fetched_at, attempt, fetch_id)) AS status, max(fetched_at) AS fetched_at, "
+    "min(page_idx) AS page_idx, count(DISTINCT fetch_id) AS attempts FROM page_fetches GROUP BY run_id, source, url"
+)
+TRUNCATE_AT_FIRST_FAILURE_SQL = (
+    "WITH o AS (SELECT * FROM (SELECT * FROM page_fetches WHERE source IN ('tacuru', 'quillay', 'ombu') "
+    "AND role = 'listing') QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY attempt DESC, "
+    "fetched_at DESC, fetch_id DESC) = 1), "
+    f"f AS (SELECT *, min(CASE WHEN {_FAILED} THEN page_idx END) OVER (PARTITION BY run_id, source, part_idx, "
+    "menu_idx, category_idx) AS ff FROM o) "
+    "SELECT fetch_id, run_id, source, url, page_idx FROM f WHERE ff IS NULL OR page_idx < ff"
+)
+CRAWL_COVERAGE_SQL = (
+    "WITH a AS (SELECT run_id, url, count(DISTINCT attempt) AS n_att FROM page_fetches WHERE role = 'listing' "
+    "GROUP BY run_id, url), o AS (SELECT * FROM (SELECT * FROM page_fetches WHERE role = 'listing') "
+    "QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY attempt DESC, fetched_at DESC, "
+    "fetch_id DESC) = 1) "
+    "SELECT o.run_id, source, part_idx, menu_idx, category_idx, count(*) AS pages, "
+    "count(*) FILTER (WHERE status = 200 AND error IS NULL) AS ok_pages, "
+    "max(page_no) FILTER (WHERE status = 200 AND error IS NULL) AS max_page_no, "
+    "count(*) FILTER (WHERE n_att > 1) AS retried FROM o JOIN a ON o.run_id = a.run_id AND o.url = a.url "
+    "GROUP BY o.run_id, source, part_idx, menu_idx, category_idx"
+)

@@ -65,7 +65,8 @@ class HtmlProfile:
     ``gate``: ``none`` (every fetched body counts), ``truncate`` (stop a
     category at its first failed page, ordered by ``page_order``) or ``skip``
     (drop failed pages and pages without the product container, then go on).
-    ``order`` gives the four order components before the page URL;
+    ``order`` gives four order components (card position last), then the
+    page URL breaks ties;
     ``url_in_key`` adds the link to the dedup key; ``styled_store`` maps the
     store read from a logo style to an agency name after dedup.
     """
@@ -168,23 +169,23 @@ def _yerbal() -> Shape:
 
 
 def _order(*names: str | None) -> Callable[[], list[Column]]:
+    """Four order components, the card position last; ``None`` pads the front."""
     def build() -> list[Column]:
-        cols = [F.col(n) if n else F.lit(None).cast("int") for n in names]
-        return cols + [F.lit(None).cast("int")] * (4 - len(cols))
+        return [F.col(n) if n else F.lit(None).cast("int") for n in names]
     return build
 
 
 PROFILES: dict[str, HtmlProfile] = {
-    "vitrina": HtmlProfile("vitrina", _vitrina, _order("category_idx", "page_idx", "card_idx")),
+    "vitrina": HtmlProfile("vitrina", _vitrina, _order(None, "category_idx", "page_idx", "card_idx")),
     "tornasol": HtmlProfile("tornasol", _tornasol, _order("part_idx", "category_idx", "page_idx", "card_idx")),
-    "tacuru": HtmlProfile("tacuru", _tacuru, _order("category_idx", "page_idx", "card_idx"), gate="truncate"),
-    "tala": HtmlProfile("tala", _tala, _order("part_idx", "page_idx", "card_idx"), url_in_key=True,
+    "tacuru": HtmlProfile("tacuru", _tacuru, _order(None, "category_idx", "page_idx", "card_idx"), gate="truncate"),
+    "tala": HtmlProfile("tala", _tala, _order(None, "part_idx", "page_idx", "card_idx"), url_in_key=True,
                         styled_store=True),
-    "quillay": HtmlProfile("quillay", _quillay, _order("category_idx", "page_no", "card_idx"), gate="truncate",
+    "quillay": HtmlProfile("quillay", _quillay, _order(None, "category_idx", "page_no", "card_idx"), gate="truncate",
                            page_order="page_no"),
     "ombu": HtmlProfile("ombu", _ombu, _order("menu_idx", "category_idx", "page_no", "card_idx"), gate="truncate",
                         page_order="page_no"),
-    "yerbal": HtmlProfile("yerbal", _yerbal, _order("category_idx", "page_idx", "card_idx"), gate="skip"),
+    "yerbal": HtmlProfile("yerbal", _yerbal, _order(None, "category_idx", "page_idx", "card_idx"), gate="skip"),
 }
 
 
@@ -245,8 +246,28 @@ class RunParts:
     profiles: list[HtmlProfile]
 
 
-def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[str]) -> RunParts:
-    """Gate, extract and shape the listing pages of ``sources`` into card rows."""
+def _shape_one(rows: DataFrame, p: HtmlProfile) -> DataFrame:
+    """One profile's rules applied to its own card rows."""
+    sh = p.shape()
+    order = p.order()
+    return rows.where(F.col("source") == p.source).select(
+        "run_id", "source", "fetch_id", "card_idx", F.col("url").alias("page_url"),
+        *[order[i].cast("int").alias(f"_o{i}") for i in range(4)],
+        *observation_columns(sh.store, sh.product, sh.price, sh.pnd, sh.currency, sh.url, F.col("fetched_at")),
+        (sh.url if p.url_in_key else F.lit(None)).cast("string").alias("_url_key"),
+        sh.reason.cast("string").alias("reject_reason"), sh.raw.cast("string").alias("reject_raw"),
+    )
+
+
+def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[str],
+                 stage: str | None = None) -> RunParts:
+    """Gate, extract and shape the listing pages of ``sources`` into card rows.
+
+    With several profiles and a ``stage`` folder, the extracted cards are
+    written there partitioned by source, and each profile reads back only its
+    own partition; the HTML is parsed once and no giant cross-source
+    expression is generated.
+    """
     profiles = [PROFILES[s] for s in sources if s in PROFILES]
     names = [p.source for p in profiles]
     outs = listing_outcomes(pages, names)
@@ -257,23 +278,15 @@ def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[s
     bodies = pages.where(F.col("source").isin(*names) & (F.col("role") == "listing") & F.col("html").isNotNull())
     cards = extract_cards(bodies, {p.source: LAYOUTS[p.source] for p in profiles}, keep=["fetch_id"])
     joined = cards.join(kept_meta, "fetch_id", "inner").dropDuplicates(["fetch_id", "card_idx"])
+    if stage is not None:
+        joined.write.mode("overwrite").partitionBy("source").parquet(stage)
+        joined = pages.sparkSession.read.parquet(stage)
     no_container = joined.where(~F.col("has_container"))
     real = joined.where(F.col("has_container") & F.col("card_idx").isNotNull())
-    shapes = {p.source: p.shape() for p in profiles}
-
-    def pick(attr: str) -> Column:
-        return _by_source(profiles, lambda p: getattr(shapes[p.source], attr))
-
-    orders = {p.source: p.order() for p in profiles}
-    shaped = real.select(
-        "run_id", "source", "fetch_id", "card_idx", F.col("url").alias("page_url"),
-        *[_by_source(profiles, lambda p, i=i: orders[p.source][i]).alias(f"_o{i}") for i in range(4)],
-        *observation_columns(pick("store"), pick("product"), pick("price"), pick("pnd"), pick("currency"),
-                             pick("url"), F.col("fetched_at")),
-        F.when(F.col("source").isin(*[p.source for p in profiles if p.url_in_key]), pick("url"))
-        .alias("_url_key"),
-        pick("reason").alias("reject_reason"), pick("raw").cast("string").alias("reject_raw"),
-    )
+    shaped = None
+    for p in profiles:
+        one = _shape_one(real, p)
+        shaped = one if shaped is None else shaped.unionByName(one)
     page_rejects = gated.where(F.col("gate").isNotNull()).select(
         "run_id", "source", "url", F.lit(None).cast("int").alias("card_idx"), F.col("gate").alias("reason"),
         F.col("status").cast("string").alias("raw"),

@@ -1,0 +1,58 @@
+"""The warehouse price history: an append-only table of observations.
+
+Layout: Parquet partitioned by UTC ``day`` and ``load_id`` (the run that
+loaded the rows; ``initial`` for rows that were there before). Each load
+overwrites only its own partitions (dynamic partition overwrite), so
+appending a run twice leaves the same content as appending it once, and
+other runs' rows are never touched. Rows keep the fixed ten-column schema;
+``source`` is kept beside them for per-source accounting.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from pricetrail import schemas
+from pricetrail.functions.text import utc_date
+
+INITIAL_LOAD = "initial"
+
+
+def _stored(df: DataFrame, load_id) -> DataFrame:
+    ten = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.OBSERVATION.fields]
+    source = F.col("source").cast("string") if "source" in df.columns else F.lit(None).cast("string")
+    return df.select(*ten, source.alias("source"), utc_date(F.col("timestamp")).alias("day"),
+                     load_id.alias("load_id"))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_loads(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "load_id").parquet(path))
+
+
+def ensure_history(spark: SparkSession, path: str, initial: DataFrame) -> None:
+    """Create the table from ``initial`` rows (all copies kept) if it does not exist yet."""
+    if not table_exists(spark, path):
+        write_loads(_stored(initial, F.lit(INITIAL_LOAD)), path)
+
+
+def append_runs(observations: DataFrame, path: str) -> None:
+    """Append observations (``run_id`` + ten columns [+ ``source``]); a repeated run replaces itself."""
+    write_loads(_stored(observations, F.col("run_id")), path)
+
+
+def read_history(spark: SparkSession, path: str, with_load: bool = False) -> DataFrame:
+    """The table's content in the ten observation columns (plus load and source when asked)."""
+    df = spark.read.parquet(path)
+    cols = list(schemas.OBSERVATION_COLUMNS) + (["load_id", "source"] if with_load else [])
+    return df.select(*cols)

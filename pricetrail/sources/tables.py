@@ -65,3 +65,16 @@ def page_reason() -> Column:
 def source_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue entries of enabled sources, all columns as stored, repeats kept."""
     return read_table(spark, root, "shop_catalog").where(F.col("enabled"))
+
+
+# ---- DuckDB statements of the same results (used by the tests) ----------------------------------
+
+SOURCE_CATALOG_SQL = "SELECT * FROM shop_catalog WHERE enabled"
+SCAN_PAGES_SQL = (
+    "SELECT fetch_id, run_id, source, url, attempt, status, fetched_at, length(html) AS html_chars, "
+    "CASE WHEN fetch_id IS NULL OR run_id IS NULL OR source IS NULL OR url IS NULL OR attempt IS NULL "
+    "OR fetched_at IS NULL THEN 'missing_key' WHEN attempt < 1 THEN 'bad_attempt' "
+    "WHEN status IS NOT NULL AND (status < 100 OR status > 599) THEN 'bad_status' "
+    "WHEN status IS NULL AND error IS NULL THEN 'no_outcome' WHEN status = 200 AND html IS NULL THEN 'no_body' "
+    "END AS reason FROM page_fetches"
+)
