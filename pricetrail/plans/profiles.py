@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail import functions as fx
@@ -68,7 +68,8 @@ class HtmlProfile:
     ``order`` gives four order components (card position last), then the
     page URL breaks ties;
     ``url_in_key`` adds the link to the dedup key; ``styled_store`` maps the
-    store read from a logo style to an agency name after dedup.
+    store read from a logo style to an agency name after dedup. With gate
+    ``none`` only records that carry a body compete for a URL's outcome.
     """
 
     source: str
@@ -263,37 +264,48 @@ def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[s
                  stage: str | None = None) -> RunParts:
     """Gate, extract and shape the listing pages of ``sources`` into card rows.
 
-    With several profiles and a ``stage`` folder, the extracted cards are
-    written there partitioned by source, and each profile reads back only its
-    own partition; the HTML is parsed once and no giant cross-source
-    expression is generated.
+    Page metadata travels with the extracted cards, so profiles without page
+    gates pick each URL's outcome among the extracted pages themselves (a
+    window over narrow card rows); gated profiles semi-join the cards to the
+    outcomes their gates keep, computed on metadata alone. With a ``stage``
+    folder, the extracted cards are written there partitioned by source and
+    each profile reads back only its own partition: the HTML is parsed once
+    and no cross-source expression is generated.
     """
     profiles = [PROFILES[s] for s in sources if s in PROFILES]
     names = [p.source for p in profiles]
-    outs = listing_outcomes(pages, names)
-    if any(p.source == "ombu" for p in profiles):
-        outs = outs.join(failed_seed_runs(pages), "run_id", "left_anti")
-    gated = gate_pages(outs, profiles)
-    kept_meta = gated.where(F.col("gate").isNull()).drop("gate")
+    ungated = [p.source for p in profiles if p.gate == "none"]
+    gated_names = [p.source for p in profiles if p.gate != "none"]
     bodies = pages.where(F.col("source").isin(*names) & (F.col("role") == "listing") & F.col("html").isNotNull())
-    cards = extract_cards(bodies, {p.source: LAYOUTS[p.source] for p in profiles}, keep=["fetch_id"])
-    joined = cards.join(kept_meta, "fetch_id", "inner").dropDuplicates(["fetch_id", "card_idx"])
+    cards = extract_cards(bodies, {p.source: LAYOUTS[p.source] for p in profiles}, keep=oc.META_COLUMNS)
+    parts = []
+    page_rejects = None
+    if ungated:
+        w = Window.partitionBy("run_id", "url").orderBy(*oc.outcome_order())
+        parts.append(cards.where(F.col("source").isin(*ungated))
+                     .withColumn("_rank", F.dense_rank().over(w)).where("_rank = 1").drop("_rank"))
+    if gated_names:
+        gated_profiles = [p for p in profiles if p.gate != "none"]
+        gated = gate_pages(listing_outcomes(pages, gated_names), gated_profiles)
+        kept = gated.where(F.col("gate").isNull()).select("fetch_id")
+        parts.append(cards.where(F.col("source").isin(*gated_names)).join(kept, "fetch_id", "left_semi"))
+        page_rejects = gated.where(F.col("gate").isNotNull()).select(
+            "run_id", "source", "url", F.lit(None).cast("int").alias("card_idx"), F.col("gate").alias("reason"),
+            F.col("status").cast("string").alias("raw"))
+    joined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    joined = joined.dropDuplicates(["fetch_id", "card_idx"])
     if stage is not None:
         joined.write.mode("overwrite").partitionBy("source").parquet(stage)
         joined = pages.sparkSession.read.parquet(stage)
-    no_container = joined.where(~F.col("has_container"))
+    no_container = joined.where(~F.col("has_container")).select(
+        "run_id", "source", "url", F.lit(None).cast("int").alias("card_idx"),
+        F.lit("no_container").alias("reason"), F.lit(None).cast("string").alias("raw"))
+    page_rejects = no_container if page_rejects is None else page_rejects.unionByName(no_container)
     real = joined.where(F.col("has_container") & F.col("card_idx").isNotNull())
     shaped = None
     for p in profiles:
         one = _shape_one(real, p)
         shaped = one if shaped is None else shaped.unionByName(one)
-    page_rejects = gated.where(F.col("gate").isNotNull()).select(
-        "run_id", "source", "url", F.lit(None).cast("int").alias("card_idx"), F.col("gate").alias("reason"),
-        F.col("status").cast("string").alias("raw"),
-    ).unionByName(no_container.select(
-        "run_id", "source", "url", F.lit(None).cast("int").alias("card_idx"),
-        F.lit("no_container").alias("reason"), F.lit(None).cast("string").alias("raw"),
-    ))
     return RunParts(shaped, page_rejects, profiles)
 
 

@@ -72,8 +72,7 @@ def compute_run(spark: SparkSession, root: str, pages: DataFrame, sources=HTML_S
     work = work or new_work_dir(spark, "run")
     styles = store_style_lookup(spark, root)
     parts = shaped_cards(pages, styles, sources, stage=f"{work}/extracted")
-    parts.shaped.write.mode("overwrite").parquet(f"{work}/cards")
-    shaped = spark.read.parquet(f"{work}/cards")
+    shaped = parts.shaped
     good = shaped.where(F.col("reject_reason").isNull()).withColumn("_page_key", F.struct("_o0", "_o1", "_o2"))
     numbered = arrival_index(good, "run_id", "_page_key", [F.col("_o3"), F.col("page_url")])
     kept = dedup_first(numbered, list(OBS_KEY), _dedup_order())

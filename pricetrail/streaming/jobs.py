@@ -22,8 +22,9 @@ from pricetrail.session import new_work_dir
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of ``root`` read as a file stream (only that table's files), in file order."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A table of ``root`` read as a file stream: ``name.parquet`` and any ``name-<part>.parquet`` files."""
+    reader = spark.readStream.schema(schemas.TABLES[name]).option(
+        "pathGlobFilter", "{" + f"{name}.parquet,{name}-*.parquet" + "}")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(root)
