@@ -70,6 +70,17 @@ class CardLayout:
 PAGE_TITLE = step("h1", cls="page-title")
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the parsing step at least one task per core.
+
+    A large fetch log arrives in many file splits and is left alone (no
+    shuffle of HTML). Only when the input has fewer splits than the cluster
+    has cores (a few big row groups) are the pages dealt round-robin first.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(target) if pages.rdd.getNumPartitions() < target else pages
+
+
 def _read_field(doc: Document, card, f: Field):
     node = doc.path(card, f.path) if f.path else card
     if f.kind == "text":
@@ -135,7 +146,7 @@ def extract_cards(pages: DataFrame, layouts: Mapping[str, CardLayout], keep: lis
     """
     layouts = dict(layouts)
     cols = list(dict.fromkeys(keep + [layout_col, "html"]))
-    src = pages.select(*cols)
+    src = spread(pages.select(*cols))
     in_schema = src.schema
     out_schema = T.StructType([in_schema[c] for c in keep] + OUT_FIELDS)
 
@@ -185,7 +196,7 @@ def parse_pages(pages: DataFrame, keep: list[str], reader, out_fields: list[T.St
     repeated on each row. Pages with NULL ``html`` are skipped.
     """
     cols = list(dict.fromkeys(keep + ["html"]))
-    src = pages.select(*cols)
+    src = spread(pages.select(*cols))
     out_schema = T.StructType([src.schema[c] for c in keep] + out_fields)
     arrow_types = [_to_arrow(f.dataType) for f in out_fields]
 

@@ -276,24 +276,36 @@ def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[s
     names = [p.source for p in profiles]
     ungated = [p.source for p in profiles if p.gate == "none"]
     gated_names = [p.source for p in profiles if p.gate != "none"]
-    bodies = pages.where(F.col("source").isin(*names) & (F.col("role") == "listing") & F.col("html").isNotNull())
-    cards = extract_cards(bodies, {p.source: LAYOUTS[p.source] for p in profiles}, keep=oc.META_COLUMNS)
+    keep = ["fetch_id", "source", "store", "part_idx", "category_idx", "menu_idx", "page_idx", "page_no", "url",
+            "run_id", "attempt", "fetched_at"]
+
+    def cards_of(group: list[str]) -> DataFrame:
+        # Each branch parses only its own sources' pages, so no page is parsed twice.
+        bodies = pages.where(F.col("source").isin(*group) & (F.col("role") == "listing") & F.col("html").isNotNull())
+        return extract_cards(bodies, {s: LAYOUTS[s] for s in group}, keep=keep)
+
     parts = []
     page_rejects = None
     if ungated:
-        w = Window.partitionBy("run_id", "url").orderBy(*oc.outcome_order())
-        parts.append(cards.where(F.col("source").isin(*ungated))
-                     .withColumn("_rank", F.dense_rank().over(w)).where("_rank = 1").drop("_rank"))
+        # One exchange on (run, URL) serves both windows: the outcome page per
+        # URL, and one row per card position (repeated records collapse).
+        w_url = Window.partitionBy("run_id", "url").orderBy(*oc.outcome_order())
+        w_card = Window.partitionBy("run_id", "url", "card_idx").orderBy(*oc.outcome_order())
+        parts.append(cards_of(ungated)
+                     .withColumn("_rank", F.dense_rank().over(w_url))
+                     .withColumn("_rn", F.row_number().over(w_card))
+                     .where("_rank = 1 AND _rn = 1").drop("_rank", "_rn"))
     if gated_names:
         gated_profiles = [p for p in profiles if p.gate != "none"]
         gated = gate_pages(listing_outcomes(pages, gated_names), gated_profiles)
         kept = gated.where(F.col("gate").isNull()).select("fetch_id")
-        parts.append(cards.where(F.col("source").isin(*gated_names)).join(kept, "fetch_id", "left_semi"))
+        w_fetch = Window.partitionBy("fetch_id", "card_idx").orderBy("url")
+        parts.append(cards_of(gated_names).join(kept, "fetch_id", "left_semi")
+                     .withColumn("_rn", F.row_number().over(w_fetch)).where("_rn = 1").drop("_rn"))
         page_rejects = gated.where(F.col("gate").isNotNull()).select(
             "run_id", "source", "url", F.lit(None).cast("int").alias("card_idx"), F.col("gate").alias("reason"),
             F.col("status").cast("string").alias("raw"))
     joined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    joined = joined.dropDuplicates(["fetch_id", "card_idx"])
     if stage is not None:
         joined.write.mode("overwrite").partitionBy("source").parquet(stage)
         joined = pages.sparkSession.read.parquet(stage)

@@ -36,7 +36,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_loads(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write rows into their (day, load) partitions, replacing only those partitions.
+
+    Range partitioning on the partition keys (then the listing) gathers each
+    partition's rows into as few tasks as its size needs: small loads become
+    one file per folder, and a very large day of one load is split over
+    several writers instead of landing on one.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, "day", "load_id", "store", "product", "url")
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "load_id").parquet(path))
 
 
