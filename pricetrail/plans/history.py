@@ -123,13 +123,16 @@ def listing_lifespan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+STORE_LOOKUP_LIMIT = 1_000_000
+
+
 def delisted_products(spark: SparkSession, root: str) -> DataFrame:
     """Listings a store showed on an earlier day but not on its latest crawl day."""
     rows = history(spark, root).where(F.col("store").isNotNull() & F.col("timestamp").isNotNull())
     listings = rows.groupBy(*LISTING).agg(F.max("timestamp").alias("last_seen"))
     stores = rows.groupBy("store").agg(F.max(utc_date(F.col("timestamp"))).alias("last_day"))
     return (
-        listings.join(stores, "store", "inner")
+        listings.join(bounded_broadcast(stores, STORE_LOOKUP_LIMIT), "store", "inner")
         .where(utc_date(F.col("last_seen")) < F.col("last_day"))
         .select(*LISTING, "last_seen", "last_day")
     )
