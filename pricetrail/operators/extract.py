@@ -137,12 +137,16 @@ _ARROW_OUT = [
 
 
 def extract_cards(pages: DataFrame, layouts: Mapping[str, CardLayout], keep: list[str],
-                  with_heading: bool = False, with_text: bool = False, layout_col: str = "source") -> DataFrame:
+                  with_heading: bool = False, with_text: bool = False, layout_col: str = "source",
+                  once_per: str | None = None) -> DataFrame:
     """One row per card of each page (plus a marker row for a page without cards).
 
     ``pages`` needs ``html`` and ``layout_col`` (the key into ``layouts``,
     the source by default); ``keep`` names the page columns carried onto every
-    card row. Only these columns are shipped to the Python worker.
+    card row. Only these columns are shipped to the Python worker. With
+    ``once_per`` (a record id in ``keep``), a record delivered several times
+    into the same task is parsed and emitted once: copies collapse before any
+    shuffle, at no extra cost.
     """
     layouts = dict(layouts)
     cols = list(dict.fromkeys(keep + [layout_col, "html"]))
@@ -151,13 +155,19 @@ def extract_cards(pages: DataFrame, layouts: Mapping[str, CardLayout], keep: lis
     out_schema = T.StructType([in_schema[c] for c in keep] + OUT_FIELDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set = set()
         for batch in batches:
             sources = batch.column(cols.index(layout_col)).to_pylist()
             htmls = batch.column(cols.index("html")).to_pylist()
+            ids = batch.column(cols.index(once_per)).to_pylist() if once_per else None
             take, idx, cont, heads, ctexts, fvals, lvals = [], [], [], [], [], [], []
             for row, (source, html) in enumerate(zip(sources, htmls)):
                 if html is None:
                     continue
+                if ids is not None:
+                    if ids[row] in seen:
+                        continue
+                    seen.add(ids[row])
                 has_container, heading, cards = parse_page(html, layouts.get(source), with_heading, with_text)
                 if not cards:
                     take.append(row)

@@ -15,7 +15,9 @@ of ASCII white space shrinks to one newline (if it has one) or one space.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -28,16 +30,35 @@ ASCII_SPACE = " \n\t\f\r"
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "classes", "start", "end")
+    """One element: its tag, attributes, and the slice of the node list it spans.
 
-    def __init__(self, tag: str, attrs: dict[str, str], start: int):
+    Attributes may be kept as their raw source text and read only when a
+    selector first asks for them (most elements are rejected on the tag name).
+    """
+
+    __slots__ = ("tag", "_attrs", "_raw", "_classes", "start", "end")
+
+    def __init__(self, tag: str, attrs: dict[str, str] | None, start: int, raw: str = ""):
         self.tag = tag
-        self.attrs = attrs
-        cls = attrs.get("class")
-        self.classes = cls.split() if cls else []
+        self._attrs = attrs
+        self._raw = raw
+        self._classes = None
         self.start = start
         self.end = -1
 
+    @property
+    def attrs(self) -> dict[str, str]:
+        if self._attrs is None:
+            self._attrs = _parse_attrs(self._raw)
+        return self._attrs
+
+    @property
+    def classes(self) -> list[str]:
+        if self._classes is None:
+            cls = self.attrs.get("class")
+            self._classes = cls.split() if cls else []
+        return self._classes
+
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
@@ -108,6 +129,108 @@ class _TreeBuilder(HTMLParser):
         return self.nodes
 
 
+class _Unusual(Exception):
+    """Markup the fast reader does not handle; the page is read by the full parser."""
+
+
+_START_TAG = re.compile(r"<([a-zA-Z][^\t\n\r\f />\x00]*)((?:\s+[^\s/>\"'=]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'=<`]+))?)*)\s*(/?)>")
+_ATTR = re.compile(r"\s+([^\s/>\"'=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>\"'=<`]+))?")
+_END_TAG = re.compile(r"</([a-zA-Z][^\t\n\r\f />\x00]*)\s*>")
+_RAW_END = {t: re.compile(rf"</{t}(?=[\t\n\r\f />])", re.IGNORECASE) for t in ("script", "style")}
+_DOCTYPE = re.compile(r"<!doctype[^>]*>", re.IGNORECASE)
+
+
+def _fast_nodes(html: str) -> list:
+    """Read well-formed markup with a few regular expressions.
+
+    Produces exactly the node list of the full parser for ordinary pages
+    (tags, quoted or bare attributes, comments, a doctype, raw script and
+    style bodies); anything else raises :class:`_Unusual`.
+    """
+    b = _TreeBuilder.__new__(_TreeBuilder)
+    b.nodes, b.stack, b.pending = [], [], []
+    nodes, stack = b.nodes, b.stack
+    pos, n = 0, len(html)
+    while pos < n:
+        i = html.find("<", pos)
+        if i < 0:
+            b.pending.append(unescape(html[pos:]))
+            break
+        if i > pos:
+            text = html[pos:i]
+            b.pending.append(unescape(text) if "&" in text else text)
+        nxt = html[i + 1:i + 2]
+        if nxt.isascii() and nxt.isalpha():
+            m = _START_TAG.match(html, i)
+            if m is None:
+                raise _Unusual
+            tag, raw, closed = m.groups()
+            tag = tag.lower()
+            if b.pending:
+                b._flush()
+            el = Element(tag, None, len(nodes), raw)
+            nodes.append(el)
+            if closed or tag in VOID_TAGS:
+                el.end = len(nodes)
+            else:
+                stack.append(el)
+            pos = m.end()
+            if tag in _RAW_END and not closed:
+                e = _RAW_END[tag].search(html, pos)
+                if e is None:
+                    raise _Unusual
+                if e.start() > pos:
+                    b.pending.append(html[pos:e.start()])
+                pos = e.start()
+        elif nxt == "/":
+            m = _END_TAG.match(html, i)
+            if m is None:
+                raise _Unusual
+            b.handle_endtag(m.group(1).lower())
+            pos = m.end()
+        elif html.startswith("<!--", i):
+            j = html.find("-->", i + 4)
+            if j < 0 or "--!>" in html[i:j]:
+                raise _Unusual
+            b.handle_comment(html[i + 4:j])
+            pos = j + 3
+        else:
+            m = _DOCTYPE.match(html, i)
+            if m is None:
+                raise _Unusual
+            b.handle_decl(m.group(0)[2:-1])
+            pos = m.end()
+    b._flush()
+    for el in b.stack:
+        el.end = len(b.nodes)
+    return b.nodes
+
+
+def _parse_attrs(raw: str) -> dict[str, str]:
+    """Attributes of a start tag's source text: names lower-cased, values unquoted and decoded."""
+    out = {}
+    for a in _ATTR.finditer(raw):
+        v = a.group(2)
+        if v is None:
+            v = ""
+        else:
+            if v[:1] in "\"'":
+                v = v[1:-1]
+            if "&" in v:
+                v = unescape(v)
+        out[a.group(1).lower()] = v
+    return out
+
+
+def _full_nodes(html: str) -> list:
+    builder = _TreeBuilder()
+    try:
+        builder.feed(html)
+    except Exception:
+        pass
+    return builder.finish()
+
+
 @dataclass(frozen=True)
 class Step:
     """One selector step: a tag name (or any) and attribute conditions.
@@ -147,12 +270,10 @@ class Document:
     __slots__ = ("nodes", "root")
 
     def __init__(self, html: str):
-        builder = _TreeBuilder()
         try:
-            builder.feed(html)
-        except Exception:
-            pass
-        self.nodes = builder.finish()
+            self.nodes = _fast_nodes(html)
+        except _Unusual:
+            self.nodes = _full_nodes(html)
         self.root = Element("[document]", {}, -1)
         self.root.end = len(self.nodes)
 

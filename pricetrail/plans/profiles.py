@@ -281,26 +281,31 @@ def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[s
 
     def cards_of(group: list[str]) -> DataFrame:
         # Each branch parses only its own sources' pages, so no page is parsed
-        # twice. Repeated deliveries of a record collapse map-side first (a
-        # partial aggregate), so copies never pile up behind one key.
+        # twice; a record delivered twice into one task is parsed once.
         bodies = pages.where(F.col("source").isin(*group) & (F.col("role") == "listing") & F.col("html").isNotNull())
-        return extract_cards(bodies, {s: LAYOUTS[s] for s in group}, keep=keep).dropDuplicates(
-            ["fetch_id", "card_idx"])
+        return extract_cards(bodies, {s: LAYOUTS[s] for s in group}, keep=keep, once_per="fetch_id")
 
     parts = []
     page_rejects = None
     if ungated:
-        # The outcome page of a URL among the pages that carry a body. Once
-        # copies are gone a (run, URL) group holds at most the retry budget of
-        # attempts, so the window is bounded.
+        # The outcome page of a URL among the pages that carry a body, and one
+        # row per card position (copies from other tasks collapse). One
+        # exchange on (run, URL) serves both windows; with copies collapsed
+        # per task a (run, URL) group holds at most the retry budget of
+        # attempts (times the input splits a copy can arrive in).
         w_url = Window.partitionBy("run_id", "url").orderBy(*oc.outcome_order())
-        parts.append(cards_of(ungated).withColumn("_rank", F.dense_rank().over(w_url))
-                     .where("_rank = 1").drop("_rank"))
+        w_card = Window.partitionBy("run_id", "url", "card_idx").orderBy(*oc.outcome_order())
+        parts.append(cards_of(ungated)
+                     .withColumn("_rank", F.dense_rank().over(w_url))
+                     .withColumn("_rn", F.row_number().over(w_card))
+                     .where("_rank = 1 AND _rn = 1").drop("_rank", "_rn"))
     if gated_names:
         gated_profiles = [p for p in profiles if p.gate != "none"]
         gated = gate_pages(listing_outcomes(pages, gated_names), gated_profiles)
         kept = gated.where(F.col("gate").isNull()).select("fetch_id")
-        parts.append(cards_of(gated_names).join(kept, "fetch_id", "left_semi"))
+        w_fetch = Window.partitionBy("fetch_id", "card_idx").orderBy("url")
+        parts.append(cards_of(gated_names).join(kept, "fetch_id", "left_semi")
+                     .withColumn("_rn", F.row_number().over(w_fetch)).where("_rn = 1").drop("_rn"))
         page_rejects = gated.where(F.col("gate").isNotNull()).select(
             "run_id", "source", "url", F.lit(None).cast("int").alias("card_idx"), F.col("gate").alias("reason"),
             F.col("status").cast("string").alias("raw"))
