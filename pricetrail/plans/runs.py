@@ -187,20 +187,29 @@ def read_dated_csv(spark: SparkSession, root_path: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, root: str, out: RunOutputs) -> None:
-    """Append the run to the history table and write its dated CSVs, both from the same staged rows."""
-    path = f"{out.work}/history"
-    hist.ensure_history(spark, path, read_table(spark, root, "price_history"))
-    hist.append_runs(out.observations, path)
+    """Append the run to the history loads and write its dated CSVs, both from the same staged rows.
+
+    The warehouse table of ``root`` is read-only input here, so the run's
+    loads go to a partitioned table in the job's work folder and the full
+    history is that table over the existing rows (:func:`full_history`); on a
+    writable warehouse, ``append_runs`` targets the warehouse path itself.
+    """
+    hist.append_runs(out.observations, f"{out.work}/history")
     write_dated_csv(out.observations, f"{out.work}/dated_csv")
 
 
+def full_history(spark: SparkSession, root: str, loads_path: str) -> DataFrame:
+    """The existing history rows (copies kept) followed by the appended loads, ten columns."""
+    base = read_table(spark, root, "price_history").select(*schemas.OBSERVATION_COLUMNS)
+    return base.unionByName(hist.read_history(spark, loads_path))
+
+
 def history_append(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse history after appending every enabled source's run (repeatable per run)."""
     out = compute_run(spark, root, enabled_pages(spark, root))
     path = f"{out.work}/history"
-    hist.ensure_history(spark, path, read_table(spark, root, "price_history"))
     hist.append_runs(out.observations, path)
-    return hist.read_history(spark, path)
+    return full_history(spark, root, path)
 
 
 def dated_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -216,8 +225,8 @@ def publish_run(spark: SparkSession, root: str) -> DataFrame:
     """History append and dated CSVs from one computation; per run, rows written to each."""
     out = compute_run(spark, root, enabled_pages(spark, root))
     publish(spark, root, out)
-    table = hist.read_history(spark, f"{out.work}/history", with_load=True).where(
-        F.col("load_id") != hist.INITIAL_LOAD).groupBy(F.col("load_id").alias("run_id"), "source").agg(
+    table = hist.read_history(spark, f"{out.work}/history", with_load=True).groupBy(
+        F.col("load_id").alias("run_id"), "source").agg(
         F.count(F.lit(1)).alias("table_rows"))
     csv_rows = read_dated_csv(spark, f"{out.work}/dated_csv").groupBy("run_id", "source").agg(
         F.count(F.lit(1)).alias("csv_rows"))

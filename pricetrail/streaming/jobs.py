@@ -155,6 +155,13 @@ def streaming_price_change_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- observation ingest -----------------------------------------------------------------------------
 
+def _write_by_run(df: DataFrame, path: str) -> None:
+    """Replace the written runs' partitions; range partitioning keeps one run's rows in few files."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.withColumn("run", F.col("run_id")).repartitionByRange(n, "run")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path))
+
+
 def run_price_ingest(spark: SparkSession, root: str, work: str, files_per_batch: int | None = None) -> str:
     """Stream fetch records into the run pipeline; each batch recomputes the runs it touched.
 
@@ -177,10 +184,8 @@ def run_price_ingest(spark: SparkSession, root: str, work: str, files_per_batch:
         touched = spark.read.parquet(f"{log_path}/batch_id={batch_id}").select("run_id").distinct()
         pages = enabled_pages_from(spark, root, log.join(touched, "run_id", "left_semi"))
         out = compute_run(spark, root, pages, work=f"{work}/batches/{batch_id}")
-        (out.observations.select(*schemas.RUN_OBSERVATION_COLUMNS).withColumn("run", F.col("run_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(obs_path))
-        (out.rejects.withColumn("run", F.col("run_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(rej_path))
+        _write_by_run(out.observations.select(*schemas.RUN_OBSERVATION_COLUMNS), obs_path)
+        _write_by_run(out.rejects, rej_path)
 
     q = (stream_table(spark, root, "page_fetches", files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
