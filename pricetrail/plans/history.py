@@ -16,6 +16,8 @@ from pricetrail.functions.text import utc_date
 from pricetrail.operators.dedup import dedup_first
 from pricetrail.operators.joins import bounded_broadcast
 from pricetrail.plans import duck
+from pricetrail.session import new_work_dir
+from pricetrail.sinks.csv import BOM, csv_frame, read_csv, write_csv
 from pricetrail.sources.tables import distinct_history, read_table
 
 LISTING = ("store", "product", "url")
@@ -254,11 +256,9 @@ def export_csv(spark: SparkSession, root: str, path: str | None = None) -> DataF
     One file is the product here, so the last step is a single ordered
     writer; every step before it is distributed.
     """
-    from pricetrail.session import new_work_dir
-    from pricetrail.sinks.csv import csv_frame, read_csv, write_csv
     target = path or f"{new_work_dir(spark, 'export')}/price_history_csv"
     indexed = stored_order_index(history(spark, root))
-    body = csv_frame(indexed, "idx", schemas.OBSERVATION_COLUMNS).orderBy(F.col("﻿").cast("bigint"))
+    body = csv_frame(indexed, "idx", schemas.OBSERVATION_COLUMNS).orderBy(F.col(BOM).cast("bigint"))
     write_csv(body.coalesce(1), target)
     return read_csv(spark, target, schemas.OBSERVATION_COLUMNS)
 

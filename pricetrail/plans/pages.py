@@ -13,11 +13,12 @@ from pyspark.sql import types as T
 
 from pricetrail.functions.text import utc_date
 from pricetrail.operators import outcomes as oc
-from pricetrail.operators.extract import PAGE_TITLE, CardLayout, parse_pages
+from pricetrail.operators.extract import PAGE_TITLE, parse_pages
 from pricetrail.operators.extract import extract_cards as _extract_cards
 from pricetrail.operators.htmltree import step
 from pricetrail.operators.joins import bounded_broadcast
 from pricetrail.plans.layouts import CARD_ONLY, LAYOUTS, OMBU, YERBAL_CONTAINER
+from pricetrail.plans.profiles import PROFILES, layout_key
 from pricetrail.session import new_work_dir
 from pricetrail.sources.tables import read_table
 
@@ -273,33 +274,16 @@ def fallback_selector(spark: SparkSession, root: str) -> DataFrame:
     return cards.select("fetch_id", "card_idx", layout.alias("layout"), list_layout.alias("list_layout"))
 
 
-# URL-dependent card selectors: (source, URL substring, layout). The first
-# rule whose substring occurs in the page URL picks the layout; otherwise the
-# source's own layout applies. "All products" and sale listings of the
-# list-markup source drop the product-item class refinement.
-ROUTES = (
-    ("yerbal", "ver-todo", "yerbal_all"),
-    ("yerbal", "sale", "yerbal_all"),
-)
-ROUTED_LAYOUTS = dict(CARD_ONLY)
-ROUTED_LAYOUTS["yerbal_all"] = CardLayout(
-    container=(step("ol", cls_exact=YERBAL_CONTAINER),), card=step("li", cls="item"), gate_container=True)
-
-
-def route_column(routes=ROUTES):
-    """The layout key of each page: the first matching URL rule, else its source."""
-    out = None
-    for source, sub, layout in routes:
-        cond = (F.col("source") == source) & F.col("url").contains(sub)
-        out = F.when(cond, layout) if out is None else out.when(cond, layout)
-    return F.col("source") if out is None else out.otherwise(F.col("source"))
-
-
 def route_selector_by_url(spark: SparkSession, root: str) -> DataFrame:
-    """Per listing page: the card layout its URL routes to and how many cards that layout finds."""
+    """Per listing page: the card layout its URL routes to and how many cards that layout finds.
+
+    Profiles declare (URL substring, layout) rules; a page takes the first
+    rule of its source whose substring occurs in its URL, else the source's
+    own layout, before any card is extracted.
+    """
     p = pages(spark, root).where((F.col("role") == "listing") & F.col("html").isNotNull()).withColumn(
-        "route", route_column())
-    cards = _extract_cards(p, ROUTED_LAYOUTS, keep=["fetch_id", "run_id", "source", "url", "route"],
+        "route", layout_key(list(PROFILES.values())))
+    cards = _extract_cards(p, CARD_ONLY, keep=["fetch_id", "run_id", "source", "url", "route"],
                            layout_col="route")
     return cards.groupBy("fetch_id", "run_id", "source", "url", "route").agg(
         F.count("card_idx").alias("cards"), F.bool_and("has_container").alias("has_container"))

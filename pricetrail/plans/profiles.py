@@ -70,6 +70,8 @@ class HtmlProfile:
     ``url_in_key`` adds the link to the dedup key; ``styled_store`` maps the
     store read from a logo style to an agency name after dedup. With gate
     ``none`` only records that carry a body compete for a URL's outcome.
+    ``route`` lists (URL substring, layout) rules: the first rule whose
+    substring occurs in a page's URL picks that page's card layout.
     """
 
     source: str
@@ -79,6 +81,7 @@ class HtmlProfile:
     page_order: str = "page_idx"
     url_in_key: bool = False
     styled_store: bool = False
+    route: tuple[tuple[str, str], ...] = ()
 
 
 def _vitrina() -> Shape:
@@ -169,6 +172,168 @@ def _yerbal() -> Shape:
     return Shape(F.col("store"), fx.clean_name(f("name"), LF_ONLY), price, pnd, currency, f("href"), reason, raw)
 
 
+# ---- profiles whose markup has no pages in the current tables -------------------------------
+
+def page_host() -> Column:
+    """Scheme and host of the page URL, for links the markup gives relative to it."""
+    return F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
+
+
+def _has(c: Column, marker: str) -> Column:
+    return F.coalesce(c.contains(marker), F.lit(False))
+
+
+def _standard_reason(price_txt: Column, price: Column, pnd: Column) -> Column:
+    return F.when(price_txt.isNull(), "no_price").when(price.isNull(), "bad_price") \
+        .when(pnd.isNull(), "bad_list_price")
+
+
+def _product_grid() -> Shape:
+    def amount(c: Column) -> Column:
+        return fx.parse_dot_thousands(fx.remove_all(c, ["UYU"]))
+    price = amount(f("final"))
+    pnd = F.when(flag("has_old"), amount(f("old"))).otherwise(price)
+    currency = F.when(_has(f("final"), "UYU"), "$").otherwise("U$S")
+    return Shape(F.col("store"), fx.clean_name(f("name")), price, pnd, currency, f("href"),
+                 _standard_reason(f("final"), price, pnd), f("final"))
+
+
+# The sale label of the telecom heading, with the exact white space that follows it.
+TELECOM_SALE_LABEL = "A solo\n\t\n\t\t\t\t\t\t"
+
+
+def _telecom_catalogue() -> Shape:
+    on_sale = _has(f("heading"), "A solo")
+    head = fx.tokens(fx.remove_all(f("heading"), [TELECOM_SALE_LABEL, "\n"]))
+    para = fx.tokens(f("ptcptf"))
+    price = F.when(on_sale, fx.parse_dot_thousands(F.get(head, 1))).otherwise(
+        fx.parse_dot_thousands(F.get(para, 5)))
+    currency = F.when(on_sale, F.get(head, 0)).otherwise(F.get(para, 1))
+    raw = F.when(on_sale, f("heading")).otherwise(f("ptcptf"))
+    return Shape(F.col("store"), f("name"), price, price, currency, f("href"),
+                 F.when(price.isNull(), "bad_price"), raw)
+
+
+def _best_old(price_field: str, old_field: str, host_link: bool, sep: str = "") -> Shape:
+    def amount(c: Column) -> Column:
+        return fx.parse_dot_thousands(fx.remove_all(c, ["$"]))
+    price = amount(f(price_field))
+    pnd = F.when(f(old_field).isNotNull(), amount(f(old_field))).otherwise(price)
+    currency = F.when(_has(f(price_field), "$"), "$").otherwise("U$S")
+    url = F.concat(page_host(), F.lit(sep), f("href")) if host_link else f("href")
+    return Shape(F.col("store"), f("name"), price, pnd, currency, url,
+                 _standard_reason(f(price_field), price, pnd), f(price_field))
+
+
+def _rendered_list() -> Shape:
+    return _best_old("price", "old", host_link=False)
+
+
+def _item_box() -> Shape:
+    return _best_old("price", "old", host_link=True)
+
+
+def _column_grid() -> Shape:
+    def amount(c: Column) -> Column:
+        return fx.parse_comma_decimal(fx.remove_all(c, ["\n", "$", "US"]))
+    has_old = flag("has_old")
+    price_txt = F.when(has_old, f("new")).otherwise(f("price"))
+    list_txt = F.when(has_old, f("old")).otherwise(f("price"))
+    price, pnd = amount(price_txt), amount(list_txt)
+    currency = F.when(_has(price_txt, "$"), "$").otherwise("U$S")
+    return Shape(F.col("store"), f("name"), price, pnd, currency, f("href"),
+                 _standard_reason(price_txt, price, pnd), price_txt)
+
+
+def _collection_grid() -> Shape:
+    t = f("price_text")
+    sale = fx.tokens(fx.remove_all(fx.replace_all(
+        t, [("Precio habitual", ""), ("Precio de oferta", " "), ("\n", " "), (".", ""), (",", ".")]), ["De"]))
+    sale_price_tok, sale_list_tok = F.get(sale, 1), F.get(sale, 0)
+    plain = fx.replace_all(t, [("De", ""), (".", ""), (",", "."), ("\n", " "), (" ", "")])
+    plain_tok = F.get(fx.tokens(fx.replace_all(plain, [("$", " "), ("U$S", " ")])), 0)
+
+    def number(c: Column) -> Column:
+        return fx.num(fx.remove_all(c, ["$", "U$S"]))
+    on_sale = flag("on_sale")
+    price = F.when(on_sale, number(sale_price_tok)).otherwise(fx.num(plain_tok))
+    pnd = F.when(on_sale, number(sale_list_tok)).otherwise(price)
+    currency = F.when(on_sale, F.when(_has(sale_price_tok, "$"), "$").otherwise("U$S")) \
+        .otherwise(F.when(_has(plain, "$"), "$").otherwise("U$S"))
+    return Shape(F.col("store"), fx.concat_vendor(f("title"), f("vendor")), price, pnd, currency,
+                 F.lit(None).cast("string"), _standard_reason(t, price, pnd), t)
+
+
+# Tab runs removed from the product-loop names, in this order.
+PRODUCT_LOOP_NAME_REMOVALS = ("\n\t\t\t", "\t\t")
+
+
+def _product_loop() -> Shape:
+    def amount(c: Column) -> Column:
+        return fx.parse_dot_thousands(fx.remove_all(c, ["USD", "$"]))
+    has_del = flag("has_del")
+    price_txt = F.when(has_del, f("ins")).otherwise(f("amount"))
+    list_txt = F.when(has_del, f("del")).otherwise(f("amount"))
+    price, pnd = amount(price_txt), amount(list_txt)
+    currency = F.when(_has(price_txt, "USD"), "U$S").otherwise("$")
+    return Shape(F.col("store"), fx.clean_name(f("name"), PRODUCT_LOOP_NAME_REMOVALS), price, pnd, currency,
+                 f("href"), _standard_reason(price_txt, price, pnd), price_txt)
+
+
+def _final_price_list() -> Shape:
+    def amount(c: Column) -> Column:
+        return fx.parse_comma_decimal(fx.remove_all(c, ["U$S", "$"]))
+    price, pnd = amount(f("price")), amount(f("list"))
+    currency = F.when(_has(f("price"), "U$S"), "U$S").otherwise("$")
+    return Shape(F.col("store"), fx.clean_name(f("name"), LF_ONLY), price, pnd, currency, f("href"),
+                 _standard_reason(f("price"), price, pnd), f("price"))
+
+
+def _device_catalogue() -> Shape:
+    price = fx.parse_dot_thousands(fx.remove_all(f("price"), ["$"]))
+    currency = F.when(_has(f("price"), "$"), "$").otherwise("U$S")
+    url = F.concat(page_host(), F.lit("/"), f("href"))
+    return Shape(F.col("store"), f("name"), price, price, currency, url,
+                 _standard_reason(f("price"), price, price), f("price"))
+
+
+# Currency rewrites of the link-less article profile: dollars first, then pesos.
+DOLLAR_FIRST_ALIASES = (("USD", "U$S"), ("$U", "$"))
+
+
+def _article_no_link() -> Shape:
+    base = _tacuru()
+    before = flag("has_before")
+    no_price = ~before & f("price_any").isNull()
+    currency = F.when(no_price, F.lit("")).otherwise(fx.currency_by_alias(f("currency"), DOLLAR_FIRST_ALIASES))
+    return Shape(base.store, base.product, base.price, base.pnd, currency, F.lit(None).cast("string"),
+                 base.reason, base.raw)
+
+
+def _routed_list() -> Shape:
+    price_txt = F.when(flag("has_old"), f("final")).otherwise(f("price"))
+    price = fx.parse_digits_only(fx.remove_all(price_txt, ["$", "USD"]))
+    currency = F.when(_has(price_txt, "$"), "$").otherwise("U$S")
+    return Shape(F.col("store"), fx.clean_name(f("name"), ("\r\n", " ")), price, price, currency, f("href"),
+                 _standard_reason(price_txt, price, price), price_txt)
+
+
+# Peso marker of the special-price grid: "$U" followed by a no-break space.
+PESO_NBSP = "$U\u00a0"
+
+
+def _special_price_grid() -> Shape:
+    def amount(c: Column) -> Column:
+        return fx.parse_dot_thousands(fx.remove_all(c, [PESO_NBSP]))
+    has_old = flag("has_old")
+    price_txt = F.when(has_old, f("special")).otherwise(f("price"))
+    list_txt = F.when(has_old, f("old")).otherwise(f("price"))
+    price, pnd = amount(price_txt), amount(list_txt)
+    currency = F.when(_has(price_txt, "$U"), "$").otherwise("U$S")
+    return Shape(F.col("store"), f("name"), price, pnd, currency, f("href"),
+                 _standard_reason(price_txt, price, pnd), price_txt)
+
+
 def _order(*names: str | None) -> Callable[[], list[Column]]:
     """Four order components, the card position last; ``None`` pads the front."""
     def build() -> list[Column]:
@@ -187,6 +352,28 @@ PROFILES: dict[str, HtmlProfile] = {
     "ombu": HtmlProfile("ombu", _ombu, _order("menu_idx", "category_idx", "page_no", "card_idx"), gate="truncate",
                         page_order="page_no"),
     "yerbal": HtmlProfile("yerbal", _yerbal, _order(None, "category_idx", "page_idx", "card_idx"), gate="skip"),
+    "product_grid": HtmlProfile("product_grid", _product_grid, _order(None, "category_idx", "page_idx", "card_idx"),
+                                gate="skip"),
+    "telecom_catalogue": HtmlProfile("telecom_catalogue", _telecom_catalogue,
+                                     _order("part_idx", "category_idx", "page_idx", "card_idx")),
+    "rendered_list": HtmlProfile("rendered_list", _rendered_list, _order(None, "category_idx", "page_idx", "card_idx")),
+    "item_box": HtmlProfile("item_box", _item_box, _order(None, "category_idx", "page_idx", "card_idx")),
+    "column_grid": HtmlProfile("column_grid", _column_grid, _order(None, "category_idx", "page_idx", "card_idx"),
+                               gate="truncate"),
+    "collection_grid": HtmlProfile("collection_grid", _collection_grid,
+                                   _order(None, "category_idx", "page_idx", "card_idx"), gate="truncate"),
+    "product_loop": HtmlProfile("product_loop", _product_loop, _order(None, "category_idx", "page_idx", "card_idx"),
+                                gate="truncate"),
+    "final_price_list": HtmlProfile("final_price_list", _final_price_list,
+                                    _order(None, "category_idx", "page_idx", "card_idx"), gate="truncate"),
+    "device_catalogue": HtmlProfile("device_catalogue", _device_catalogue,
+                                    _order(None, "category_idx", "page_idx", "card_idx")),
+    "article_no_link": HtmlProfile("article_no_link", _article_no_link,
+                                   _order(None, "category_idx", "page_idx", "card_idx"), gate="truncate"),
+    "routed_list": HtmlProfile("routed_list", _routed_list, _order(None, "category_idx", "page_idx", "card_idx"),
+                               gate="truncate", route=(("ver-todo", "routed_list_all"), ("sale", "routed_list_all"))),
+    "special_price_grid": HtmlProfile("special_price_grid", _special_price_grid,
+                                      _order(None, "category_idx", "page_idx", "card_idx"), gate="truncate"),
 }
 
 
@@ -198,6 +385,15 @@ def _by_source(profiles: Sequence[HtmlProfile], pick: Callable[[HtmlProfile], Co
     return out
 
 
+def layout_key(profiles: Sequence[HtmlProfile]) -> Column:
+    """Each page's card layout: the first URL rule of its profile that matches, else its source."""
+    out = F.col("source")
+    for p in profiles:
+        for sub, key in reversed(p.route):
+            out = F.when((F.col("source") == p.source) & F.col("url").contains(sub), key).otherwise(out)
+    return out
+
+
 def listing_outcomes(pages: DataFrame, sources: Sequence[str]) -> DataFrame:
     """One outcome row per (run, URL) among the listing pages of ``sources``."""
     listing = oc.meta(pages).where(F.col("source").isin(*sources) & (F.col("role") == "listing"))
@@ -283,7 +479,11 @@ def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[s
         # Each branch parses only its own sources' pages, so no page is parsed
         # twice; a record delivered twice into one task is parsed once.
         bodies = pages.where(F.col("source").isin(*group) & (F.col("role") == "listing") & F.col("html").isNotNull())
-        return extract_cards(bodies, {s: LAYOUTS[s] for s in group}, keep=keep, once_per="fetch_id")
+        layouts = {s: LAYOUTS[s] for s in group}
+        for s in group:
+            layouts.update({key: LAYOUTS[key] for _, key in PROFILES[s].route})
+        return extract_cards(bodies.withColumn("_layout", layout_key([PROFILES[s] for s in group])), layouts,
+                             keep=keep, once_per="fetch_id", layout_col="_layout")
 
     parts = []
     page_rejects = None
@@ -359,3 +559,16 @@ tala_observations = _profile_query("tala")
 quillay_observations = _profile_query("quillay")
 ombu_observations = _profile_query("ombu")
 yerbal_observations = _profile_query("yerbal")
+
+product_grid_observations = _profile_query("product_grid")
+telecom_catalogue_observations = _profile_query("telecom_catalogue")
+rendered_list_observations = _profile_query("rendered_list")
+item_box_observations = _profile_query("item_box")
+column_grid_observations = _profile_query("column_grid")
+collection_grid_observations = _profile_query("collection_grid")
+product_loop_observations = _profile_query("product_loop")
+final_price_list_observations = _profile_query("final_price_list")
+device_catalogue_observations = _profile_query("device_catalogue")
+article_no_link_observations = _profile_query("article_no_link")
+routed_list_observations = _profile_query("routed_list")
+special_price_grid_observations = _profile_query("special_price_grid")

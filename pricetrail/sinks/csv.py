@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from pricetrail.functions.text import utc_text
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 WRITE_OPTIONS = {
     "header": "true",

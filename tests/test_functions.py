@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail import functions as fx
 from pricetrail.sinks.csv import plain_double
 
-NBSP = " "
+NBSP = "\u00a0"
 
 
 def one(spark, expr, value, dtype="string"):
