@@ -140,6 +140,18 @@ def delisted_products(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def new_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings a store showed for the first time on its latest crawl day (the mirror of delisted)."""
+    rows = history(spark, root).where(F.col("store").isNotNull() & F.col("timestamp").isNotNull())
+    listings = rows.groupBy(*LISTING).agg(F.min("timestamp").alias("first_seen"))
+    stores = rows.groupBy("store").agg(F.max(utc_date(F.col("timestamp"))).alias("last_day"))
+    return (
+        listings.join(bounded_broadcast(stores, STORE_LOOKUP_LIMIT), "store", "inner")
+        .where(utc_date(F.col("first_seen")) == F.col("last_day"))
+        .select(*LISTING, "first_seen", "last_day")
+    )
+
+
 def price_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """History rows whose price is missing, zero, or above the list price."""
     rows = distinct_history(spark, root)
@@ -302,6 +314,13 @@ DELISTED_PRODUCTS_SQL = (
     "SELECT l.store, l.product, l.url, l.last_seen, s.last_day FROM l JOIN s USING (store) "
     "WHERE CAST(timezone('UTC', l.last_seen) AS DATE) < s.last_day"
 )
+NEW_LISTINGS_SQL = (
+    "WITH r AS (SELECT * FROM price_history WHERE store IS NOT NULL AND \"timestamp\" IS NOT NULL), "
+    "l AS (SELECT store, product, url, min(\"timestamp\") AS first_seen FROM r GROUP BY store, product, url), "
+    f"s AS (SELECT store, max({_UTC_DAY}) AS last_day FROM r GROUP BY store) "
+    "SELECT l.store, l.product, l.url, l.first_seen, s.last_day FROM l JOIN s USING (store) "
+    "WHERE CAST(timezone('UTC', l.first_seen) AS DATE) = s.last_day"
+)
 PRICE_ANOMALIES_SQL = (
     "SELECT store, product, url, price, price_no_discount, \"timestamp\", CASE WHEN price IS NULL THEN 'missing' "
     "WHEN price = 0 THEN 'zero' WHEN price_no_discount IS NOT NULL AND price > price_no_discount THEN 'above_list' "

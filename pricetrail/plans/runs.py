@@ -157,6 +157,12 @@ def run_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out.work}/run_report")
 
 
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pages and cards the run set aside, counted per run, source and reason."""
+    out = compute_run(spark, root, enabled_pages(spark, root))
+    return out.rejects.groupBy("run_id", "source", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
 def oc_all_pages(spark: SparkSession, root: str, out: RunOutputs) -> RunOutputs:
     """The same outputs, reported against every run of the fetch log (disabled sources included)."""
     return RunOutputs(out.work, out.observations, out.rejects, out.cards_in, read_table(spark, root, "page_fetches"))

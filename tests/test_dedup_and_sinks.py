@@ -85,3 +85,11 @@ def test_dated_csv_rewrites_only_its_own_day(spark):
     text = open(files[0], encoding="utf-8").read()
     assert text.startswith(BOM + ",store,product,price,")
     assert "\n0,S,p0,0.0,0.0,$,,0.0,,u0,2025-03-07 10:00:00\n" in text
+
+
+def test_reject_summary_adds_up_to_the_run_report(spark, sf001):
+    summary: dict = {}
+    for r in runs.reject_summary(spark, sf001).collect():
+        summary[(r.run_id, r.source)] = summary.get((r.run_id, r.source), 0) + r.rejected
+    reported = {(r.run_id, r.source): r.rejected for r in runs.run_report(spark, sf001).collect() if r.rejected}
+    assert summary == reported
