@@ -28,7 +28,7 @@ DEDUP_KEY = ("run_id", "source", "name_text", "amount_text", "old_amount_text")
 
 
 def _amounts(spark: SparkSession, root: str, reader) -> DataFrame:
-    cards = distinct_cards(spark, root)
+    cards = distinct_cards(spark, root, "card_id", "amount_text")
     return cards.select("card_id", reader(F.col("amount_text")).alias("value"))
 
 
@@ -64,13 +64,13 @@ def parse_zero_cents(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_tokens(spark: SparkSession, root: str, removals=PROSE_PRICE_REMOVALS) -> DataFrame:
     """Price text with an ordered list of labels and signs removed, nothing else changed."""
-    cards = distinct_cards(spark, root).where(F.col("price_text").isNotNull())
+    cards = distinct_cards(spark, root, "card_id", "price_text").where(F.col("price_text").isNotNull())
     return cards.select("card_id", fx.remove_all("price_text", removals).alias("stripped"))
 
 
 def pick_by_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Prose prices: the token count of the cleaned text decides price and list tokens."""
-    cards = distinct_cards(spark, root).where((F.col("source") == "mburu") & F.col("price_text").isNotNull())
+    cards = distinct_cards(spark, root, "card_id", "source", "price_text").where((F.col("source") == "mburu") & F.col("price_text").isNotNull())
     toks = fx.tokens(fx.remove_all("price_text", PROSE_PRICE_REMOVALS))
     price, list_, ok = _pick_by_count(toks, {2: (0, 0), 5: (0, 0), 3: (1, 0), 6: (1, 0)})
     return cards.select("card_id", F.size(toks).alias("n_tokens"), price.alias("price_token"),
@@ -79,14 +79,14 @@ def pick_by_token_count(spark: SparkSession, root: str) -> DataFrame:
 
 def pick_nth_node(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     """Text of the ``n``-th (zero-based) price span, NULL when there are fewer."""
-    cards = distinct_cards(spark, root).where(F.col("price_spans").isNotNull())
+    cards = distinct_cards(spark, root, "card_id", "price_spans").where(F.col("price_spans").isNotNull())
     return cards.select("card_id", F.size("price_spans").alias("n_nodes"),
                         F.get(F.col("price_spans"), n).alias("node_text"))
 
 
 def pick_price_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Whitespace tokens of price text and the tokens at positions 0, 1 and 2."""
-    cards = distinct_cards(spark, root).where(F.col("price_text").isNotNull())
+    cards = distinct_cards(spark, root, "card_id", "price_text").where(F.col("price_text").isNotNull())
     toks = fx.tokens("price_text")
     return cards.select("card_id", F.size(toks).alias("n_tokens"),
                         *[fx.token_at(toks, i).alias(f"token_{i}") for i in range(3)])
@@ -94,7 +94,7 @@ def pick_price_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def currency_by_alias(spark: SparkSession, root: str) -> DataFrame:
     """Currency codes rewritten to ``$`` / ``U$S`` by ordered literal replacement."""
-    cards = distinct_cards(spark, root).where(F.col("currency_text").isNotNull())
+    cards = distinct_cards(spark, root, "card_id", "source", "currency_text").where(F.col("currency_text").isNotNull())
     cur = F.when(F.col("source") == "tacuru", fx.currency_by_alias("currency_text", PESO_FIRST_ALIASES)) \
         .otherwise(fx.currency_by_alias("currency_text", DEFAULT_ALIASES))
     return cards.select("card_id", cur.alias("currency"))
@@ -103,20 +103,20 @@ def currency_by_alias(spark: SparkSession, root: str) -> DataFrame:
 def currency_by_marker(spark: SparkSession, root: str, marker: str = "$", hit: str = "$",
                        miss: str = "U$S") -> DataFrame:
     """Pesos or dollars by whether the amount text contains a marker."""
-    cards = distinct_cards(spark, root).where(F.col("amount_text").isNotNull())
+    cards = distinct_cards(spark, root, "card_id", "amount_text").where(F.col("amount_text").isNotNull())
     return cards.select("card_id", fx.currency_by_marker("amount_text", marker, hit, miss).alias("currency"))
 
 
 def currency_gated_price(spark: SparkSession, root: str) -> DataFrame:
     """A price parsed only behind a known currency marker, else 0 with no currency."""
-    cards = distinct_cards(spark, root).where(F.col("amount_text").isNotNull())
+    cards = distinct_cards(spark, root, "card_id", "amount_text").where(F.col("amount_text").isNotNull())
     price, cur = fx.currency_gated_price("amount_text")
     return cards.select("card_id", price.alias("price"), cur.alias("currency"))
 
 
 def currency_passthrough(spark: SparkSession, root: str) -> DataFrame:
     """The page's own currency symbol kept unchanged (single rendered page profile)."""
-    cards = distinct_cards(spark, root).where(F.col("source") == "tornasol")
+    cards = distinct_cards(spark, root, "card_id", "source", "currency_text").where(F.col("source") == "tornasol")
     return cards.select("card_id", fx.currency_passthrough("currency_text").alias("currency"))
 
 
@@ -126,7 +126,7 @@ def resolve_list_price(spark: SparkSession, root: str) -> DataFrame:
     The branch is on the node, so an unreadable list amount stays NULL rather
     than being replaced by the price.
     """
-    cards = distinct_cards(spark, root).where(F.col("source") == "vitrina")
+    cards = distinct_cards(spark, root, "card_id", "source", "amount_text", "old_amount_text").where(F.col("source") == "vitrina")
     price = fx.parse_comma_decimal("amount_text")
     has_discount = F.col("old_amount_text").isNotNull()
     pnd = F.when(has_discount, fx.parse_comma_decimal("old_amount_text")).otherwise(price)
@@ -143,7 +143,7 @@ def _digits_only_after_signs(c):
 
 def replace_sentinel_price(spark: SparkSession, root: str) -> DataFrame:
     """A list price of exactly one million is a placeholder: use the price."""
-    cards = distinct_cards(spark, root).where(F.col("source") == "yerbal")
+    cards = distinct_cards(spark, root, "card_id", "source", "amount_text", "old_amount_text").where(F.col("source") == "yerbal")
     price = _digits_only_after_signs(F.col("amount_text"))
     raw_list = F.when(F.col("old_amount_text").isNotNull(), _digits_only_after_signs(F.col("old_amount_text"))) \
         .otherwise(price)
@@ -153,13 +153,13 @@ def replace_sentinel_price(spark: SparkSession, root: str) -> DataFrame:
 
 def default_missing_name(spark: SparkSession, root: str) -> DataFrame:
     """A card without a name node gets the fixed name ``No name given``."""
-    cards = distinct_cards(spark, root).where(F.col("source") == "tacuru")
+    cards = distinct_cards(spark, root, "card_id", "source", "name_text").where(F.col("source") == "tacuru")
     return cards.select("card_id", fx.default_missing_name("name_text").alias("product"))
 
 
 def default_missing_price(spark: SparkSession, root: str) -> DataFrame:
     """Cards without a price node keep their row with the source's default price."""
-    cards = distinct_cards(spark, root).where(
+    cards = distinct_cards(spark, root, "card_id", "source", "amount_text").where(
         F.col("source").isin("tacuru", "tornasol") & F.col("amount_text").isNull())
     is_zero_default = F.col("source") == "tacuru"
     return cards.select(
@@ -176,7 +176,7 @@ def _span_amount(c):
 
 def blank_price_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Price from span 1, list price from span 0 unless span 0 is blank."""
-    cards = distinct_cards(spark, root).where(
+    cards = distinct_cards(spark, root, "card_id", "source", "price_spans").where(
         (F.col("source") == "quillay") & (F.size("price_spans") >= 2))
     s0, s1 = F.get(F.col("price_spans"), 0), F.get(F.col("price_spans"), 1)
     price = _span_amount(s1)
@@ -188,21 +188,21 @@ def blank_price_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_first(spark: SparkSession, root: str) -> DataFrame:
     """The first card per run, name and raw amounts, by arrival order."""
-    cards = distinct_cards(spark, root)
+    cards = distinct_cards(spark, root, "card_id", "run_id", "source", "name_text", "amount_text", "old_amount_text", "page_idx", "card_idx")
     kept = _dedup_first(cards, DEDUP_KEY, ARRIVAL_ORDER)
     return kept.select("card_id", "run_id", "source")
 
 
 def dedup_first_by_url(spark: SparkSession, root: str) -> DataFrame:
     """As dedup_first with the link in the key, so equal offers with two links both stay."""
-    cards = distinct_cards(spark, root)
+    cards = distinct_cards(spark, root, "card_id", "run_id", "source", "name_text", "amount_text", "old_amount_text", "link_href", "page_idx", "card_idx")
     kept = _dedup_first(cards, DEDUP_KEY + ("link_href",), ARRIVAL_ORDER)
     return kept.select("card_id", "run_id", "source")
 
 
 def dedup_stats(spark: SparkSession, root: str) -> DataFrame:
     """Cards before and after first-wins deduplication per run and source."""
-    cards = distinct_cards(spark, root).select(*DEDUP_KEY, "card_id")
+    cards = distinct_cards(spark, root, "card_id", "run_id", "source", "name_text", "amount_text", "old_amount_text")
     rows_in = cards.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("rows_in"))
     rows_out = key_groups(cards, ["run_id", "source"], list(DEDUP_KEY[2:]))
     return (
@@ -214,14 +214,14 @@ def dedup_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_index(spark: SparkSession, root: str) -> DataFrame:
     """Zero-based arrival position of every card in its run, before deduplication."""
-    cards = distinct_cards(spark, root).select("card_id", "run_id", "page_idx", "card_idx")
+    cards = distinct_cards(spark, root, "card_id", "run_id", "page_idx", "card_idx")
     return _arrival_index(cards, "run_id", "page_idx", ["card_idx", "card_id"]).select(
         "card_id", "run_id", "arrival_index")
 
 
 def clean_name(spark: SparkSession, root: str) -> DataFrame:
     """Product names with each source's listed substrings removed in order."""
-    cards = distinct_cards(spark, root).where(F.col("name_text").isNotNull())
+    cards = distinct_cards(spark, root, "card_id", "source", "name_text").where(F.col("name_text").isNotNull())
     product = (
         F.when(F.col("source").isin("tornasol", "yerbal"), fx.clean_name("name_text", LF_ONLY))
         .when(F.col("source") == "quillay", fx.clean_name("name_text", LF_CL_THEN_LF))
@@ -232,7 +232,7 @@ def clean_name(spark: SparkSession, root: str) -> DataFrame:
 
 def concat_vendor(spark: SparkSession, root: str) -> DataFrame:
     """Product name built from title and vendor joined by one space."""
-    cards = distinct_cards(spark, root).where(F.col("source") == "mburu")
+    cards = distinct_cards(spark, root, "card_id", "source", "name_text", "vendor_text").where(F.col("source") == "mburu")
     return cards.select("card_id", fx.concat_vendor("name_text", "vendor_text").alias("product"))
 
 
@@ -241,19 +241,19 @@ TALA_HOST = "https://tala-viajes.example/"
 
 def absolute_url(spark: SparkSession, root: str) -> DataFrame:
     """Links prefixed with the site host by plain concatenation."""
-    cards = distinct_cards(spark, root).where(F.col("source") == "tala")
+    cards = distinct_cards(spark, root, "card_id", "source", "link_href").where(F.col("source") == "tala")
     return cards.select("card_id", fx.absolute_url(TALA_HOST, "link_href").alias("url"))
 
 
 def observation_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Each card stamped with its page's fetch time cut to whole seconds."""
-    cards = distinct_cards(spark, root)
+    cards = distinct_cards(spark, root, "card_id", "fetched_at")
     return cards.select("card_id", fx.observation_timestamp("fetched_at").alias("timestamp"))
 
 
 def date_stamp(spark: SparkSession, root: str) -> DataFrame:
     """The UTC fetch day as ``MMDDYYYY``."""
-    cards = distinct_cards(spark, root)
+    cards = distinct_cards(spark, root, "card_id", "fetched_at")
     return cards.select("card_id", fx.date_stamp("fetched_at").alias("stamp"))
 
 

@@ -17,14 +17,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def distinct_cards(spark: SparkSession, root: str) -> DataFrame:
-    """``raw_cards`` with repeated deliveries of a card (same ``card_id``) kept once.
+def distinct_cards(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``raw_cards`` (only ``columns`` when given) with repeated deliveries of a card kept once.
 
-    Copies of a card are identical rows, so any one of them stands for all.
-    The aggregate runs map-side first, so only one row per card and partition
-    is shuffled, and only the columns a caller later uses survive pruning.
+    Rows equal in ``card_id`` are identical copies, so a plain distinct over
+    the needed columns (``card_id`` among them) keeps each card once. It is a
+    hash aggregate on those columns that combines map-side, so copies never
+    cross the shuffle more than once per task.
     """
-    return read_table(spark, root, "raw_cards").dropDuplicates(["card_id"])
+    cards = read_table(spark, root, "raw_cards")
+    return (cards.select(*columns) if columns else cards).distinct()
 
 
 def distinct_history(spark: SparkSession, root: str) -> DataFrame:
