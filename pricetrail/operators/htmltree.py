@@ -269,9 +269,9 @@ class Document:
 
     __slots__ = ("nodes", "root")
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, fast: bool = True):
         try:
-            self.nodes = _fast_nodes(html)
+            self.nodes = _fast_nodes(html) if fast else _full_nodes(html)
         except _Unusual:
             self.nodes = _full_nodes(html)
         self.root = Element("[document]", {}, -1)
