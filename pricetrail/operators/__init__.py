@@ -1,0 +1 @@
+"""Reusable DataFrame steps: HTML extraction, fetch outcomes and gates, dedup, joins."""

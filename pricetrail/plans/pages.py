@@ -18,7 +18,7 @@ from pricetrail.operators.extract import extract_cards as _extract_cards
 from pricetrail.operators.htmltree import step
 from pricetrail.operators.joins import bounded_broadcast
 from pricetrail.plans.layouts import CARD_ONLY, LAYOUTS, OMBU, YERBAL_CONTAINER
-from pricetrail.plans.profiles import PROFILES, layout_key
+from pricetrail.plans.profiles import PROFILES, failed_seed_runs, layout_key
 from pricetrail.session import new_work_dir
 from pricetrail.sources.tables import read_table
 
@@ -64,12 +64,6 @@ def drop_soft_404(spark: SparkSession, root: str) -> DataFrame:
     return heads.where(F.col("heading").isNotNull() & (F.col("heading") != NOT_FOUND_HEADING))
 
 
-def failed_seed_runs(p: DataFrame) -> DataFrame:
-    """Runs whose seed page outcome is not a 200 (a raised fetch included)."""
-    seeds = oc.outcomes(oc.meta(p).where((F.col("source") == "ombu") & (F.col("role") == "seed")))
-    return seeds.where(oc.failed()).select("run_id").distinct()
-
-
 def flag_not_found(spark: SparkSession, root: str) -> DataFrame:
     """Mark 404 pages, and every page of a run whose source stops on a failed seed page."""
     p = pages(spark, root)

@@ -401,7 +401,7 @@ def listing_outcomes(pages: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 
 def failed_seed_runs(pages: DataFrame) -> DataFrame:
-    """Runs stopped as a whole because their seed page's outcome is not a 200."""
+    """Runs whose seed (menu) page outcome is not a 200 or raised: such a crawl stops as a whole."""
     seeds = oc.outcomes(oc.meta(pages).where(F.col("role") == "seed"))
     return seeds.where(oc.failed()).select("run_id").distinct()
 

@@ -1,0 +1 @@
+"""Writers: spreadsheet CSV and the partitioned price history table."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the fetch log and the price history."""
