@@ -30,13 +30,6 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(root)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # ---- fetch health ------------------------------------------------------------------------------
 
 def fetch_health_stream(records: DataFrame) -> DataFrame:
@@ -162,27 +155,38 @@ def _write_by_run(df: DataFrame, path: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path))
 
 
+LOG_SCHEMA = T.StructType(schemas.PAGE_FETCHES.fields + [T.StructField("run", T.StringType()),
+                                                          T.StructField("batch_id", T.LongType())])
+
+
 def run_price_ingest(spark: SparkSession, root: str, work: str, files_per_batch: int | None = None) -> str:
     """Stream fetch records into the run pipeline; each batch recomputes the runs it touched.
 
-    New records (by ``fetch_id``, against everything already ingested) are
-    appended to an ingested log under the batch id; the runs they belong to
-    are then recomputed from all their ingested records, so a late retry
-    still takes part in its run's deduplication, and those runs' observations
-    and rejects are overwritten (partitioned by run).
+    New records (by ``fetch_id``, checked against what earlier batches logged
+    for the same runs) go to an ingested log partitioned by run and batch; the
+    runs they belong to are then recomputed from all their logged records, so
+    a late retry still takes part in its run's deduplication, and those runs'
+    observations and rejects are overwritten (partitioned by run). Reads of
+    the log are pruned to the touched runs (dynamic partition pruning on the
+    run folders), so a batch costs its runs, not the whole history.
     """
-
     log_path, obs_path, rej_path = f"{work}/log", f"{work}/observations", f"{work}/rejects"
 
+    def logged(run_keys: DataFrame) -> DataFrame:
+        try:
+            return spark.read.schema(LOG_SCHEMA).parquet(log_path).join(run_keys, "run", "left_semi")
+        except AnalysisException:
+            return spark.createDataFrame([], LOG_SCHEMA)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = _read_or_empty(spark, log_path, T.StructType(
-            schemas.PAGE_FETCHES.fields + [T.StructField("batch_id", T.LongType())]))
-        earlier = seen.where(F.col("batch_id") != batch_id).select("fetch_id")
-        fresh = batch.dropDuplicates(["fetch_id"]).join(earlier, "fetch_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        log = spark.read.schema(schemas.PAGE_FETCHES).parquet(log_path)
-        touched = spark.read.parquet(f"{log_path}/batch_id={batch_id}").select("run_id").distinct()
-        pages = enabled_pages_from(spark, root, log.join(touched, "run_id", "left_semi"))
+        incoming = batch.dropDuplicates(["fetch_id"]).withColumn("run", F.col("run_id"))
+        runs_in = incoming.select("run").distinct()
+        earlier = logged(runs_in).where(F.col("batch_id") != batch_id).select("fetch_id")
+        fresh = incoming.join(earlier, "fetch_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run", "batch_id").parquet(log_path))
+        touched = runs_in
+        pages = enabled_pages_from(spark, root, logged(touched).drop("run", "batch_id"))
         out = compute_run(spark, root, pages, work=f"{work}/batches/{batch_id}")
         _write_by_run(out.observations.select(*schemas.RUN_OBSERVATION_COLUMNS), obs_path)
         _write_by_run(out.rejects, rej_path)

@@ -53,3 +53,24 @@ def test_fetch_health_counts_each_record_once(spark, sf001):
     out = spark.read.parquet(jobs.run_fetch_health(spark, sf001, work))
     pf = spark.read.parquet(os.path.join(sf001, "page_fetches.parquet"))
     assert sum(r.attempts for r in out.collect()) == pf.select("fetch_id").distinct().count()
+
+
+def test_ingest_survives_a_restart_and_late_pages(spark, sf001):
+    from pricetrail.plans import runs as run_jobs
+    files, folder = _split(spark, sf001, "page_fetches", 3)
+    root = tempfile.mkdtemp(prefix="stream-in-")
+    for name in ("shop_catalog", "store_styles", "price_history", "raw_cards"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    shutil.copy(os.path.join(folder, files[2]), os.path.join(root, "page_fetches-0.parquet"))
+    jobs.run_price_ingest(spark, root, work)
+    for i, f in enumerate(files[:2], start=1):
+        shutil.copy(os.path.join(folder, f), os.path.join(root, f"page_fetches-{i}.parquet"))
+    # The same records delivered again in another file (made-up redelivery).
+    shutil.copy(os.path.join(folder, files[0]), os.path.join(root, "page_fetches-9.parquet"))
+    out = jobs.run_price_ingest(spark, root, work, files_per_batch=1)
+    cols = ["run_id", "store", "product", "price", "price_no_discount", "price_currency", "installments",
+            "installment_payment", "installment_currency", "url", "timestamp"]
+    got = spark.read.parquet(out).select(*cols)
+    expected = run_jobs.all_sources_run(spark, sf001)
+    assert canon(got.collect()) == canon(expected.collect())
