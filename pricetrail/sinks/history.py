@@ -35,7 +35,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_loads(df: DataFrame, path: str) -> None:
+def write_loads(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write rows into their (day, load) partitions, replacing only those partitions.
 
     Range partitioning on the partition keys (then the listing) gathers each
@@ -46,7 +46,7 @@ def write_loads(df: DataFrame, path: str) -> None:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, "day", "load_id", "store", "product", "url")
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "load_id").parquet(path))
+     .partitionBy("day", "load_id").format(fmt).save(path))
 
 
 def ensure_history(spark: SparkSession, path: str, initial: DataFrame) -> None:
@@ -55,13 +55,16 @@ def ensure_history(spark: SparkSession, path: str, initial: DataFrame) -> None:
         write_loads(_stored(initial, F.lit(INITIAL_LOAD)), path)
 
 
-def append_runs(observations: DataFrame, path: str) -> None:
-    """Append observations (``run_id`` + ten columns [+ ``source``]); a repeated run replaces itself."""
-    write_loads(_stored(observations, F.col("run_id")), path)
+def append_runs(observations: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Append observations (``run_id`` + ten columns [+ ``source``]); a repeated run replaces itself.
+
+    ``fmt`` is any file format Spark writes with partitions (Parquet by default).
+    """
+    write_loads(_stored(observations, F.col("run_id")), path, fmt)
 
 
-def read_history(spark: SparkSession, path: str, with_load: bool = False) -> DataFrame:
+def read_history(spark: SparkSession, path: str, with_load: bool = False, fmt: str = "parquet") -> DataFrame:
     """The table's content in the ten observation columns (plus load and source when asked)."""
-    df = spark.read.parquet(path)
+    df = spark.read.format(fmt).load(path)
     cols = list(schemas.OBSERVATION_COLUMNS) + (["load_id", "source"] if with_load else [])
     return df.select(*cols)
