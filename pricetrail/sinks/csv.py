@@ -34,10 +34,15 @@ WRITE_OPTIONS = {
 
 
 def plain_double(c: Column) -> Column:
-    """A double as plain decimal text: ``12000000.0``, ``1299.5``, never ``1.2E7``."""
+    """A double as plain decimal text: ``12000000.0``, ``1299.5``, never ``1.2E7``.
+
+    The shortest text of the double is read back as an exact decimal with ten
+    places and printed plainly; a value beyond that range (or NaN, infinity)
+    keeps its own text.
+    """
     exact = c.cast("string").try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(exact, r"0+$", "")
-    return F.regexp_replace(trimmed, r"\.$", ".0")
+    trimmed = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", ".0")
+    return F.coalesce(trimmed, c.cast("string"))
 
 
 def as_text(df: DataFrame) -> list[Column]:
