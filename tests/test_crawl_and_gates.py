@@ -125,3 +125,44 @@ def test_retry_frontier_respects_attempt_budgets(spark, folder):
     got = sorted((r.url, r.last_attempt, r.last_status, r.next_attempt)
                  for r in pages.retry_frontier(spark, root).collect())
     assert got == [("a", 1, 503, 2), ("d", 2, None, 3)]
+
+
+def _seed_html(menus):
+    out = ""
+    for name, items in menus:
+        out += ('<div class="jsx-717690720 flyout-container"><div class="jsx-717690720 flyout-header">'
+                f"{name}</div><ul>")
+        out += "".join(f'<li class="jsx-5832954 service-item"><a href="{href}">{label}</a></li>'
+                       for label, href in items)
+        out += "</ul></div>"
+    return out
+
+
+def _pager_html(labels):
+    return "<div>" + "".join(f'<button class="jsx-4278284191">{x}</button>' for x in labels) + "</div>"
+
+
+def test_category_discovery_plans_pages_and_stops_a_menu_at_a_failed_pager(spark, folder):
+    host = "https://ombu-construye.example"
+    seed = _seed_html([("Jardín", [("A", "/c/a"), ("B", "/c/b"), ("C", "/c/c")]), ("Baño", [("D", "/c/d")])])
+    fetches = [
+        page(1, "ombu", host + "/seed", seed, role="seed"),
+        page(2, "ombu", host + "/c/a", _pager_html(["", "1", "2"]), role="pager", menu_idx=0, category_idx=0),
+        page(3, "ombu", host + "/c/b", None, role="pager", menu_idx=0, category_idx=1, status=503),
+        page(4, "ombu", host + "/c/c", _pager_html(["1"]), role="pager", menu_idx=0, category_idx=2),
+        page(5, "ombu", host + "/c/d", _pager_html(["1", "3"]), role="pager", menu_idx=1, category_idx=0),
+    ]
+    root = empty_tables(spark, folder, page_fetches=fetches)
+    planned = sorted((r.menu_idx, r.category_idx, r.name, r.page_no, r.url)
+                     for r in crawl.category_discovery(spark, root).collect())
+    suffix = "&sortBy=variant.name%2Casc"
+    assert planned == [
+        (0, 0, "A", 1, host + "/c/a?currentpage=1" + suffix), (0, 0, "A", 2, host + "/c/a?currentpage=2" + suffix),
+        (1, 0, "D", 1, host + "/c/d?currentpage=1" + suffix), (1, 0, "D", 2, host + "/c/d?currentpage=2" + suffix),
+        (1, 0, "D", 3, host + "/c/d?currentpage=3" + suffix),
+    ]
+    reached = {(r.url, r.depth, r.fetched) for r in crawl.discovery_to_fixpoint(spark, root).collect()}
+    assert (host + "/seed", 0, True) in reached
+    assert (host + "/c/b", 1, True) in reached
+    assert (host + "/c/a?currentpage=2" + suffix, 2, False) in reached
+    assert not any(u.startswith(host + "/c/b?") for u, _, _ in reached)
