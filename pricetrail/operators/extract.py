@@ -77,8 +77,13 @@ def spread(pages: DataFrame) -> DataFrame:
     shuffle of HTML). Only when the input has fewer splits than the cluster
     has cores (a few big row groups) are the pages dealt round-robin first.
     """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(target) if pages.rdd.getNumPartitions() < target else pages
+    try:
+        target = pages.sparkSession.sparkContext.defaultParallelism
+        splits = pages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (remote clients) keep the input as it is.
+        return pages
+    return pages.repartition(target) if splits < target else pages
 
 
 def _read_field(doc: Document, card, f: Field):

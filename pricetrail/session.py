@@ -37,15 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered in its place.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not value and context is not None:
+        value = context.getConf().get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not value:
         value = tempfile.mkdtemp(prefix="pricetrail-")
         spark.conf.set(CHECKPOINT_KEY, value)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(value)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 
