@@ -155,38 +155,45 @@ def _write_by_run(df: DataFrame, path: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path))
 
 
-LOG_SCHEMA = T.StructType(schemas.PAGE_FETCHES.fields + [T.StructField("run", T.StringType()),
+LOG_BUCKETS = 64
+LOG_SCHEMA = T.StructType(schemas.PAGE_FETCHES.fields + [T.StructField("bucket", T.IntegerType()),
                                                           T.StructField("batch_id", T.LongType())])
 
 
+def run_bucket() -> F.Column:
+    """A stable hash bucket of the run, the folder level of the ingested log."""
+    return F.pmod(F.xxhash64(F.col("run_id")), F.lit(LOG_BUCKETS)).cast("int")
+
+
 def run_price_ingest(spark: SparkSession, root: str, work: str, files_per_batch: int | None = None) -> str:
     """Stream fetch records into the run pipeline; each batch recomputes the runs it touched.
 
     New records (by ``fetch_id``, checked against what earlier batches logged
-    for the same runs) go to an ingested log partitioned by run and batch; the
-    runs they belong to are then recomputed from all their logged records, so
-    a late retry still takes part in its run's deduplication, and those runs'
-    observations and rejects are overwritten (partitioned by run). Reads of
-    the log are pruned to the touched runs (dynamic partition pruning on the
-    run folders), so a batch costs its runs, not the whole history.
+    for the same runs) go to an ingested log partitioned by run bucket and
+    batch; the runs they belong to are then recomputed from all their logged
+    records, so a late retry still takes part in its run's deduplication, and
+    those runs' observations and rejects are overwritten (partitioned by run).
+    Reads of the log are pruned to the touched runs' buckets (dynamic
+    partition pruning), so a batch costs its runs, not the whole history,
+    while each batch writes a bounded number of log folders.
     """
     log_path, obs_path, rej_path = f"{work}/log", f"{work}/observations", f"{work}/rejects"
 
     def logged(run_keys: DataFrame) -> DataFrame:
         try:
-            return spark.read.schema(LOG_SCHEMA).parquet(log_path).join(run_keys, "run", "left_semi")
+            log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
         except AnalysisException:
             return spark.createDataFrame([], LOG_SCHEMA)
+        return log.join(run_keys, ["bucket", "run_id"], "left_semi")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.dropDuplicates(["fetch_id"]).withColumn("run", F.col("run_id"))
-        runs_in = incoming.select("run").distinct()
+        incoming = batch.dropDuplicates(["fetch_id"]).withColumn("bucket", run_bucket())
+        runs_in = incoming.select("bucket", "run_id").distinct()
         earlier = logged(runs_in).where(F.col("batch_id") != batch_id).select("fetch_id")
         fresh = incoming.join(earlier, "fetch_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run", "batch_id").parquet(log_path))
-        touched = runs_in
-        pages = enabled_pages_from(spark, root, logged(touched).drop("run", "batch_id"))
+         .partitionBy("bucket", "batch_id").parquet(log_path))
+        pages = enabled_pages_from(spark, root, logged(runs_in).drop("bucket", "batch_id"))
         out = compute_run(spark, root, pages, work=f"{work}/batches/{batch_id}")
         _write_by_run(out.observations.select(*schemas.RUN_OBSERVATION_COLUMNS), obs_path)
         _write_by_run(out.rejects, rej_path)
