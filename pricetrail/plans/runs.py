@@ -152,7 +152,7 @@ def all_sources_run(spark: SparkSession, root: str) -> DataFrame:
 def run_report(spark: SparkSession, root: str) -> DataFrame:
     """Per run and source: pages, failed pages, attempts, cards in and out, drops, rejects, minutes."""
     out = compute_run(spark, root, enabled_pages(spark, root))
-    rep = report(oc_all_pages(spark, root, out))
+    rep = report(with_all_pages(spark, root, out))
     rep.write.mode("overwrite").parquet(f"{out.work}/run_report")
     return spark.read.parquet(f"{out.work}/run_report")
 
@@ -163,7 +163,7 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return out.rejects.groupBy("run_id", "source", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
-def oc_all_pages(spark: SparkSession, root: str, out: RunOutputs) -> RunOutputs:
+def with_all_pages(spark: SparkSession, root: str, out: RunOutputs) -> RunOutputs:
     """The same outputs, reported against every run of the fetch log (disabled sources included)."""
     return RunOutputs(out.work, out.observations, out.rejects, out.cards_in, read_table(spark, root, "page_fetches"))
 
