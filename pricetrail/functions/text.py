@@ -47,6 +47,21 @@ def observation_timestamp(c: Column | str) -> Column:
     return F.date_trunc("second", _col(c))
 
 
+# Text form of an observation time, as month/day/year and 24-hour clock.
+OBSERVATION_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
+
+
+def observation_time_text(c: Column | str) -> Column:
+    """An observation time as ``MM/dd/yyyy HH:mm:ss`` in UTC (whole seconds)."""
+    return F.date_format(utc_wall_clock(c), OBSERVATION_TIME_FORMAT)
+
+
+def parse_observation_time(c: Column | str) -> Column:
+    """Read ``MM/dd/yyyy HH:mm:ss`` text (UTC) back to a timestamp; unreadable text is NULL."""
+    local = F.try_to_timestamp(_col(c), F.lit(OBSERVATION_TIME_FORMAT)).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), local).cast("timestamp")
+
+
 def utc_wall_clock(c: Column | str) -> Column:
     """The UTC wall-clock time of an instant, whatever the session time zone."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))

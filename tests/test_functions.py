@@ -89,3 +89,14 @@ def test_timestamp_is_truncated_and_stamped_in_utc(spark):
 @pytest.mark.parametrize("value,text", [(12000000.0, "12000000.0"), (1299.5, "1299.5"), (0.1, "0.1"), (3.0, "3.0")])
 def test_doubles_are_written_without_exponent(spark, value, text):
     assert one(spark, plain_double, value, "double") == text
+
+
+def test_observation_time_text_round_trips(spark):
+    from pricetrail.functions.text import observation_time_text, parse_observation_time
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 7, 23, 59, 59, 500000),), (None,)], "t timestamp")
+    rows = df.select(observation_time_text("t").alias("s"),
+                     parse_observation_time(observation_time_text("t")).alias("back")).collect()
+    assert rows[0].s == "03/07/2025 23:59:59" and rows[0].back == dt.datetime(2025, 3, 7, 23, 59, 59)
+    assert rows[1].s is None and rows[1].back is None
+    bad = spark.createDataFrame([("2025-03-07",)], "s string").select(parse_observation_time("s").alias("b"))
+    assert bad.collect()[0].b is None
