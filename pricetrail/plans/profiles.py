@@ -424,12 +424,13 @@ def gate_pages(outs: DataFrame, profiles: Sequence[HtmlProfile]) -> DataFrame:
     truncate = F.col("source").isin(*[p.source for p in truncating]) if truncating else F.lit(False)
     skip = F.col("source").isin(*[p.source for p in profiles if p.gate == "skip"]) \
         if any(p.gate == "skip" for p in profiles) else F.lit(False)
+    # A failed page never counts; once a scope has failed, only pages placed
+    # before its first failure count (a page with no position is not).
+    before_failure = F.coalesce(F.col("_order") < F.col("_first_fail"), F.lit(False))
     gate = (
-        F.when(truncate & F.col("_first_fail").isNotNull() & (F.col("_order") == F.col("_first_fail")),
-               F.when(F.col("error").isNotNull(), "raised").otherwise("status"))
-        .when(truncate & F.col("_first_fail").isNotNull() & (F.col("_order") > F.col("_first_fail")), "after_failure")
-        .when(skip & F.col("error").isNotNull(), "raised")
-        .when(skip & oc.failed(), "status")
+        F.when((truncate | skip) & F.col("error").isNotNull(), "raised")
+        .when((truncate | skip) & oc.failed(), "status")
+        .when(truncate & F.col("_first_fail").isNotNull() & ~before_failure, "after_failure")
     )
     return out.withColumn("gate", gate).drop("_order", "_first_fail")
 

@@ -86,18 +86,26 @@ def shared_platform(root):
     return [o[0] for o in kept]
 
 
-def article_profile(root):
-    rows = outcomes([r for r in fetch_rows(root, "tacuru") if r["role"] == "listing"])
+def truncated(rows, order_key):
     first_fail = {}
     for r in rows:
-        if r["error"] is not None or r["status"] != 200:
+        if (r["error"] is not None or r["status"] != 200) and r[order_key] is not None:
             k = (r["run_id"], r["part_idx"], r["menu_idx"], r["category_idx"])
-            first_fail[k] = min(first_fail.get(k, 10 ** 9), r["page_idx"])
-    out = []
+            first_fail[k] = min(first_fail.get(k, 10 ** 9), r[order_key])
+    kept = []
     for r in rows:
-        k = (r["run_id"], r["part_idx"], r["menu_idx"], r["category_idx"])
-        if r["page_idx"] >= first_fail.get(k, 10 ** 9) or r["html"] is None:
+        if r["error"] is not None or r["status"] != 200 or r["html"] is None:
             continue
+        stop = first_fail.get((r["run_id"], r["part_idx"], r["menu_idx"], r["category_idx"]))
+        if stop is None or (r[order_key] is not None and r[order_key] < stop):
+            kept.append(r)
+    return kept
+
+
+def article_profile(root):
+    rows = truncated(outcomes([r for r in fetch_rows(root, "tacuru") if r["role"] == "listing"]), "page_idx")
+    out = []
+    for r in rows:
         doc = Document(r["html"], fast=False)
         for i, card in enumerate(doc.find_all(doc.root, step("article", itemtype="http://schema.org/Product"))):
             before = doc.find(card, step("div", cls="precio_antes"))
@@ -138,3 +146,82 @@ def test_article_profile_matches_plain_python(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     got = profiles.tacuru_observations(spark, root).collect()
     assert canon(got) == canon(article_profile(root))
+
+
+def open_paging_profile(root):
+    rows = truncated(outcomes([r for r in fetch_rows(root, "quillay") if r["role"] == "listing"]), "page_no")
+    out = []
+    for r in rows:
+        doc = Document(r["html"], fast=False)
+        for i, card in enumerate(doc.find_all(doc.root, step("li", cls="product"))):
+            box = doc.find(card, step("div", cls_exact="container-price price-card"))
+            spans = [] if box is None else [doc.text(s) for s in doc.find_all(box, step("span"))]
+            if len(spans) < 2:
+                continue
+            price = num(spans[1].replace("$", "").replace(".", ""))
+            c = spans[0]
+            for part in ("$", ".", "\r", "\n", " "):
+                c = c.replace(part, "")
+            pnd = price if c == "" else num(c)
+            if price is None or pnd is None:
+                continue
+            title = doc.find(card, step("h4", cls="card-title"))
+            name = doc.text(title)
+            name = None if name is None else name.replace("\nCL", "").replace("\n", "")
+            link = doc.find(title, step("a")) if title is not None else None
+            cur = "$" if "$" in spans[1] else "U$S"
+            obs = observation(r, name, price, pnd, cur, None if link is None else link.attrs.get("href"))
+            out.append((obs, (r["category_idx"], r["page_no"], i, r["url"])))
+    kept = first_wins(out, key=lambda o: (o[0][0], o[0][2], o[0][3], o[0][4]), order=lambda o: o[1])
+    return [o[0] for o in kept]
+
+
+def discovered_profile(root):
+    rows = truncated(outcomes([r for r in fetch_rows(root, "ombu") if r["role"] == "listing"]), "page_no")
+    out = []
+    span = step("span", cls="jsx-4135487716")
+    for r in rows:
+        doc = Document(r["html"], fast=False)
+        for i, card in enumerate(doc.find_all(doc.root, step("div", itemprop="offers"))):
+            main = doc.find(card, step("div", cls_exact="jsx-585964327 main gridView")) or \
+                doc.find(card, step("div", cls_exact="jsx-585964327 main gridView AB"))
+            text = None if main is None else doc.text(doc.find(main, span))
+            t = None if text is None else text.replace(".", "")
+            if t is not None and "$" in t:
+                cur, price = "$", num(t.replace("$", ""))
+            elif t is not None and "USD " in t:
+                cur, price = "U$S", num(t.replace("USD ", ""))
+            else:
+                cur, price = None, 0.0
+            sub = doc.find(card, step("div", cls_exact="jsx-585964327 sub gridView")) or \
+                doc.find(card, step("div", cls_exact="jsx-585964327 sub gridView AB"))
+            if sub is None:
+                pnd = price
+            else:
+                spans = [doc.text(s) for s in doc.find_all(sub, span)]
+                pnd = None if len(spans) < 3 else num(
+                    spans[2].replace(".", "").replace("$", "").replace("USD", ""))
+            if price is None or pnd is None:
+                continue
+            link = doc.find(card, step("a"))
+            href = None if link is None else link.attrs.get("href")
+            obs = observation(r, doc.text(doc.find(card, step("h2"))), price, pnd, cur,
+                              None if href is None else "https://ombu-construye.example" + href)
+            out.append((obs, (r["menu_idx"], r["category_idx"], r["page_no"], i, r["url"])))
+    kept = first_wins(out, key=lambda o: (o[0][0], o[0][2], o[0][3], o[0][4]),
+                      order=lambda o: tuple(-1 if v is None else v for v in o[1][:4]) + (o[1][4],))
+    return [o[0] for o in kept]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_open_paging_profile_matches_plain_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = profiles.quillay_observations(spark, root).collect()
+    assert canon(got) == canon(open_paging_profile(root))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_discovered_profile_matches_plain_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = profiles.ombu_observations(spark, root).collect()
+    assert canon(got) == canon(discovered_profile(root))
