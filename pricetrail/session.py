@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import functools
 import tempfile
 import uuid
 
@@ -32,30 +32,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local session, as in tests) is a fresh local folder made and
-    registered in its place.
+    On a cluster the setting must name storage that every executor can reach, so
+    a missing one is an error there. Only a local session, whose tasks share one
+    disk, gets a temporary folder of its own instead.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
-    context = None
-    try:
-        context = spark.sparkContext
-    except Exception:
-        context = None
-    if not value and context is not None:
-        value = context.getConf().get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not value:
-        value = tempfile.mkdtemp(prefix="pricetrail-")
-        spark.conf.set(CHECKPOINT_KEY, value)
-    if context is not None and not context.getCheckpointDir():
-        context.setCheckpointDir(value)
+        if not spark.conf.get("spark.master", "").startswith("local[") and spark.conf.get("spark.master", "") != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        value = _local_root()
     return value.rstrip("/")
 
 
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="pricetrail-")
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one job's outputs under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a fresh folder for one job's outputs under the shared checkpoint folder.
+
+    Spark's writers make the folder; nothing is created here.
+    """
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
