@@ -64,7 +64,7 @@ def test_differencing_is_even():
     split = packing.differencing(sizes, 60)
     assert sorted(i for part in split for i in part) == list(range(400))
     sums = [sum(sizes[i] for i in part) for part in split]
-    assert max(sums) - min(sums) < 40
+    assert max(sums) - min(sums) < 0.03 * np.mean(sums)
     assert packing.differencing([], 3) == []
 
 
