@@ -14,7 +14,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from pricetrail.llm.words import BLANK, FOLDED_VALUES, LOWER, hash_spans, text_blocks
+from pricetrail.llm.words import BLANK, FOLDED_VALUES, LOWER, Known, hash_spans, text_blocks
 
 # Kinds of bytes. No unit ends between two bytes of which one is OTHER: letters with accents
 # and other signs share those bytes, and an apostrophe can belong to a shortened word.
@@ -57,7 +57,7 @@ class UnitTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
+        self.known = Known()
         self.begin = self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -83,12 +83,9 @@ class UnitTokenizer:
 
     def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
         ids, counts = self._encode(units)
-        begin = np.cumsum(counts) - counts + len(self.ids)
-        known = np.concatenate((self.known, hashes))
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.begin = np.concatenate((self.begin, begin))[order]
-        self.count = np.concatenate((self.count, counts))[order]
+        self.known.add(hashes)
+        self.begin = np.concatenate((self.begin, np.cumsum(counts) - counts + len(self.ids)))
+        self.count = np.concatenate((self.count, counts))
         self.ids = np.concatenate((self.ids, ids))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,14 +94,11 @@ class UnitTokenizer:
         distinct, first, which = np.unique(hash_spans(data, starts, ends, FOLDED_VALUES), return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > self.max_known:
             self.forget()
-        at = np.searchsorted(self.known, distinct)
-        new = np.ones(len(distinct), bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != distinct[inside]
+        new = self.known.missing(distinct)
         if new.any():
             folded = LOWER[data].tobytes()
             self._learn(distinct[new], [folded[starts[i] : ends[i]].decode() for i in first[new]])
-            at = np.searchsorted(self.known, distinct)
+        at = self.known.find(distinct)
         count = self.count[at][which]
         until = np.cumsum(count)
         ids = self.ids[np.repeat(self.begin[at][which] - (until - count), count) + np.arange(until[-1] if len(until) else 0)]

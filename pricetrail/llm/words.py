@@ -122,3 +122,31 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
         total = (total ^ hashes[k : k + count]) * np.uint64(0x9FB21C651E98DF25)
         total ^= total >> np.uint64(29)
     return mix(total)
+
+
+class Known:
+    """Numbers hashes in the order in which they were first seen, across many blocks."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.rows = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of some hashes have no number yet."""
+        if not len(self):
+            return np.ones(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self) - 1)
+        return self.hashes[at] != hashes
+
+    def add(self, hashes: np.ndarray) -> None:
+        hashes = np.concatenate((self.hashes, hashes))
+        order = np.argsort(hashes, kind="stable")
+        self.rows = np.concatenate((self.rows, np.arange(len(self), len(hashes))))[order]
+        self.hashes = hashes[order]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of hashes that all have one."""
+        return self.rows[np.searchsorted(self.hashes, hashes)]
