@@ -181,9 +181,10 @@ def word_counts(labelled: DataFrame) -> DataFrame:
 
 def bounded_sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` documents of each language, or all if it has fewer, picked by a hash of the id."""
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("held"))
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return labelled.join(sizes, "lang").where(share < per_language / F.col("held")).select("lang", "text")
+    held = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    shares = F.create_map(*(F.lit(x) for lang, n in held.items() for x in (lang, per_language / n)))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return labelled.where(place < shares[F.col("lang")] if held else F.lit(False)).select("lang", "text")
 
 
 def train(spark: SparkSession, labelled: DataFrame, pieces: str, per_language: int = 1500, rounds: int = 4) -> LanguageModel | None:
