@@ -41,8 +41,9 @@ from pricetrail.session import new_work_dir
 MAX_FREQUENT = 200_000
 FREQUENT = 24
 _BITMAP = 16
+_PLACES = 1 << 25
 _COUNTED_TOGETHER = 4_000_000
-SETS = "doc_id long, size long, high long, low long, bitmap array<long>, tokens binary, keys array<long>"
+DESCRIBED = "doc_id long, size long, high long, low long, bitmap array<long>, keys array<long>"
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -123,7 +124,7 @@ def _with_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[list] = [[] for _ in range(6)]
+            rows: list[list] = [[] for _ in range(5)]
             for grams in _sets(batch["text"], words):
                 tokens = grams >> np.uint64(1)
                 if len(known):
@@ -136,13 +137,41 @@ def _with_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rows[1].append(int(mixed.sum(dtype=np.uint64).view(np.int64)))
                 rows[2].append(int(np.bitwise_xor.reduce(mix(mixed), initial=np.uint64(0)).view(np.int64)))
                 rows[3].append(np.packbits(bits.astype(np.uint8)).view(np.int64))
-                rows[4].append(mixed.astype(np.uint32).tobytes())
-                rows[5].append(_keys(tokens, percent, small).view(np.int64) if len(tokens) else np.zeros(0, np.int64))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
+                rows[4].append(_keys(tokens, percent, small).view(np.int64) if len(tokens) else np.zeros(0, np.int64))
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.record_batch([batch["doc_id"], *(pa.array(r, k) for r, k in zip(rows, kinds, strict=True))],
-                                  ["doc_id", "size", "high", "low", "bitmap", "tokens", "keys"])
+                                  ["doc_id", "size", "high", "low", "bitmap", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, SETS)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, DESCRIBED)
+
+
+def _place() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(_PLACES))
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the places of some ids, to leave out most other documents early."""
+    words = ids.select(_place().alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toPandas()
+    marked = np.zeros(_PLACES // 64, np.int64)
+    marked[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return marked.view(np.uint64)
+
+
+def _with_tokens(docs: DataFrame, words: int, ids: DataFrame) -> DataFrame:
+    """``id`` and ``tokens``, the whole set in a form for exact comparison, of the documents in ``ids``."""
+    marked = _marked(ids)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["place"].to_numpy()
+            wanted = (marked[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
+            batch = batch.filter(pa.array(wanted))
+            sets = [mix(np.unique(grams)).astype(np.uint32).tobytes() for grams in _sets(batch["text"], words)]
+            yield pa.record_batch([batch["id"], pa.array(sets, pa.binary())], ["id", "tokens"])
+
+    placed = docs.select(F.col("doc_id").cast("long").alias("id"), "text").withColumn("place", _place())
+    return placed.mapInArrow(tokenize, "id long, tokens binary").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
 def _may_link(percent: int) -> Column:
@@ -167,8 +196,12 @@ def _side(rows: DataFrame, side: str, *names: str) -> DataFrame:
     return rows.select(*(F.col(name).alias(side if name == "id" else f"{side}_{name}") for name in ("id", *names)))
 
 
-def _linked(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
+def _linked(spark: SparkSession, pairs: DataFrame, docs: DataFrame, words: int, bounds: DataFrame, percent: int, path: str) -> DataFrame:
     """Of candidate pairs ``a``, ``b``, those that are similar by their whole sets."""
+    pairs = staged(spark, pairs, f"{path}-candidates")
+    ids = staged(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{path}-ids")
+    sets = _with_tokens(docs, words, ids).join(bounds.select("id", "size"), "id")
+    sets = staged(spark, sets, f"{path}-sets")
     checked = pairs.join(_side(sets, "a", "size", "tokens"), "a").join(_side(sets, "b", "size", "tokens"), "b")
     common = _overlap.asNondeterministic()("a_tokens", "b_tokens")
     checked = checked.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("both"), common.alias("common"))
@@ -185,22 +218,18 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 4, perc
     same = ["size", "high", "low"]
     classes = staged(spark, described.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), f"{folder}/classes")
 
-    # One row for each class stands in the lists.
-    first = classes.select("id", *(F.col(name).alias(f"class_{name}") for name in same))
-    narrow = described.select("doc_id", *same, "keys").join(
-        first, (F.col("doc_id") == F.col("id")) & F.col("high").eqNullSafe(F.col("class_high")) & (F.col("low") == F.col("class_low")))
-    entries = narrow.select("id", F.explode(F.array_distinct("keys")).alias("key"))
-    entries = staged(spark, entries, f"{folder}/entries")
+    # Copies have the keys of their class, whose smallest id is the smallest in every list of theirs.
+    entries = described.where("doc_id is not null").select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     shared = staged(spark, entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1"), f"{folder}/shared")
-    lists = staged(spark, entries.join(shared.select("key", "pivot"), "key"), f"{folder}/lists")
-    listed = lists.select("id").distinct()
-    sets = described.withColumnRenamed("doc_id", "id").select("id", "size", "bitmap", "tokens").join(listed, "id", "left_semi")
-    sets = staged(spark, sets.dropDuplicates(["id"]), f"{folder}/sets")
+    lists = entries.join(shared.select("key", "pivot"), "key").join(classes.select("id"), "id", "left_semi")
+    lists = staged(spark, lists.distinct(), f"{folder}/lists")
+    described_once = described.withColumnRenamed("doc_id", "id").select("id", "size", "bitmap")
+    bounds = staged(spark, described_once.join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), f"{folder}/bounds")
 
     # First each list's sets with one of them, then those that are still in different components.
     stars = lists.select(F.col("pivot").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
-    bounded = stars.join(_side(sets, "a", "size", "bitmap"), "a").join(_side(sets, "b", "size", "bitmap"), "b").where(_may_link(percent))
-    links = _linked(spark, bounded.select("a", "b"), sets, percent, f"{folder}/star-links")
+    bounded = stars.join(_side(bounds, "a", "size", "bitmap"), "a").join(_side(bounds, "b", "size", "bitmap"), "b").where(_may_link(percent))
+    links = _linked(spark, bounded.select("a", "b"), docs, words, bounds, percent, f"{folder}/star-links")
     found = staged(spark, components(spark, links), f"{folder}/found")
 
     placed = lists.join(found, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("part"))
@@ -208,13 +237,13 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 4, perc
     largest = placed.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.max(F.struct("n", "part"))["part"].alias("largest"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
     largest = staged(spark, largest, f"{folder}/largest")
-    apart = staged(spark, placed.join(largest, "key").join(sets.drop("tokens"), "id"), f"{folder}/apart")
+    apart = staged(spark, placed.join(largest, "key").join(bounds, "id"), f"{folder}/apart")
     left = _side(apart.where("part != largest"), "a", "key", "part", "size", "bitmap")
     right = _side(apart, "b", "key", "part", "largest", "size", "bitmap")
     across = left.join(
         right, (F.col("a_key") == F.col("b_key")) & (F.col("a_part") != F.col("b_part"))
         & ((F.col("b_part") == F.col("b_largest")) | (F.col("a") < F.col("b"))) & _may_link(percent))
-    more = _linked(spark, across.select("a", "b").distinct(), sets, percent, f"{folder}/more-links")
+    more = _linked(spark, across.select("a", "b").distinct(), docs, words, bounds, percent, f"{folder}/more-links")
     found = components(spark, links.union(more))
 
     joined = staged(spark, classes.join(found, F.col("id") == F.col("node"), "left").select(
