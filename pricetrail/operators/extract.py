@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pricetrail.operators.htmltree import Document, Step, step
+from pricetrail.operators.htmltree import BadMarkup, Document, Step, step
 
 
 @dataclass(frozen=True)
@@ -70,20 +70,17 @@ class CardLayout:
 PAGE_TITLE = step("h1", cls="page-title")
 
 
+PARSE_TASKS = "spark.pricetrail.parseTasks"
+
+
 def spread(pages: DataFrame) -> DataFrame:
-    """Give the parsing step at least one task per core.
+    """Deal pages over as many tasks as ``spark.pricetrail.parseTasks`` says, or leave them as they are.
 
-    A large fetch log arrives in many file splits and is left alone (no
-    shuffle of HTML). Only when the input has fewer splits than the cluster
-    has cores (a few big row groups) are the pages dealt round-robin first.
+    Off by default: a large fetch log arrives in many file splits, and its HTML should not be
+    shuffled. The setting helps where a few big row groups would keep all but a few cores idle.
     """
-    try:
-        target = pages.sparkSession.sparkContext.defaultParallelism
-        splits = pages.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to partitions (remote clients) keep the input as it is.
-        return pages
-    return pages.repartition(target) if splits < target else pages
+    tasks = int(pages.sparkSession.conf.get(PARSE_TASKS, "0"))
+    return pages.repartition(tasks) if tasks else pages
 
 
 def _read_field(doc: Document, card, f: Field):
@@ -146,6 +143,8 @@ def extract_cards(pages: DataFrame, layouts: Mapping[str, CardLayout], keep: lis
                   once_per: str | None = None) -> DataFrame:
     """One row per card of each page (plus a marker row for a page without cards).
 
+    A page that cannot be read has a marker row whose ``has_container`` is missing.
+
     ``pages`` needs ``html`` and ``layout_col`` (the key into ``layouts``,
     the source by default); ``keep`` names the page columns carried onto every
     card row. Only these columns are shipped to the Python worker. With
@@ -173,7 +172,10 @@ def extract_cards(pages: DataFrame, layouts: Mapping[str, CardLayout], keep: lis
                     if ids[row] in seen:
                         continue
                     seen.add(ids[row])
-                has_container, heading, cards = parse_page(html, layouts.get(source), with_heading, with_text)
+                try:
+                    has_container, heading, cards = parse_page(html, layouts.get(source), with_heading, with_text)
+                except BadMarkup:
+                    has_container, heading, cards = None, None, []
                 if not cards:
                     take.append(row)
                     idx.append(None)
@@ -208,7 +210,7 @@ def parse_pages(pages: DataFrame, keep: list[str], reader, out_fields: list[T.St
     """Generic page-level pass: ``reader(Document)`` returns rows (tuples) for one page.
 
     Each returned tuple fills ``out_fields``; the page's ``keep`` columns are
-    repeated on each row. Pages with NULL ``html`` are skipped.
+    repeated on each row. Pages with NULL or unreadable ``html`` are skipped.
     """
     cols = list(dict.fromkeys(keep + ["html"]))
     src = spread(pages.select(*cols))
@@ -223,7 +225,11 @@ def parse_pages(pages: DataFrame, keep: list[str], reader, out_fields: list[T.St
             for row, html in enumerate(htmls):
                 if html is None:
                     continue
-                for out in reader(Document(html)):
+                try:
+                    rows = reader(Document(html))
+                except BadMarkup:
+                    continue
+                for out in rows:
                     take.append(row)
                     for j, v in enumerate(out):
                         columns[j].append(v)

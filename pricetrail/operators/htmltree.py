@@ -129,6 +129,10 @@ class _TreeBuilder(HTMLParser):
         return self.nodes
 
 
+class BadMarkup(ValueError):
+    """A page that cannot be read to its end."""
+
+
 class _Unusual(Exception):
     """Markup the fast reader does not handle; the page is read by the full parser."""
 
@@ -226,9 +230,9 @@ def _full_nodes(html: str) -> list:
     builder = _TreeBuilder()
     try:
         builder.feed(html)
-    except Exception:
-        pass
-    return builder.finish()
+        return builder.finish()
+    except (AssertionError, ValueError) as error:
+        raise BadMarkup(str(error)) from error
 
 
 @dataclass(frozen=True)

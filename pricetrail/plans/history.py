@@ -14,7 +14,6 @@ from pricetrail import schemas
 from pricetrail.functions.amounts import trim_unicode
 from pricetrail.functions.text import utc_date
 from pricetrail.operators.dedup import dedup_first
-from pricetrail.operators.joins import bounded_broadcast
 from pricetrail.plans import duck
 from pricetrail.session import new_work_dir
 from pricetrail.sinks.csv import BOM, csv_frame, read_csv, write_csv
@@ -125,7 +124,6 @@ def listing_lifespan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-STORE_LOOKUP_LIMIT = 1_000_000
 
 
 def delisted_products(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +132,7 @@ def delisted_products(spark: SparkSession, root: str) -> DataFrame:
     listings = rows.groupBy(*LISTING).agg(F.max("timestamp").alias("last_seen"))
     stores = rows.groupBy("store").agg(F.max(utc_date(F.col("timestamp"))).alias("last_day"))
     return (
-        listings.join(bounded_broadcast(stores, STORE_LOOKUP_LIMIT), "store", "inner")
+        listings.join(stores, "store", "inner")
         .where(utc_date(F.col("last_seen")) < F.col("last_day"))
         .select(*LISTING, "last_seen", "last_day")
     )
@@ -146,7 +144,7 @@ def new_listings(spark: SparkSession, root: str) -> DataFrame:
     listings = rows.groupBy(*LISTING).agg(F.min("timestamp").alias("first_seen"))
     stores = rows.groupBy("store").agg(F.max(utc_date(F.col("timestamp"))).alias("last_day"))
     return (
-        listings.join(bounded_broadcast(stores, STORE_LOOKUP_LIMIT), "store", "inner")
+        listings.join(stores, "store", "inner")
         .where(utc_date(F.col("first_seen")) == F.col("last_day"))
         .select(*LISTING, "first_seen", "last_day")
     )
@@ -196,7 +194,6 @@ def history_reload_dedup(spark: SparkSession, root: str) -> DataFrame:
     return history(spark, root).groupBy(*schemas.OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-STYLE_LOOKUP_LIMIT = 100_000
 
 
 def store_style_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -210,9 +207,8 @@ def map_store_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_store_names(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Left join to the style lookup (broadcast behind a row-count check)."""
-    styles = bounded_broadcast(lookup.select(F.col("raw").alias("_raw"), F.col("name").alias("_name")),
-                               STYLE_LOOKUP_LIMIT)
+    """Left join to the style lookup."""
+    styles = lookup.select(F.col("raw").alias("_raw"), F.col("name").alias("_name"))
     cols = [F.coalesce(F.col("_name"), F.col("store")).alias("store") if c == "store" else F.col(c)
             for c in rows.columns]
     return rows.join(styles, rows.store == styles._raw, "left").select(*cols)

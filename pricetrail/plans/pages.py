@@ -16,14 +16,12 @@ from pricetrail.operators import outcomes as oc
 from pricetrail.operators.extract import PAGE_TITLE, parse_pages
 from pricetrail.operators.extract import extract_cards as _extract_cards
 from pricetrail.operators.htmltree import step
-from pricetrail.operators.joins import bounded_broadcast
 from pricetrail.plans.layouts import CARD_ONLY, LAYOUTS, OMBU, YERBAL_CONTAINER
 from pricetrail.plans.profiles import PROFILES, failed_seed_runs, layout_key
 from pricetrail.session import new_work_dir
 from pricetrail.sources.tables import read_table
 
 NOT_FOUND_HEADING = "Página no encontrada"
-CATALOG_LOOKUP_LIMIT = 1_000_000
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
@@ -110,13 +108,13 @@ def _host(c):
 def attach_store(spark: SparkSession, root: str) -> DataFrame:
     """Each shared-platform page labelled with the store of the catalogue row that produced its URL.
 
-    The catalogue is a small lookup (broadcast behind a row-count check),
+    The catalogue is a small lookup,
     joined on the URL's host and then matched exactly on the filled template.
     """
     p = pages(spark, root).where(F.col("source") == "vitrina").select("fetch_id", "url", "page_no")
     cat = read_table(spark, root, "shop_catalog").where(F.col("source") == "vitrina").select(
         "store", "url_template").distinct()
-    cat = bounded_broadcast(cat.withColumn("_host", _host(F.col("url_template"))), CATALOG_LOOKUP_LIMIT)
+    cat = cat.withColumn("_host", _host(F.col("url_template")))
     keys = p.select("url", "page_no").distinct()
     matched = (
         keys.join(cat, _host(keys.url) == cat._host, "inner")
@@ -153,7 +151,7 @@ def page_gates(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("error").isNotNull(), "raised")
         .when(~F.col("source").isin(*GATE_RULES["status_exempt"]) & oc.failed(), "status")
         .when(F.col("source").isin(*GATE_RULES["truncate"]) & F.col("_first_fail").isNotNull()
-              & (F.col("page_idx") > F.col("_first_fail")), "after_failure")
+              & (F.col("page_idx") >= F.col("_first_fail")), "after_failure")
         .when(F.col("source").isin(*GATE_RULES["container"]) & ~F.coalesce(F.col("_has_container"), F.lit(False)),
               "no_container")
         .when(F.col("source").isin(*GATE_RULES["soft_404"])

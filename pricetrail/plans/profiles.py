@@ -25,6 +25,7 @@ from pricetrail.operators.extract import extract_cards
 from pricetrail.plans.history import apply_store_names, store_style_lookup
 from pricetrail.plans.layouts import LAYOUTS
 from pricetrail.plans.observations import ProfileResult, finish, observation_columns
+from pricetrail.session import new_work_dir
 from pricetrail.sources.tables import read_table
 
 TACURU_HOST = "https://tacuru-tecno.example/"
@@ -513,10 +514,11 @@ def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[s
     joined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if stage is not None:
         joined.write.mode("overwrite").partitionBy("source").parquet(stage)
-        joined = pages.sparkSession.read.parquet(stage)
-    no_container = joined.where(~F.col("has_container")).select(
+        # Without any card nothing is written that a schema could be read from.
+        joined = pages.sparkSession.read.schema(joined.schema).parquet(stage)
+    no_container = joined.where(~F.coalesce("has_container", F.lit(False))).select(
         "run_id", "source", "url", F.lit(None).cast("int").alias("card_idx"),
-        F.lit("no_container").alias("reason"), F.lit(None).cast("string").alias("raw"))
+        F.when(F.col("has_container").isNull(), "bad_markup").otherwise("no_container").alias("reason"), F.lit(None).cast("string").alias("raw"))
     page_rejects = no_container if page_rejects is None else page_rejects.unionByName(no_container)
     real = joined.where(F.col("has_container") & F.col("card_idx").isNotNull())
     shaped = None
@@ -538,18 +540,27 @@ def finish_profiles(parts: RunParts, styles: DataFrame | None) -> ProfileResult:
     return ProfileResult(obs, rejects)
 
 
-def run_profiles(spark: SparkSession, root: str, sources: Sequence[str]) -> ProfileResult:
+def failed_runs(pages: DataFrame, error_limit: int = 6) -> DataFrame:
+    """Runs that deliver nothing: a seed page failed, or fetching raised ``error_limit`` times."""
+    errors = oc.outcomes(oc.meta(pages)).groupBy("run_id").agg(F.count_if(F.col("error").isNotNull()).alias("errors"))
+    return failed_seed_runs(pages).union(errors.where(F.col("errors") >= error_limit).select("run_id")).distinct()
+
+
+def run_profiles(spark: SparkSession, root: str, sources: Sequence[str], stage: str | None = None) -> ProfileResult:
     """Observations (with ``source``) and rejects of the given HTML sources."""
     pages = read_table(spark, root, "page_fetches")
     styles = store_style_lookup(spark, root) if "tala" in sources else None
-    return finish_profiles(shaped_cards(pages, styles, sources), styles)
+    return finish_profiles(shaped_cards(pages, styles, sources, stage), styles)
 
 
 def _profile_query(source: str) -> Callable[[SparkSession, str], DataFrame]:
-    def query(spark: SparkSession, root: str) -> DataFrame:
-        return run_profiles(spark, root, [source]).observations.drop("source")
+    def query(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+        output = output or new_work_dir(spark, source)
+        result = run_profiles(spark, root, [source], stage=f"{output}/cards")
+        result.rejects.write.mode("overwrite").parquet(f"{output}/rejects")
+        return result.observations.drop("source")
     query.__name__ = f"{source}_observations"
-    query.__doc__ = f"Deduplicated price observations of the '{source}' pages (run_id + ten columns)."
+    query.__doc__ = f"Deduplicated price observations of the '{source}' pages (run_id + ten columns); rejects go to output/rejects."
     return query
 
 

@@ -18,16 +18,14 @@ from pricetrail import schemas
 from pricetrail.functions.text import date_stamp
 from pricetrail.operators import outcomes as oc
 from pricetrail.operators.dedup import arrival_index, dedup_first
-from pricetrail.operators.joins import bounded_broadcast
 from pricetrail.plans.history import apply_store_names, latest_price_per_product, latest_rows, store_style_lookup
-from pricetrail.plans.profiles import PROFILES, failed_seed_runs, shaped_cards
+from pricetrail.plans.profiles import PROFILES, failed_runs, shaped_cards
 from pricetrail.session import new_work_dir
 from pricetrail.sinks import history as hist
 from pricetrail.sinks.csv import csv_frame, read_csv, write_csv
 from pricetrail.sources.tables import read_table
 
 HTML_SOURCES = tuple(PROFILES)
-CATALOG_LOOKUP_LIMIT = 1_000_000
 OBS_KEY = ("run_id", "product", "price", "price_no_discount", "_url_key")
 
 
@@ -50,7 +48,7 @@ def enabled_pages(spark: SparkSession, root: str) -> DataFrame:
 def enabled_pages_from(spark: SparkSession, root: str, pages: DataFrame) -> DataFrame:
     """``pages`` restricted to sources enabled in the catalogue of ``root``."""
     enabled = read_table(spark, root, "shop_catalog").where(F.col("enabled")).select("source").distinct()
-    return pages.join(bounded_broadcast(enabled, CATALOG_LOOKUP_LIMIT), "source", "left_semi")
+    return pages.join(enabled, "source", "left_semi")
 
 
 def platform_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +57,7 @@ def platform_pages(spark: SparkSession, root: str) -> DataFrame:
     cat = read_table(spark, root, "shop_catalog").where(F.col("enabled") & (F.col("source") == "vitrina")).select(
         *keys).distinct()
     p = read_table(spark, root, "page_fetches").where(F.col("source") == "vitrina")
-    return p.join(bounded_broadcast(cat, CATALOG_LOOKUP_LIMIT), keys, "left_semi")
+    return p.join(cat, keys, "left_semi")
 
 
 def _dedup_order() -> list[Column]:
@@ -67,8 +65,11 @@ def _dedup_order() -> list[Column]:
 
 
 def compute_run(spark: SparkSession, root: str, pages: DataFrame, sources=HTML_SOURCES,
-                work: str | None = None) -> RunOutputs:
-    """Gate, extract, shape, number, deduplicate; stage cards and write observations and rejects."""
+                work: str | None = None, withhold_failed: bool = True) -> RunOutputs:
+    """Gate, extract, shape, number, deduplicate; stage cards and write observations and rejects.
+
+    Runs that failed as a whole deliver no observations, unless ``withhold_failed`` is false.
+    """
     work = work or new_work_dir(spark, "run")
     styles = store_style_lookup(spark, root)
     parts = shaped_cards(pages, styles, sources, stage=f"{work}/extracted")
@@ -79,6 +80,8 @@ def compute_run(spark: SparkSession, root: str, pages: DataFrame, sources=HTML_S
     obs = kept.select("run_id", *schemas.OBSERVATION_COLUMNS, "source", "arrival_index")
     if any(PROFILES[s].styled_store for s in sources if s in PROFILES):
         obs = apply_store_names(obs, styles)
+    if withhold_failed:
+        obs = obs.join(failed_runs(pages), "run_id", "left_anti")
     obs.write.mode("overwrite").parquet(f"{work}/observations")
     rejects = shaped.where(F.col("reject_reason").isNotNull()).select(
         "run_id", "source", F.col("page_url").alias("url"), "card_idx", F.col("reject_reason").alias("reason"),
@@ -101,7 +104,7 @@ def report(out: RunOutputs) -> DataFrame:
         ((F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / 60e6).alias("minutes"))
     rows_out = out.observations.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("rows_out"))
     rejected = out.rejects.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("rejected"))
-    failed = failed_seed_runs(out.pages).withColumn("_failed", F.lit(True))
+    failed = failed_runs(out.pages).withColumn("_failed", F.lit(True))
     keys = ["run_id", "source"]
     rep = (
         per_url.join(per_run, keys, "inner").join(out.cards_in, keys, "left").join(rows_out, keys, "left")
@@ -135,7 +138,7 @@ def write_run_csv(obs: DataFrame, path: str) -> None:
 
 def platform_price_run(spark: SparkSession, root: str) -> DataFrame:
     """The default run: shared-platform pages in; observations, CSV, rejects and a run report out."""
-    out = compute_run(spark, root, platform_pages(spark, root), ("vitrina",))
+    out = compute_run(spark, root, platform_pages(spark, root), ("vitrina",), withhold_failed=False)
     write_run_csv(out.observations, f"{out.work}/observations_csv")
     report(out).write.mode("overwrite").parquet(f"{out.work}/run_report")
     return _run_rows(out.observations)

@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # Page bodies are large: keep Arrow batches to the parsing step small.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        .config("spark.pricetrail.parseTasks", "8" if master.startswith("local") else "0")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -41,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.conf.get("spark.master", "").startswith("local[") and spark.conf.get("spark.master", "") != "local":
             raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         value = _local_root()
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -36,7 +36,7 @@ def test_amount_reader_prunes_to_two_columns(spark, sf001):
 
 
 def test_profile_pushes_filters_and_keeps_html_out_of_shuffles(spark, sf001):
-    text = plan(profiles.vitrina_observations(spark, sf001))
+    text = plan(profiles.run_profiles(spark, sf001, ["vitrina"]).observations)
     scan = blocks(text, "Scan parquet")[0]
     assert "EqualTo(source,vitrina)" in scan and "IsNotNull(html)" in scan
     no_keyed_html_shuffle(text)
