@@ -546,17 +546,17 @@ def failed_runs(pages: DataFrame, error_limit: int = 6) -> DataFrame:
     return failed_seed_runs(pages).union(errors.where(F.col("errors") >= error_limit).select("run_id")).distinct()
 
 
-def run_profiles(spark: SparkSession, root: str, sources: Sequence[str], stage: str | None = None) -> ProfileResult:
+def run_profiles(spark: SparkSession, root: str, sources: Sequence[str], stage: str | None = None, table: str = "page_fetches") -> ProfileResult:
     """Observations (with ``source``) and rejects of the given HTML sources."""
-    pages = read_table(spark, root, "page_fetches")
+    pages = read_table(spark, root, table)
     styles = store_style_lookup(spark, root) if "tala" in sources else None
     return finish_profiles(shaped_cards(pages, styles, sources, stage), styles)
 
 
-def _profile_query(source: str) -> Callable[[SparkSession, str], DataFrame]:
+def _profile_query(source: str, table: str = "page_fetches") -> Callable[[SparkSession, str], DataFrame]:
     def query(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
         output = output or new_work_dir(spark, source)
-        result = run_profiles(spark, root, [source], stage=f"{output}/cards")
+        result = run_profiles(spark, root, [source], stage=f"{output}/cards", table=table)
         result.rejects.write.mode("overwrite").parquet(f"{output}/rejects")
         return result.observations.drop("source")
     query.__name__ = f"{source}_observations"
@@ -572,7 +572,7 @@ quillay_observations = _profile_query("quillay")
 ombu_observations = _profile_query("ombu")
 yerbal_observations = _profile_query("yerbal")
 
-product_grid_observations = _profile_query("product_grid")
+product_grid_observations = _profile_query("product_grid", "grid_fetches")
 telecom_catalogue_observations = _profile_query("telecom_catalogue")
 rendered_list_observations = _profile_query("rendered_list")
 item_box_observations = _profile_query("item_box")
@@ -582,5 +582,5 @@ product_loop_observations = _profile_query("product_loop")
 final_price_list_observations = _profile_query("final_price_list")
 device_catalogue_observations = _profile_query("device_catalogue")
 article_no_link_observations = _profile_query("article_no_link")
-routed_list_observations = _profile_query("routed_list")
+routed_list_observations = _profile_query("routed_list", "grid_fetches")
 special_price_grid_observations = _profile_query("special_price_grid")

@@ -11,18 +11,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail import schemas
-from pricetrail.functions.text import date_stamp
 from pricetrail.operators import outcomes as oc
 from pricetrail.operators.dedup import arrival_index, dedup_first
 from pricetrail.plans.history import apply_store_names, latest_price_per_product, latest_rows, store_style_lookup
 from pricetrail.plans.profiles import PROFILES, failed_runs, shaped_cards
 from pricetrail.session import new_work_dir
-from pricetrail.sinks import history as hist
-from pricetrail.sinks.csv import csv_frame, read_csv, write_csv
+from pricetrail.sinks import destination as sink
+from pricetrail.sinks.csv import csv_frame, write_csv
 from pricetrail.sources.tables import read_table
 
 HTML_SOURCES = tuple(PROFILES)
@@ -144,11 +143,10 @@ def platform_price_run(spark: SparkSession, root: str) -> DataFrame:
     return _run_rows(out.observations)
 
 
-def all_sources_run(spark: SparkSession, root: str) -> DataFrame:
-    """Every enabled source through its profile: observations, rejects, history, dated CSVs, report."""
+def all_sources_run(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """Every enabled source through its profile; history, dated CSVs, rejects and report go to ``destination``."""
     out = compute_run(spark, root, enabled_pages(spark, root))
-    publish(spark, root, out)
-    report(out).write.mode("overwrite").parquet(f"{out.work}/run_report")
+    publish(spark, out, destination or f"{out.work}/published")
     return _run_rows(out.observations)
 
 
@@ -173,75 +171,62 @@ def with_all_pages(spark: SparkSession, root: str, out: RunOutputs) -> RunOutput
 
 # ---- publishing ---------------------------------------------------------------------------------
 
-def dated_frame(obs: DataFrame) -> DataFrame:
-    return obs.withColumn("stamp", date_stamp(F.col("timestamp")))
-
-
-def write_dated_csv(obs: DataFrame, root_path: str) -> None:
-    """One CSV output per source and UTC day (``source=…/stamp=MMDDYYYY``), split by run.
-
-    Dynamic partition overwrite replaces exactly the (source, day, run)
-    folders being written; other days and runs stay. Rows are in arrival
-    order; range partitioning spreads a large day over several ordered files.
-    """
-    body = dated_frame(obs).repartitionByRange("source", "stamp", "run_id", "arrival_index").sortWithinPartitions(
-        "source", "stamp", "run_id", "arrival_index")
-    frame = csv_frame(body, "arrival_index", schemas.OBSERVATION_COLUMNS, keep=("source", "stamp", "run_id"))
-    write_csv(frame, root_path, partition_by=("source", "stamp", "run_id"), dynamic=True)
-
+def publish(spark: SparkSession, out: RunOutputs, destination: str, load: int = 0) -> None:
+    """Put the runs' rows, rejects, report and dated CSVs in place of what the destination held of these runs."""
+    runs = out.pages.select("run_id").distinct()
+    sink.add(destination, runs, load, history=out.observations, rejects=out.rejects, reports=report(out))
+    sink.write_csv_outputs(spark, destination, runs)
 
-def read_dated_csv(spark: SparkSession, root_path: str) -> DataFrame:
-    """The dated CSV outputs read back, with ``source``, ``stamp`` and ``run_id`` from their folders."""
-    return read_csv(spark, root_path, schemas.OBSERVATION_COLUMNS, partitions=("source", "stamp", "run_id"))
 
+def load_runs(spark: SparkSession, root: str, arrived: DataFrame, delivered: DataFrame, destination: str, load: int) -> None:
+    """Compute the runs of newly ``delivered`` fetch records from all records that have ``arrived``, and publish them."""
+    pages = arrived.join(delivered.select("run_id").distinct(), "run_id", "left_semi")
+    publish(spark, compute_run(spark, root, enabled_pages_from(spark, root, pages)), destination, load)
 
-def publish(spark: SparkSession, root: str, out: RunOutputs) -> None:
-    """Append the run to the history loads and write its dated CSVs, both from the same staged rows.
 
-    The warehouse table of ``root`` is read-only input here, so the run's
-    loads go to a partitioned table in the job's work folder and the full
-    history is that table over the existing rows (:func:`full_history`); on a
-    writable warehouse, ``append_runs`` targets the warehouse path itself.
-    """
-    hist.append_runs(out.observations, f"{out.work}/history")
-    write_dated_csv(out.observations, f"{out.work}/dated_csv")
-
-
-def full_history(spark: SparkSession, root: str, loads_path: str) -> DataFrame:
-    """The existing history rows (copies kept) followed by the appended loads, ten columns."""
-    base = read_table(spark, root, "price_history").select(*schemas.OBSERVATION_COLUMNS)
-    return base.unionByName(hist.read_history(spark, loads_path))
-
-
-def history_append(spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse history after appending every enabled source's run (repeatable per run)."""
+def history_append(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """The existing history rows, copies kept, and those of all runs at ``destination`` after adding this one."""
     out = compute_run(spark, root, enabled_pages(spark, root))
-    path = f"{out.work}/history"
-    hist.append_runs(out.observations, path)
-    return full_history(spark, root, path)
+    destination = destination or f"{out.work}/published"
+    sink.add(destination, out.pages, history=out.observations)
+    added = sink.current(spark, destination, "history").select(*schemas.OBSERVATION_COLUMNS)
+    return read_table(spark, root, "price_history").select(*schemas.OBSERVATION_COLUMNS).unionByName(added)
 
 
-def dated_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """One CSV per source and day of the run's observations; returns each output with its row count."""
+def dated_csv_export(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """One CSV per source and day of observations; returns each output with its row count."""
     out = compute_run(spark, root, enabled_pages(spark, root))
-    path = f"{out.work}/dated_csv"
-    write_dated_csv(out.observations, path)
-    back = read_dated_csv(spark, path)
-    return back.groupBy("source", "stamp").agg(F.count(F.lit(1)).alias("rows"))
+    destination = destination or f"{out.work}/published"
+    publish(spark, out, destination)
+    return sink.csv_outputs(spark, destination).select("source", "stamp", "rows")
 
 
-def publish_run(spark: SparkSession, root: str) -> DataFrame:
-    """History append and dated CSVs from one computation; per run, rows written to each."""
+def publish_run(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """History and dated CSVs from one computation; per run, the rows that each holds."""
     out = compute_run(spark, root, enabled_pages(spark, root))
-    publish(spark, root, out)
-    table = hist.read_history(spark, f"{out.work}/history", with_load=True).groupBy(
-        F.col("load_id").alias("run_id"), "source").agg(
-        F.count(F.lit(1)).alias("table_rows"))
-    csv_rows = read_dated_csv(spark, f"{out.work}/dated_csv").groupBy("run_id", "source").agg(
-        F.count(F.lit(1)).alias("csv_rows"))
-    return table.join(csv_rows, ["run_id", "source"], "full").select(
-        "run_id", "source", F.coalesce("table_rows", F.lit(0)).cast("bigint").alias("table_rows"),
-        F.coalesce("csv_rows", F.lit(0)).cast("bigint").alias("csv_rows"))
+    destination = destination or f"{out.work}/published"
+    publish(spark, out, destination)
+    keys = ["run_id", "source"]
+    table = sink.current(spark, destination, "history").groupBy(*keys).agg(F.count("*").alias("table_rows"))
+    files = sink.read_csv_outputs(spark, destination).groupBy(*keys).agg(F.count("*").alias("csv_rows"))
+    return table.join(files, keys, "full").select(*keys, F.coalesce("table_rows", F.lit(0)).alias("table_rows"), F.coalesce("csv_rows", F.lit(0)).alias("csv_rows"))
+
+
+def source_status_board(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the latest crawl of each store in the catalogue still gives prices, and since when not."""
+    found = compute_run(spark, root, enabled_pages(spark, root)).observations.groupBy("run_id").agg(F.count("*").alias("n"))
+    crawls = read_table(spark, root, "page_fetches").groupBy("source", "run_id").agg(F.min("store").alias("store"), F.max("fetched_at").alias("at"))
+    crawls = crawls.join(found, "run_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    place = F.struct("at", "run_id")
+    crawls = crawls.withColumn("working", F.max(F.when(F.col("n") > 0, place)).over(Window.partitionBy("source", "store")))
+    boards = crawls.groupBy("source", "store").agg(
+        F.max(F.struct("at", "run_id", "n")).alias("last"), F.max("working.at").alias("last_working_at"),
+        F.count_if(F.col("working").isNull() | (place > F.col("working"))).alias("broken_runs"))
+    stores = read_table(spark, root, "shop_catalog").where("enabled").select("source", "store").distinct()
+    status = F.when(F.col("last").isNull(), "no_run").when(F.col("last.n") > 0, "working").otherwise("broken")
+    return oc.null_safe_join(stores, boards, ["source", "store"], "left").select(
+        "source", "store", status.alias("status"), F.col("last.run_id").alias("last_run_id"), F.col("last.at").alias("last_run_at"),
+        F.coalesce("last.n", F.lit(0)).alias("observations"), "last_working_at", F.coalesce("broken_runs", F.lit(0)).alias("broken_runs"))
 
 
 LISTING = ["store", "product", "url"]

@@ -90,10 +90,25 @@ REJECTS = T.StructType([
     T.StructField("raw", T.StringType()),
 ])
 
+RUN_REPORT = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("pages", T.LongType()),
+    T.StructField("failed_pages", T.LongType()),
+    T.StructField("max_attempt", T.IntegerType()),
+    T.StructField("rows_in", T.LongType()),
+    T.StructField("rows_out", T.LongType()),
+    T.StructField("dropped", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("failed", T.BooleanType()),
+    T.StructField("minutes", T.DoubleType()),
+])
+
 TABLES = {
     "shop_catalog": SHOP_CATALOG,
     "store_styles": STORE_STYLES,
     "page_fetches": PAGE_FETCHES,
+    "grid_fetches": PAGE_FETCHES,
     "raw_cards": RAW_CARDS,
     "price_history": PRICE_HISTORY,
 }

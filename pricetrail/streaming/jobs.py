@@ -19,6 +19,7 @@ from pricetrail import schemas
 from pricetrail.plans.history import change_events
 from pricetrail.plans.runs import compute_run, enabled_pages_from
 from pricetrail.session import new_work_dir
+from pricetrail.sinks import destination as sink
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -148,13 +149,6 @@ def streaming_price_change_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- observation ingest -----------------------------------------------------------------------------
 
-def _write_by_run(df: DataFrame, path: str) -> None:
-    """Replace the written runs' partitions; range partitioning keeps one run's rows in few files."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.withColumn("run", F.col("run_id")).repartitionByRange(n, "run")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path))
-
-
 LOG_BUCKETS = 64
 LOG_SCHEMA = T.StructType(schemas.PAGE_FETCHES.fields + [T.StructField("bucket", T.IntegerType()),
                                                           T.StructField("batch_id", T.LongType())])
@@ -172,12 +166,12 @@ def run_price_ingest(spark: SparkSession, root: str, work: str, files_per_batch:
     for the same runs) go to an ingested log partitioned by run bucket and
     batch; the runs they belong to are then recomputed from all their logged
     records, so a late retry still takes part in its run's deduplication, and
-    those runs' observations and rejects are overwritten (partitioned by run).
+    those runs' observations and rejects are replaced as a whole at the returned destination.
     Reads of the log are pruned to the touched runs' buckets (dynamic
     partition pruning), so a batch costs its runs, not the whole history,
     while each batch writes a bounded number of log folders.
     """
-    log_path, obs_path, rej_path = f"{work}/log", f"{work}/observations", f"{work}/rejects"
+    log_path, published = f"{work}/log", f"{work}/published"
 
     def logged(run_keys: DataFrame) -> DataFrame:
         try:
@@ -195,17 +189,15 @@ def run_price_ingest(spark: SparkSession, root: str, work: str, files_per_batch:
          .partitionBy("bucket", "batch_id").parquet(log_path))
         pages = enabled_pages_from(spark, root, logged(runs_in).drop("bucket", "batch_id"))
         out = compute_run(spark, root, pages, work=f"{work}/batches/{batch_id}")
-        _write_by_run(out.observations.select(*schemas.RUN_OBSERVATION_COLUMNS), obs_path)
-        _write_by_run(out.rejects, rej_path)
+        sink.add(published, runs_in, batch_id, history=out.observations, rejects=out.rejects)
 
     q = (stream_table(spark, root, "page_fetches", files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return obs_path
+    return published
 
 
 def streaming_price_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Observations of every enabled source, ingested from the fetch log as a stream."""
     work = new_work_dir(spark, "ingest")
-    path = run_price_ingest(spark, root, work)
-    return spark.read.parquet(path).select(*schemas.RUN_OBSERVATION_COLUMNS)
+    return sink.current(spark, run_price_ingest(spark, root, work), "history").select(*schemas.RUN_OBSERVATION_COLUMNS)

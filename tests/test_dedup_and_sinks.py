@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 from pricetrail import schemas
 from pricetrail.operators.dedup import arrival_index, dedup_first
 from pricetrail.plans import runs
-from pricetrail.sinks import history as hist
+from pricetrail.sinks import destination as sink
 from pricetrail.sinks.csv import BOM
+from tests.compare import canon
 from tests.tables import T0
 
 ROWS = [
@@ -59,34 +60,74 @@ def _obs(spark, run_id, n, day):
     return spark.createDataFrame(rows, schema)
 
 
-def test_history_append_replaces_a_repeated_run(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="hist-"), "history")
-    initial = _obs(spark, "old", 2, 1).drop("run_id", "source", "arrival_index")
-    initial = initial.unionByName(initial)
-    hist.ensure_history(spark, path, initial)
-    hist.append_runs(_obs(spark, "r9", 3, 2), path)
-    once = sorted(tuple(r) for r in hist.read_history(spark, path).collect())
-    hist.append_runs(_obs(spark, "r9", 3, 2), path)
-    twice = sorted(tuple(r) for r in hist.read_history(spark, path).collect())
-    assert once == twice
-    assert len(once) == 4 + 3
-    assert hist.read_history(spark, path).columns == schemas.OBSERVATION_COLUMNS
-
-
-def test_dated_csv_rewrites_only_its_own_day(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="dated-"), "csv")
-    runs.write_dated_csv(_obs(spark, "r1", 3, 7), root)
-    runs.write_dated_csv(_obs(spark, "r2", 2, 8), root)
-    runs.write_dated_csv(_obs(spark, "r2", 1, 8), root)
-    counts = {(r.source, r.stamp): r["count"] for r in
-              runs.read_dated_csv(spark, root).groupBy("source", "stamp").count().collect()}
-    assert counts == {("src", "03072025"): 3, ("src", "03082025"): 1}
-    files = glob.glob(os.path.join(root, "source=src", "stamp=03072025", "run_id=r1", "*.csv"))
+def _runs(spark, *names):
+    return spark.createDataFrame([(name,) for name in names], "run_id string")
+
+
+def _held(spark, path, name="history"):
+    return sorted((r.run_id, r.load, r.timestamp.day) for r in sink.current(spark, path, name).collect())
+
+
+def test_history_replaces_a_run_as_a_whole(spark):
+    path = tempfile.mkdtemp(prefix="hist-")
+    sink.add(path, _runs(spark, "old", "r9"), 1, history=_obs(spark, "old", 2, 1).union(_obs(spark, "r9", 3, 2)))
+    for _ in range(2):
+        # The run's rows fall on another day now, and are fewer.
+        sink.add(path, _runs(spark, "r9"), 2, history=_obs(spark, "r9", 2, 5))
+        assert _held(spark, path) == [("old", 1, 1)] * 2 + [("r9", 2, 5)] * 2
+    # An earlier load, repeated, does not undo a later one.
+    sink.add(path, _runs(spark, "old", "r9"), 1, history=_obs(spark, "old", 2, 1).union(_obs(spark, "r9", 3, 2)))
+    assert _held(spark, path) == [("old", 1, 1)] * 2 + [("r9", 2, 5)] * 2
+    # A late failure leaves the run without rows.
+    sink.add(path, _runs(spark, "r9"), 3, history=_obs(spark, "r9", 0, 5))
+    assert _held(spark, path) == [("old", 1, 1)] * 2
+
+
+def test_late_success_clears_rejects(spark):
+    path = tempfile.mkdtemp(prefix="rejects-")
+    rejected = spark.createDataFrame([("r1", "src", "u", None, "status", "500")], schemas.REJECTS)
+    sink.add(path, _runs(spark, "r1"), 1, rejects=rejected)
+    assert sink.current(spark, path, "rejects").count() == 1
+    sink.add(path, _runs(spark, "r1"), 2, rejects=rejected.where("false"))
+    assert sink.current(spark, path, "rejects").count() == 0
+
+
+def test_dated_csv_rewrites_only_days_of_the_run(spark):
+    path = tempfile.mkdtemp(prefix="dated-")
+
+    def load(run_id, n, day):
+        sink.add(path, _runs(spark, run_id), history=_obs(spark, run_id, n, day))
+        sink.write_csv_outputs(spark, path, _runs(spark, run_id))
+        return {(r.source, r.stamp): (r.rows, r.version) for r in sink.csv_outputs(spark, path).collect()}
+
+    first = load("r1", 3, 7)
+    load("r2", 2, 8)
+    found = load("r2", 1, 8)
+    assert {key: rows for key, (rows, _) in found.items()} == {("src", "03072025"): 3, ("src", "03082025"): 1}
+    assert found["src", "03072025"] == first["src", "03072025"]
+    # Moved to the other run's day, it leaves no output behind.
+    found = load("r2", 2, 7)
+    assert {key: rows for key, (rows, _) in found.items()} == {("src", "03072025"): 5}
+    assert sink.read_csv_outputs(spark, path).count() == 5
+    version = first["src", "03072025"][1]
+    files = glob.glob(os.path.join(path, "csv", f"version={version}", "source=src", "stamp=03072025", "run_id=r1", "*.csv"))
     text = open(files[0], encoding="utf-8").read()
     assert text.startswith(BOM + ",store,product,price,")
     assert "\n0,S,p0,0.0,0.0,$,,0.0,,u0,2025-03-07 10:00:00\n" in text
 
 
+def test_deliveries_accumulate_to_the_run_over_the_whole_log(spark, sf0001):
+    log = spark.read.parquet(os.path.join(sf0001, "page_fetches.parquet"))
+    path = tempfile.mkdtemp(prefix="deliveries-")
+    retries = log.where("attempt > 1")
+    runs.load_runs(spark, sf0001, log.where("attempt = 1"), log.where("attempt = 1"), path, 1)
+    runs.load_runs(spark, sf0001, log, retries, path, 2)
+    expected = canon(runs.all_sources_run(spark, sf0001).collect())
+    held = sink.current(spark, path, "history")
+    assert canon(held.select(*schemas.RUN_OBSERVATION_COLUMNS).collect()) == expected
+    assert sink.csv_outputs(spark, path).agg(F.sum("rows")).first()[0] == len(expected)
+
+
 def test_reject_summary_adds_up_to_the_run_report(spark, sf001):
     summary: dict = {}
     for r in runs.reject_summary(spark, sf001).collect():

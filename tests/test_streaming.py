@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 from pricetrail.plans import history
+from pricetrail.sinks import destination
 from pricetrail.streaming import jobs
 from tests.compare import canon
 
@@ -71,6 +72,6 @@ def test_ingest_survives_a_restart_and_late_pages(spark, sf001):
     out = jobs.run_price_ingest(spark, root, work, files_per_batch=1)
     cols = ["run_id", "store", "product", "price", "price_no_discount", "price_currency", "installments",
             "installment_payment", "installment_currency", "url", "timestamp"]
-    got = spark.read.parquet(out).select(*cols)
+    got = destination.current(spark, out, "history").select(*cols)
     expected = run_jobs.all_sources_run(spark, sf001)
     assert canon(got.collect()) == canon(expected.collect())
