@@ -80,10 +80,8 @@ def write_csv_outputs(spark: SparkSession, destination: str, runs: DataFrame) ->
     rows = current(spark, destination, "history").withColumn("stamp", stamp).join(touched, ["source", "stamp"], "left_semi")
     order = ["source", "stamp", "run_id", "arrival_index"]
     frame = csv_frame(rows.repartitionByRange(*order).sortWithinPartitions(*order), "arrival_index", schemas.OBSERVATION_COLUMNS, keep=CSV_FOLDERS[1:])
-    path = f"{destination}/csv/version={version}"
-    write_csv(frame, path, partition_by=CSV_FOLDERS[1:])
-    written = read_csv(spark, path, schemas.OBSERVATION_COLUMNS, partitions=CSV_FOLDERS[1:]).groupBy("source", "stamp").agg(F.count("*").alias("rows"))
-    touched.join(written, ["source", "stamp"], "left").select(
+    write_csv(frame, f"{destination}/csv/version={version}", partition_by=CSV_FOLDERS[1:])
+    touched.join(rows.groupBy("source", "stamp").agg(F.count("*").alias("rows")), ["source", "stamp"], "left").select(
         "source", "stamp", F.lit(version).alias("version"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
     ).write.mode("append").parquet(f"{destination}/csv_outputs")
 
