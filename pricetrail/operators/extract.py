@@ -97,8 +97,11 @@ def _read_field(doc: Document, card, f: Field):
 
 
 def parse_page(html: str, layout: CardLayout | None, with_heading: bool, with_text: bool):
-    """Cards of one page: (has_container, heading, [(card_text, fields, lists), ...])."""
-    doc = Document(html)
+    """Cards of one page: (has_container, heading, [(card_text, fields, lists), ...]).
+
+    ``card_text`` keeps all white space as it stands in the page.
+    """
+    doc = Document(html, keep_space=with_text)
     heading = doc.text(doc.find(doc.root, PAGE_TITLE)) if with_heading else None
     if layout is None:
         return True, heading, []

@@ -10,7 +10,8 @@ to the end, and ``script``/``style`` bodies are raw text.
 
 Text is the concatenation of the text nodes of a subtree with entities
 decoded, comments and script or style bodies left out. A text node made only
-of ASCII white space shrinks to one newline (if it has one) or one space.
+of ASCII white space shrinks to one newline (if it has one) or one space, unless
+the document is read with ``keep_space``.
 """
 
 from __future__ import annotations
@@ -61,8 +62,9 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, keep_space: bool) -> None:
         super().__init__(convert_charrefs=True)
+        self.keep_space = keep_space
         self.nodes: list[Element | str] = []
         self.stack: list[Element] = []
         self.pending: list[str] = []
@@ -75,7 +77,7 @@ class _TreeBuilder(HTMLParser):
         tags = [e.tag for e in self.stack]
         if tags and tags[-1] in RAW_TEXT_TAGS:
             return
-        if not PRESERVE_SPACE_TAGS.intersection(tags) and not text.strip(ASCII_SPACE):
+        if not self.keep_space and not PRESERVE_SPACE_TAGS.intersection(tags) and not text.strip(ASCII_SPACE):
             text = "\n" if "\n" in text else " "
         self.nodes.append(text)
 
@@ -144,7 +146,7 @@ _RAW_END = {t: re.compile(rf"</{t}(?=[\t\n\r\f />])", re.IGNORECASE) for t in ("
 _DOCTYPE = re.compile(r"<!doctype[^>]*>", re.IGNORECASE)
 
 
-def _fast_nodes(html: str) -> list:
+def _fast_nodes(html: str, keep_space: bool) -> list:
     """Read well-formed markup with a few regular expressions.
 
     Produces exactly the node list of the full parser for ordinary pages
@@ -152,7 +154,7 @@ def _fast_nodes(html: str) -> list:
     style bodies); anything else raises :class:`_Unusual`.
     """
     b = _TreeBuilder.__new__(_TreeBuilder)
-    b.nodes, b.stack, b.pending = [], [], []
+    b.nodes, b.stack, b.pending, b.keep_space = [], [], [], keep_space
     nodes, stack = b.nodes, b.stack
     pos, n = 0, len(html)
     while pos < n:
@@ -226,8 +228,8 @@ def _parse_attrs(raw: str) -> dict[str, str]:
     return out
 
 
-def _full_nodes(html: str) -> list:
-    builder = _TreeBuilder()
+def _full_nodes(html: str, keep_space: bool) -> list:
+    builder = _TreeBuilder(keep_space)
     try:
         builder.feed(html)
         return builder.finish()
@@ -273,11 +275,11 @@ class Document:
 
     __slots__ = ("nodes", "root")
 
-    def __init__(self, html: str, fast: bool = True):
+    def __init__(self, html: str, fast: bool = True, keep_space: bool = False):
         try:
-            self.nodes = _fast_nodes(html) if fast else _full_nodes(html)
+            self.nodes = _fast_nodes(html, keep_space) if fast else _full_nodes(html, keep_space)
         except _Unusual:
-            self.nodes = _full_nodes(html)
+            self.nodes = _full_nodes(html, keep_space)
         self.root = Element("[document]", {}, -1)
         self.root.end = len(self.nodes)
 

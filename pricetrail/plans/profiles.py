@@ -458,8 +458,21 @@ def _shape_one(rows: DataFrame, p: HtmlProfile) -> DataFrame:
     )
 
 
+def page_cards(pages: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Cards of the listing pages of ``sources`` as they stand in the markup, with their page's metadata.
+
+    A record delivered twice into one task is parsed once; copies from other tasks remain.
+    """
+    keep = ["fetch_id", "source", "store", "part_idx", "category_idx", "menu_idx", "page_idx", "page_no", "url",
+            "run_id", "attempt", "fetched_at"]
+    profiles = [PROFILES[s] for s in sources]
+    bodies = pages.where(F.col("source").isin(*sources) & (F.col("role") == "listing") & F.col("html").isNotNull())
+    layouts = {p.source: LAYOUTS[p.source] for p in profiles} | {key: LAYOUTS[key] for p in profiles for _, key in p.route}
+    return extract_cards(bodies.withColumn("_layout", layout_key(profiles)), layouts, keep=keep, once_per="fetch_id", layout_col="_layout")
+
+
 def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[str],
-                 stage: str | None = None) -> RunParts:
+                 stage: str | None = None, cards: DataFrame | None = None) -> RunParts:
     """Gate, extract and shape the listing pages of ``sources`` into card rows.
 
     Page metadata travels with the extracted cards, so profiles without page
@@ -468,24 +481,17 @@ def shaped_cards(pages: DataFrame, styles: DataFrame | None, sources: Sequence[s
     outcomes their gates keep, computed on metadata alone. With a ``stage``
     folder, the extracted cards are written there partitioned by source and
     each profile reads back only its own partition: the HTML is parsed once
-    and no cross-source expression is generated.
+    and no cross-source expression is generated. With ``cards``, taken from the
+    pages earlier by ``page_cards``, nothing is parsed and ``pages`` needs no HTML.
     """
     profiles = [PROFILES[s] for s in sources if s in PROFILES]
     names = [p.source for p in profiles]
     ungated = [p.source for p in profiles if p.gate == "none"]
     gated_names = [p.source for p in profiles if p.gate != "none"]
-    keep = ["fetch_id", "source", "store", "part_idx", "category_idx", "menu_idx", "page_idx", "page_no", "url",
-            "run_id", "attempt", "fetched_at"]
 
     def cards_of(group: list[str]) -> DataFrame:
-        # Each branch parses only its own sources' pages, so no page is parsed
-        # twice; a record delivered twice into one task is parsed once.
-        bodies = pages.where(F.col("source").isin(*group) & (F.col("role") == "listing") & F.col("html").isNotNull())
-        layouts = {s: LAYOUTS[s] for s in group}
-        for s in group:
-            layouts.update({key: LAYOUTS[key] for _, key in PROFILES[s].route})
-        return extract_cards(bodies.withColumn("_layout", layout_key([PROFILES[s] for s in group])), layouts,
-                             keep=keep, once_per="fetch_id", layout_col="_layout")
+        # Each branch parses only its own sources' pages, so no page is parsed twice.
+        return page_cards(pages, group) if cards is None else cards.where(F.col("source").isin(*group))
 
     parts = []
     page_rejects = None

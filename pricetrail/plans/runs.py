@@ -64,14 +64,15 @@ def _dedup_order() -> list[Column]:
 
 
 def compute_run(spark: SparkSession, root: str, pages: DataFrame, sources=HTML_SOURCES,
-                work: str | None = None, withhold_failed: bool = True) -> RunOutputs:
+                work: str | None = None, withhold_failed: bool = True, cards: DataFrame | None = None) -> RunOutputs:
     """Gate, extract, shape, number, deduplicate; stage cards and write observations and rejects.
 
     Runs that failed as a whole deliver no observations, unless ``withhold_failed`` is false.
+    With ``cards``, taken from the pages before, ``pages`` needs no HTML.
     """
     work = work or new_work_dir(spark, "run")
     styles = store_style_lookup(spark, root)
-    parts = shaped_cards(pages, styles, sources, stage=f"{work}/extracted")
+    parts = shaped_cards(pages, styles, sources, stage=f"{work}/extracted", cards=cards)
     shaped = parts.shaped
     good = shaped.where(F.col("reject_reason").isNull()).withColumn("_page_key", F.struct("_o0", "_o1", "_o2"))
     numbered = arrival_index(good, "run_id", "_page_key", [F.col("_o3"), F.col("page_url")])

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pricetrail import schemas
 from pricetrail.plans.history import change_events
-from pricetrail.plans.runs import compute_run, enabled_pages_from
+from pricetrail.plans.profiles import page_cards
+from pricetrail.plans.runs import HTML_SOURCES, compute_run, enabled_pages_from
 from pricetrail.session import new_work_dir
 from pricetrail.sinks import destination as sink
 
@@ -150,46 +150,39 @@ def streaming_price_change_alerts(spark: SparkSession, root: str) -> DataFrame:
 # ---- observation ingest -----------------------------------------------------------------------------
 
 LOG_BUCKETS = 64
-LOG_SCHEMA = T.StructType(schemas.PAGE_FETCHES.fields + [T.StructField("bucket", T.IntegerType()),
-                                                          T.StructField("batch_id", T.LongType())])
 
 
 def run_bucket() -> F.Column:
-    """A stable hash bucket of the run, the folder level of the ingested log."""
+    """A stable hash bucket of the run, the folder level of the ingested logs."""
     return F.pmod(F.xxhash64(F.col("run_id")), F.lit(LOG_BUCKETS)).cast("int")
 
 
 def run_price_ingest(spark: SparkSession, root: str, work: str, files_per_batch: int | None = None) -> str:
     """Stream fetch records into the run pipeline; each batch recomputes the runs it touched.
 
-    New records (by ``fetch_id``, checked against what earlier batches logged
-    for the same runs) go to an ingested log partitioned by run bucket and
-    batch; the runs they belong to are then recomputed from all their logged
-    records, so a late retry still takes part in its run's deduplication, and
-    those runs' observations and rejects are replaced as a whole at the returned destination.
-    Reads of the log are pruned to the touched runs' buckets (dynamic
-    partition pruning), so a batch costs its runs, not the whole history,
-    while each batch writes a bounded number of log folders.
+    The cards of new pages and the pages' metadata go to two logs, partitioned by run bucket and
+    batch, so a page is parsed once and its HTML neither kept nor shuffled. The runs they belong to
+    are then recomputed from all their logged rows, so a late retry still takes part in its run's
+    deduplication, and replaced as a whole at the returned destination. Records delivered again
+    are copies, which the computation collapses like any others. Reads of the logs are pruned to
+    the buckets of touched runs.
     """
-    log_path, published = f"{work}/log", f"{work}/published"
-
-    def logged(run_keys: DataFrame) -> DataFrame:
-        try:
-            log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-        except AnalysisException:
-            return spark.createDataFrame([], LOG_SCHEMA)
-        return log.join(run_keys, ["bucket", "run_id"], "left_semi")
+    published = f"{work}/published"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.dropDuplicates(["fetch_id"]).withColumn("bucket", run_bucket())
-        runs_in = incoming.select("bucket", "run_id").distinct()
-        earlier = logged(runs_in).where(F.col("batch_id") != batch_id).select("fetch_id")
-        fresh = incoming.join(earlier, "fetch_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch_id").parquet(log_path))
-        pages = enabled_pages_from(spark, root, logged(runs_in).drop("bucket", "batch_id"))
-        out = compute_run(spark, root, pages, work=f"{work}/batches/{batch_id}")
-        sink.add(published, runs_in, batch_id, history=out.observations, rejects=out.rejects)
+        touched = batch.select(run_bucket().alias("_bucket"), F.col("run_id").alias("_run")).distinct()
+
+        def logged(rows: DataFrame, name: str) -> DataFrame:
+            rows = rows.withColumn("bucket", run_bucket()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", "batch_id").parquet(f"{work}/{name}"))
+            log = spark.read.schema(rows.schema).parquet(f"{work}/{name}")
+            ours = (F.col("bucket") == F.col("_bucket")) & F.col("run_id").eqNullSafe(F.col("_run"))
+            return enabled_pages_from(spark, root, log.join(touched, ours, "left_semi").drop("bucket", "batch_id"))
+
+        pages, cards = logged(batch.drop("html"), "pages"), logged(page_cards(batch, HTML_SOURCES), "cards")
+        out = compute_run(spark, root, pages, work=f"{work}/batches/{batch_id}", cards=cards)
+        sink.add(published, touched.select(F.col("_run").alias("run_id")), batch_id, history=out.observations, rejects=out.rejects)
 
     q = (stream_table(spark, root, "page_fetches", files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())

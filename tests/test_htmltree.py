@@ -59,3 +59,10 @@ def test_path_follows_first_matches():
                    '</strong><span class="monto">9</span>')
     node = doc.path(doc.root, (step("strong", cls_exact="precio venta"), step("span", cls="monto")))
     assert doc.text(node) == "1.299,50"
+
+
+def test_white_space_stays_where_it_is_asked_for():
+    page = "<div><span>a</span>\n   <span>b</span>  <span> c </span></div>"
+    for fast in (True, False):
+        doc = Document(page, fast=fast, keep_space=True)
+        assert doc.text(doc.root) == "a\n   b   c "

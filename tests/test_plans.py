@@ -7,7 +7,7 @@ import contextlib
 import io
 import re
 
-from pricetrail.plans import cards, pages, profiles
+from pricetrail.plans import cards, crawl, pages, profiles
 
 
 def plan(df) -> str:
@@ -59,3 +59,15 @@ def test_dedup_limits_rows_before_the_shuffle(spark, sf001):
 def test_page_gates_run_without_row_udfs(spark, sf001):
     text = plan(pages.crawl_coverage(spark, sf001))
     assert not blocks(text, "BatchEvalPython") and not blocks(text, "MapInArrow")
+
+
+def test_discovery_parses_before_it_joins(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [plan(job(spark, sf0001)) for job in (crawl.discover_categories, crawl.max_page_number, crawl.category_discovery)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for text in texts:
+        carrying = [b for b in blocks(text, "Exchange") if "html" in b.split("\n")[1]]
+        assert all("RoundRobinPartitioning" in b for b in carrying)
