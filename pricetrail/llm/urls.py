@@ -2,16 +2,17 @@
 
 Rules name a host and the beginning of a path. The longest one that fits a URL decides. All
 other URLs get the verdict of a logistic regression on hashed character n-grams of host and
-path, fitted on a small table of labelled URLs.
+path, fitted on the small table of labelled URLs in ``url_labels``.
 
 A URL that is missing or has no ``://`` has an empty host and path; like very short ones, it
 gets the verdict that the labelled table makes most likely. Rows are judged one by one, so
-ties and repeats don't matter. Without labelled URLs of both kinds the one kind is the verdict,
-and without any, what no rule fits is allowed.
+ties and repeats don't matter. A model fitted on URLs of one kind gives that kind as the verdict,
+and one fitted on none allows all.
 """
 
 from __future__ import annotations
 
+import functools
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.url_labels import labelled_urls
 from pricetrail.llm.words import LINE_VALUES, mix, text_blocks
 
 ALLOW, BLOCK = "allow", "block"
@@ -77,8 +79,8 @@ def _scores(texts: pa.Array, model: UrlModel) -> np.ndarray:
     return model.bias + np.bincount(owners, model.weights[buckets], len(texts)) / np.sqrt(np.maximum(sizes, 1))
 
 
-def fit(texts: list[str], blocked: list[bool], steps: int = 300, rate: float = 2.0, penalty: float = 1e-4) -> UrlModel:
-    """Gradient descent on a labelled table that fits on the driver."""
+def fit(texts: list[str], blocked: list[bool], steps: int = 300, rate: float = 2.0, penalty: float = 1e-4, momentum: float = 0.95) -> UrlModel:
+    """Gradient descent with momentum on a labelled table that fits on the driver."""
     column, wanted = pa.array(texts, pa.string()), np.array(blocked, float)
     model = UrlModel(np.zeros(1 << BITS), 0.0)
     if not len(wanted) or wanted.min() == wanted.max():
@@ -86,19 +88,22 @@ def fit(texts: list[str], blocked: list[bool], steps: int = 300, rate: float = 2
     buckets, owners = _grams(column)
     share = (1 / np.sqrt(np.maximum(np.bincount(owners, minlength=len(wanted)), 1)))[owners]
     weights, bias = model
+    weights_step, bias_step = np.zeros_like(weights), 0.0
     for _ in range(steps):
         odds = bias + np.bincount(owners, weights[buckets] * share, len(wanted))
         error = 1 / (1 + np.exp(-odds)) - wanted
-        weights -= rate * (np.bincount(buckets, error[owners] * share, 1 << BITS) / len(wanted) + penalty * weights)
-        bias -= rate * error.mean()
+        slope = np.bincount(buckets, error[owners] * share, 1 << BITS) / len(wanted) + penalty * weights
+        weights_step, bias_step = momentum * weights_step - rate * slope, momentum * bias_step - rate * error.mean()
+        weights += weights_step
+        bias += bias_step
     return UrlModel(weights, float(bias))
 
 
-def fit_labelled(labelled: DataFrame, max_labelled: int = 5000) -> UrlModel:
-    """Fit on at most so many rows of ``host``, ``path`` and ``blocked``, picked by a hash of the URL."""
-    rows = labelled.select(F.concat("host", "path").alias("text"), "blocked").distinct()
-    rows = rows.orderBy(F.xxhash64("text"), "text", "blocked").limit(max_labelled).collect()
-    return fit([row.text for row in rows], [row.blocked for row in rows])
+@functools.lru_cache(maxsize=1)
+def default_model() -> UrlModel:
+    """Fitted on the table of labelled URLs alone; the rules have no part in it."""
+    texts, blocked = zip(*labelled_urls(), strict=True)
+    return fit(list(texts), list(blocked))
 
 
 def blocked_by_model(host_: Column, path_: Column, model: UrlModel) -> Column:
@@ -112,13 +117,11 @@ def blocked_by_model(host_: Column, path_: Column, model: UrlModel) -> Column:
 def judge(pages: DataFrame, model: UrlModel | None = None, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that fits and the ``verdict`` of every page.
 
-    Without a model, one is fitted on the URLs of the same pages that the rules label.
+    Without a model, the one of the labelled table judges what no rule fits.
     """
     ruled = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     ruled = ruled.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-    if model is None:
-        model = fit_labelled(ruled.where("fit is not null").withColumn("blocked", F.col("fit.verdict") == BLOCK))
-    open_ = F.when(blocked_by_model(F.col("host"), F.col("path"), model), BLOCK).otherwise(ALLOW)
+    open_ = F.when(blocked_by_model(F.col("host"), F.col("path"), model or default_model()), BLOCK).otherwise(ALLOW)
     return ruled.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", open_).alias("verdict"))
 
 

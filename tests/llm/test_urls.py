@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pricetrail.llm import urls
+from pricetrail.llm import url_labels, urls
 
 #: Made up for the test.
 ODD = [
@@ -46,6 +46,20 @@ def test_model_tells_held_out_urls(spark, data_dir):
     assert (found == blocked[half:]).mean() > 0.95
 
 
+def test_unseen_urls_without_a_rule_are_told_by_what_they_are(spark):
+    """Made up; none of the hosts and page names is in the labelled table."""
+    unwanted = ["royal-casino-club", "poker-palace-bonus", "free-xxx-tube", "hot-porno-clips", "generic-viagra-store", "casino-gratuit", "erotik-kontakte", "popup-adserver"]
+    ordinary = ["village-library", "university-press", "naturmuseum", "musee-de-la-ville", "biblioteca-central", "garden-history", "qzrvk", "tlonmar"]
+    assert not {*unwanted, *ordinary} & {*url_labels.UNWANTED, *url_labels.ORDINARY}
+    places = [("org", "/de/"), ("org", "/es/"), ("example.org", "/fr/"), ("net", "/en/"), ("example.net", "/de/"), ("info", "/")]
+    given = [(f"https://{name}.{ending}{folder}17", kind) for kind, names in (("block", unwanted), ("allow", ordinary)) for name in names for ending, folder in places]
+    rows = urls.judge(spark.createDataFrame([(i, url) for i, (url, _) in enumerate(given)], "page_id long, url string")).collect()
+    assert all(row.rule is None for row in rows)
+    for kind in ("block", "allow"):
+        right = [row.verdict == kind for row in rows if given[row.page_id][1] == kind]
+        assert sum(right) >= 0.9 * len(right)
+
+
 def test_one_kind_of_label_and_empty_table(spark):
     pages = spark.createDataFrame([(1, "http://a.org/x")], "page_id long, url string")
     assert urls.judge(pages, urls.fit(["a"], [True])).first().verdict == "block"
