@@ -36,6 +36,8 @@ SMOOTHING = 0.1
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+#: Bytes that begin a character of a word.
+_BEGINS = _LETTER & ((np.arange(256) & 0xC0) != 0x80)
 
 
 class LanguageModel(NamedTuple):
@@ -179,11 +181,15 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     return labelled.select("lang", words).groupBy("lang", "word").agg(F.count("*").alias("n"))
 
 
-def bounded_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` documents of each language, or all if it has fewer, picked by a hash of the id."""
+def bounded_sample(labelled: DataFrame, per_language: int, from_end: bool = False) -> DataFrame:
+    """About ``per_language`` documents of each language, or all if it has fewer, picked by a hash of the id.
+
+    Samples from both ends share no document of a language that has enough for two.
+    """
     held = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     shares = F.create_map(*(F.lit(x) for lang, n in held.items() for x in (lang, per_language / n)))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    place = 1 - place if from_end else place
     return labelled.where(place < shares[F.col("lang")] if held else F.lit(False)).select("lang", "text")
 
 
@@ -228,24 +234,45 @@ def _expected(words: DataFrame, pieces: str, languages: tuple[str, ...], probabi
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """Add one struct column ``language``: the likeliest language as ``lang`` and its probability as ``score``."""
+    """Add one struct column ``language``: the likeliest language as ``lang``, its probability as ``score``, and ``fit``.
+
+    The score only compares the learned languages with each other. ``fit`` is the log probability
+    per character in the likeliest one, which is low for a text in a language that was not learned.
+    """
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, fit: double>")
     def best(texts: pa.Array) -> pa.Array:
-        lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        lang, score, fit = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.full(len(texts), -np.inf)
         if model:
             for first, data, offsets in text_blocks(texts):
                 logs = _scorer(model).texts(data, offsets)
                 odds = np.exp(logs - logs.max(axis=1, keepdims=True))
                 lang[first : first + len(logs)] = np.array(model.languages, object)[odds.argmax(axis=1)]
                 score[first : first + len(logs)] = 1 / odds.sum(axis=1)
+                letters = np.concatenate(([0], np.cumsum(_BEGINS[data], dtype=np.int64)))
+                fit[first : first + len(logs)] = logs.max(axis=1) / np.maximum(letters[offsets[1:]] - letters[offsets[:-1]], 1)
             silent = ~np.array(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
-            lang[silent], score[silent] = UNDETERMINED, 0.0
-        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
+            lang[silent], score[silent], fit[silent] = UNDETERMINED, 0.0, -np.inf
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(fit)], ["lang", "score", "fit"])
 
     return docs.withColumn("language", best.asNondeterministic()(F.col(text)))
 
 
+def least_fits(labelled: DataFrame, model: LanguageModel | None, per_language: int = 1500, lost: float = 0.002, margin: float = 1.5) -> dict[str, float]:
+    """For each learned language, the lowest ``fit`` that a text in it has.
+
+    Measured is how far labelled documents fall below the median of their language. A text may
+    fall ``margin`` times as far as all but a share of ``lost`` of them do.
+    """
+    if model is None:
+        return {}
+    sample = bounded_sample(labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null"), per_language, from_end=True)
+    fits = identify(sample, model).where("language.lang = lang").select("lang", "language.fit").toPandas()
+    usual = fits.groupby("lang")["fit"].median()
+    fall = (fits["lang"].map(usual) - fits["fit"]).quantile(1 - lost)
+    return {lang: float(usual[lang] - margin * fall) if lang in usual else -np.inf for lang in model.languages}
+
+
 def held_out(docs: DataFrame):
     """A quarter of the documents, by a checksum of their id, never trains the model."""
     return F.coalesce(F.crc32(docs["doc_id"].cast("string")) % 4 == 2, F.lit(False))
