@@ -1,20 +1,22 @@
 """Near-equal embedding vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation, learned from a bounded sample, turns directions into balanced binary codes. Codes
-are cut into 16-bit parts with a table for each; two vectors meet if some part differs in at
+A rotation for each length of vectors, learned from a bounded sample, turns directions into
+balanced binary codes; lengths that are rare in the sample get random directions. Codes are cut into 16-bit parts with a table for each; two vectors meet if some part differs in at
 most one bit, and those that still look close by their whole codes are compared by the cosine
-of the original vectors, in double precision. Vectors meet only under equal labels.
+of the original vectors, in double precision. Vectors meet only under equal labels and lengths.
 
 The tables find more than nine in ten of the pairs that comparing all would find (see the
-tests), and every pair that they find is exact. Vectors that are missing, zero, of another
-length than the rotation, or hold missing or infinite values link with nothing, as do rows
-without a label or id. Rows of one id are one vector.
+tests), and every pair that they find is exact. Vectors that are missing, zero, or hold missing
+or infinite values link with nothing, as do rows without a label or id. Rows of one id are one vector.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ PART_BITS = 16
 MAX_BITS = 64
 #: Of 64 bits, vectors at the least cosine differ in about 4; unrelated ones in 32.
 MAX_APART = 0.35
+#: With fewer sampled vectors of a length, their mean may lie so close to a group that its codes are chance.
+LEAST_LEARNED = 256
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -46,29 +50,42 @@ def fit_rotation(vectors: np.ndarray, rounds: int = 40, seed: int = 5) -> tuple[
     return mean, main @ rotation
 
 
+@functools.lru_cache(maxsize=64)
+def random_rotation(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Directions that depend on the length alone, so that every task makes the same ones."""
+    return np.zeros(size), np.linalg.qr(np.random.default_rng(size).normal(size=(size, min(MAX_BITS, size))))[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("embedding", lambda x: x != 0)
     return vectors.where("vec_id is not null and label is not null and embedding is not null").where(fine)
 
 
-def with_codes(vectors: DataFrame, max_sample: int = 10_000) -> tuple[DataFrame, int]:
-    """Add ``parts``, the code in parts of 16 bits, to vectors of the sample's most common length."""
+def with_codes(vectors: DataFrame, max_sample: int = 10_000) -> DataFrame:
+    """Add ``length`` and ``parts``, the code in parts of 16 bits."""
     sample = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toPandas()["embedding"]
     sizes = sample.map(len)
-    if sample.empty:
-        return vectors.where("false").withColumn("parts", F.array().cast("array<int>")), 1
-    size = int(sizes.mode()[0])
-    mean, projection = fit_rotation(np.stack(sample[sizes == size].to_list()).astype(float))
-    bits = projection.shape[1]
+    learned = {
+        int(size): fit_rotation(np.stack(sample[sizes == size].to_list()).astype(float))
+        for size, n in sizes.value_counts().items() if n >= LEAST_LEARNED
+    }
 
     @F.arrow_udf("array<int>")
     def parts(column: pa.Array) -> pa.Array:
-        matrix = _matrix(column)
-        signs = ((matrix / np.linalg.norm(matrix, axis=1, keepdims=True) - mean) @ projection >= 0).astype(np.int32)
-        cut = [signs[:, at : at + PART_BITS] @ (1 << np.arange(min(PART_BITS, bits - at), dtype=np.int32)) for at in range(0, bits, PART_BITS)]
-        return pa.array(np.column_stack(cut).tolist(), pa.list_(pa.int32()))
-
-    return vectors.where(F.size("embedding") == size).withColumn("parts", parts.asNondeterministic()("embedding")), bits
+        lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+        found: list = [None] * len(column)
+        for size in np.unique(lengths).tolist():
+            at = np.flatnonzero(lengths == size)
+            mean, projection = learned.get(size) or random_rotation(size)
+            bits = projection.shape[1]
+            matrix = _matrix(column.take(pa.array(at)))
+            signs = ((matrix / np.linalg.norm(matrix, axis=1, keepdims=True) - mean) @ projection >= 0).astype(np.int32)
+            cut = [signs[:, k : k + PART_BITS] @ (1 << np.arange(min(PART_BITS, bits - k), dtype=np.int32)) for k in range(0, bits, PART_BITS)]
+            for row, code in zip(at, np.column_stack(cut).tolist(), strict=True):
+                found[row] = code
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return vectors.withColumn("length", F.size("embedding")).withColumn("parts", parts.asNondeterministic()("embedding"))
 
 
 def _apart(part: Column | int) -> Column:
@@ -78,24 +95,28 @@ def _apart(part: Column | int) -> Column:
 def close_pairs(spark: SparkSession, vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """``a`` < ``b`` of all found pairs of ``vec_id`` with equal ``label`` and a cosine of at least ``least``."""
     folder = new_work_dir(spark, "vectors")
-    coded, bits = with_codes(_usable(vectors.select("vec_id", "label", "embedding")).dropDuplicates(["vec_id"]))
+    coded = with_codes(_usable(vectors.select("vec_id", "label", "embedding")).dropDuplicates(["vec_id"]))
     coded = staged(spark, coded, f"{folder}/coded")
-    tables = -(-bits // PART_BITS)
-    flips = F.array(F.lit(0), *(F.lit(1 << bit) for bit in range(min(PART_BITS, bits))))
-    entries = coded.select("vec_id", "label", "parts", F.posexplode("parts").alias("table", "part"))
-    probes = entries.select(F.col("vec_id").alias("a"), "label", "table", F.col("parts").alias("a_parts"), F.explode(flips).alias("flip"), "part")
+    tables = MAX_BITS // PART_BITS
+    flips = F.array(F.lit(0), *(F.lit(1 << bit) for bit in range(PART_BITS)))
+    entries = coded.select("vec_id", "label", "length", "parts", F.posexplode("parts").alias("table", "part"))
+    probes = entries.select(F.col("vec_id").alias("a"), "label", "length", "table", F.col("parts").alias("a_parts"), F.explode(flips).alias("flip"), "part")
     probes = probes.withColumn("part", F.col("part").bitwiseXOR(F.col("flip"))).drop("flip")
-    entries = entries.select(F.col("vec_id").alias("b"), "label", "table", F.col("parts").alias("b_parts"), "part")
+    entries = entries.select(F.col("vec_id").alias("b"), "label", "length", "table", F.col("parts").alias("b_parts"), "part")
     # A pair that meets in several tables is taken from the first.
     first = F.coalesce(*(F.when(_apart(table) <= 1, table) for table in range(tables)))
-    near = sum((_apart(table) for table in range(tables)), F.lit(0)) <= int(MAX_APART * bits)
-    met = probes.join(entries, ["label", "table", "part"]).where((F.col("a") < F.col("b")) & near & (first == F.col("table"))).select("a", "b")
+    # Short vectors have fewer parts.
+    apart = sum((F.coalesce(_apart(table), F.lit(0)) for table in range(tables)), F.lit(0))
+    near = apart <= F.floor(MAX_APART * F.least("length", F.lit(MAX_BITS)))
+    met = probes.join(entries, ["label", "length", "table", "part"]).where((F.col("a") < F.col("b")) & near & (first == F.col("table"))).select("a", "b")
     met = staged(spark, met, f"{folder}/met")
 
     @F.arrow_udf("boolean")
     def close(left: pa.Array, right: pa.Array) -> pa.Array:
-        x, y = _matrix(left), _matrix(right)
-        return pa.array((x * y).sum(axis=1) >= least * np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)))
+        x, y = (side.flatten().to_numpy(zero_copy_only=False).astype(float) for side in (left, right))
+        lengths = pc.list_value_length(left).to_numpy(zero_copy_only=False).astype(np.int64)
+        xy, xx, yy = (np.add.reduceat(product, np.cumsum(lengths) - lengths) for product in (x * y, x * x, y * y))
+        return pa.array(xy >= least * np.sqrt(xx * yy))
 
     pairs = met.join(coded.select(F.col("vec_id").alias("a"), F.col("embedding").alias("left")), "a")
     pairs = pairs.join(coded.select(F.col("vec_id").alias("b"), F.col("embedding").alias("right")), "b")

@@ -31,6 +31,16 @@ def test_recall_and_exactness(spark, data_dir, size):
     assert len(found) >= 0.95 * len(wanted)
 
 
+def test_vectors_of_every_length_link(spark):
+    """Random vectors of four lengths, common and rare, each followed by a scaled copy."""
+    rng, rows = np.random.default_rng(1), []
+    for size, n in ((32, 400), (20, 50), (100, 20), (5, 1)):
+        for x in rng.normal(size=(n, size)):
+            rows += [(len(rows), x.tolist(), 1), (len(rows) + 1, (2 * x).tolist(), 1)]
+    found = vectors.close_pairs(spark, spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.a, r.b) for r in found} == {(i, i + 1) for i in range(0, len(rows), 2)}
+
+
 def test_odd_rows(spark):
     """Made up: unusable vectors, other lengths, a missing label and id, scaled copies."""
     v = [1.0, 2.0, 3.0, 4.0]
