@@ -108,7 +108,7 @@ YERBAL = CardLayout(
     },
 )
 
-# ---- profiles whose markup has no pages in the current tables -------------------------------
+# ---- profiles of shops outside the catalogue ---------------------------------------------------
 
 # Product grid with final/old price boxes (dot thousands, UYU marker).
 PRODUCT_GRID = CardLayout(

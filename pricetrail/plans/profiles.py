@@ -173,7 +173,7 @@ def _yerbal() -> Shape:
     return Shape(F.col("store"), fx.clean_name(f("name"), LF_ONLY), price, pnd, currency, f("href"), reason, raw)
 
 
-# ---- profiles whose markup has no pages in the current tables -------------------------------
+# ---- profiles of shops outside the catalogue ---------------------------------------------------
 
 def page_host() -> Column:
     """Scheme and host of the page URL, for links the markup gives relative to it."""
@@ -348,8 +348,7 @@ PROFILES: dict[str, HtmlProfile] = {
     "tacuru": HtmlProfile("tacuru", _tacuru, _order(None, "category_idx", "page_idx", "card_idx"), gate="truncate"),
     "tala": HtmlProfile("tala", _tala, _order(None, "part_idx", "page_idx", "card_idx"), url_in_key=True,
                         styled_store=True),
-    "quillay": HtmlProfile("quillay", _quillay, _order(None, "category_idx", "page_no", "card_idx"), gate="truncate",
-                           page_order="page_no"),
+    "quillay": HtmlProfile("quillay", _quillay, _order(None, "category_idx", "page_idx", "card_idx"), gate="truncate"),
     "ombu": HtmlProfile("ombu", _ombu, _order("menu_idx", "category_idx", "page_no", "card_idx"), gate="truncate",
                         page_order="page_no"),
     "yerbal": HtmlProfile("yerbal", _yerbal, _order(None, "category_idx", "page_idx", "card_idx"), gate="skip"),
@@ -579,14 +578,14 @@ ombu_observations = _profile_query("ombu")
 yerbal_observations = _profile_query("yerbal")
 
 product_grid_observations = _profile_query("product_grid", "grid_fetches")
-telecom_catalogue_observations = _profile_query("telecom_catalogue")
-rendered_list_observations = _profile_query("rendered_list")
-item_box_observations = _profile_query("item_box")
-column_grid_observations = _profile_query("column_grid")
-collection_grid_observations = _profile_query("collection_grid")
-product_loop_observations = _profile_query("product_loop")
-final_price_list_observations = _profile_query("final_price_list")
-device_catalogue_observations = _profile_query("device_catalogue")
-article_no_link_observations = _profile_query("article_no_link")
+telecom_catalogue_observations = _profile_query("telecom_catalogue", "shop_fetches")
+rendered_list_observations = _profile_query("rendered_list", "shop_fetches")
+item_box_observations = _profile_query("item_box", "shop_fetches")
+column_grid_observations = _profile_query("column_grid", "shop_fetches")
+collection_grid_observations = _profile_query("collection_grid", "shop_fetches")
+product_loop_observations = _profile_query("product_loop", "shop_fetches")
+final_price_list_observations = _profile_query("final_price_list", "shop_fetches")
+device_catalogue_observations = _profile_query("device_catalogue", "shop_fetches")
+article_no_link_observations = _profile_query("article_no_link", "shop_fetches")
 routed_list_observations = _profile_query("routed_list", "grid_fetches")
-special_price_grid_observations = _profile_query("special_price_grid")
+special_price_grid_observations = _profile_query("special_price_grid", "shop_fetches")

@@ -209,7 +209,7 @@ def publish_run(spark: SparkSession, root: str, destination: str | None = None)
     publish(spark, out, destination)
     keys = ["run_id", "source"]
     table = sink.current(spark, destination, "history").groupBy(*keys).agg(F.count("*").alias("table_rows"))
-    files = sink.read_csv_outputs(spark, destination).groupBy(*keys).agg(F.count("*").alias("csv_rows"))
+    files = sink.csv_runs(spark, destination).groupBy(*keys).agg(F.sum("rows").alias("csv_rows"))
     return table.join(files, keys, "full").select(*keys, F.coalesce("table_rows", F.lit(0)).alias("table_rows"), F.coalesce("csv_rows", F.lit(0)).alias("csv_rows"))
 
 

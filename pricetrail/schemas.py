@@ -109,6 +109,7 @@ TABLES = {
     "store_styles": STORE_STYLES,
     "page_fetches": PAGE_FETCHES,
     "grid_fetches": PAGE_FETCHES,
+    "shop_fetches": PAGE_FETCHES,
     "raw_cards": RAW_CARDS,
     "price_history": PRICE_HISTORY,
 }

@@ -27,8 +27,8 @@ from pricetrail.functions.text import date_stamp, utc_date
 from pricetrail.sinks.csv import csv_frame, read_csv, write_csv
 
 LOADS = "run_id string, load long, version string"
-CSV_OUTPUTS = "source string, stamp string, version string, rows long"
-CSV_FOLDERS = ("version", "source", "stamp", "run_id")
+CSV_OUTPUTS = "source string, stamp string, version string, run_id string, rows long"
+CSV_FOLDERS = ("version", "source", "stamp")
 _VERSION = T.StructField("version", T.StringType())
 TABLES = {
     "history": T.StructType([
@@ -71,26 +71,33 @@ def current(spark: SparkSession, destination: str, name: str) -> DataFrame:
 def write_csv_outputs(spark: SparkSession, destination: str, runs: DataFrame) -> None:
     """Write the CSV of every source and day on which ``runs`` have rows, or had some before.
 
-    An output has all rows of its source and day in arrival order; other outputs stay as they are.
+    An output is one file with all rows of its source and day in arrival order; other outputs stay as
+    they are.
     """
     version = _new_version()
     stamp = date_stamp(F.col("timestamp")).alias("stamp")
     ever = spark.read.schema(TABLES["history"]).parquet(f"{destination}/history")
     touched = ever.join(runs.select("run_id").distinct(), "run_id", "left_semi").select("source", stamp).distinct()
     rows = current(spark, destination, "history").withColumn("stamp", stamp).join(touched, ["source", "stamp"], "left_semi")
-    order = ["source", "stamp", "run_id", "arrival_index"]
-    frame = csv_frame(rows.repartitionByRange(*order).sortWithinPartitions(*order), "arrival_index", schemas.OBSERVATION_COLUMNS, keep=CSV_FOLDERS[1:])
-    write_csv(frame, f"{destination}/csv/version={version}", partition_by=CSV_FOLDERS[1:])
-    touched.join(rows.groupBy("source", "stamp").agg(F.count("*").alias("rows")), ["source", "stamp"], "left").select(
-        "source", "stamp", F.lit(version).alias("version"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+    output = ["source", "stamp"]
+    ordered = rows.repartitionByRange(*output).sortWithinPartitions(*output, "run_id", "arrival_index")
+    write_csv(csv_frame(ordered, "arrival_index", schemas.OBSERVATION_COLUMNS, keep=output), f"{destination}/csv/version={version}", partition_by=output)
+    counts = rows.groupBy(*output, "run_id").agg(F.count("*").alias("rows"))
+    touched.join(counts, output, "left").select(
+        *output, F.lit(version).alias("version"), "run_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
     ).write.mode("append").parquet(f"{destination}/csv_outputs")
 
 
+def csv_runs(spark: SparkSession, destination: str) -> DataFrame:
+    """``source``, ``stamp``, ``version``, ``run_id`` and number of ``rows`` of each run in the CSV outputs that count."""
+    outputs = spark.read.schema(CSV_OUTPUTS).parquet(f"{destination}/csv_outputs")
+    newest = outputs.groupBy("source", "stamp").agg(F.max("version").alias("version"))
+    return outputs.join(newest, list(CSV_FOLDERS), "left_semi").where("rows > 0")
+
+
 def csv_outputs(spark: SparkSession, destination: str) -> DataFrame:
     """``source``, ``stamp``, ``version`` and number of ``rows`` of every CSV output that counts."""
-    outputs = spark.read.schema(CSV_OUTPUTS).parquet(f"{destination}/csv_outputs")
-    newest = outputs.groupBy("source", "stamp").agg(F.max(F.struct("version", "rows")).alias("newest"))
-    return newest.select("source", "stamp", "newest.*").where("rows > 0")
+    return csv_runs(spark, destination).groupBy("source", "stamp", "version").agg(F.sum("rows").alias("rows"))
 
 
 def read_csv_outputs(spark: SparkSession, destination: str) -> DataFrame:

@@ -149,7 +149,7 @@ def test_article_profile_matches_plain_python(spark, data_dir, folder):
 
 
 def open_paging_profile(root):
-    rows = truncated(outcomes([r for r in fetch_rows(root, "quillay") if r["role"] == "listing"]), "page_no")
+    rows = truncated(outcomes([r for r in fetch_rows(root, "quillay") if r["role"] == "listing"]), "page_idx")
     out = []
     for r in rows:
         doc = Document(r["html"], fast=False)
@@ -171,7 +171,7 @@ def open_paging_profile(root):
             link = doc.find(title, step("a")) if title is not None else None
             cur = "$" if "$" in spans[1] else "U$S"
             obs = observation(r, name, price, pnd, cur, None if link is None else link.attrs.get("href"))
-            out.append((obs, (r["category_idx"], r["page_no"], i, r["url"])))
+            out.append((obs, (r["category_idx"], r["page_idx"], i, r["url"])))
     kept = first_wins(out, key=lambda o: (o[0][0], o[0][2], o[0][3], o[0][4]), order=lambda o: o[1])
     return [o[0] for o in kept]
 

@@ -109,8 +109,9 @@ def test_dated_csv_rewrites_only_days_of_the_run(spark):
     found = load("r2", 2, 7)
     assert {key: rows for key, (rows, _) in found.items()} == {("src", "03072025"): 5}
     assert sink.read_csv_outputs(spark, path).count() == 5
-    version = first["src", "03072025"][1]
-    files = glob.glob(os.path.join(path, "csv", f"version={version}", "source=src", "stamp=03072025", "run_id=r1", "*.csv"))
+    folders = [os.path.join(path, "csv", f"version={version}", "source=src", "stamp=03072025") for version in (found["src", "03072025"][1], first["src", "03072025"][1])]
+    assert len(glob.glob(f"{folders[0]}/*.csv")) == 1, "two runs on one day share one file"
+    files = glob.glob(f"{folders[1]}/*.csv")
     text = open(files[0], encoding="utf-8").read()
     assert text.startswith(BOM + ",store,product,price,")
     assert "\n0,S,p0,0.0,0.0,$,,0.0,,u0,2025-03-07 10:00:00\n" in text

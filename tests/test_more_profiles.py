@@ -1,4 +1,4 @@
-"""Profiles whose markup has no pages in the shipped tables, checked on made-up pages."""
+"""Profiles of shops outside the catalogue, checked on made-up pages and on the tables."""
 
 from __future__ import annotations
 
@@ -121,9 +121,62 @@ def test_special_price_grid(spark):
     assert run(spark, "special_price_grid", html)[0] == [("Bolso", 1990.0, 2490.0, "$", "/d")]
 
 
-@pytest.mark.parametrize("source", ["product_grid", "telecom_catalogue", "rendered_list", "item_box", "column_grid",
-                                    "collection_grid", "product_loop", "final_price_list", "device_catalogue",
-                                    "article_no_link", "routed_list", "special_price_grid"])
-def test_profile_queries_read_the_fetch_log(spark, sf001, source):
-    df = getattr(profiles, f"{source}_observations")(spark, sf001)
-    assert df.columns[:2] == ["run_id", "store"] and df.count() == 0
+#: Number of observations with a name in the smallest tables, and the first one by run, product and price.
+FIRST_ROWS = {
+    "product_grid": (
+        366,
+        ('pro-000-g000001', 'Aire acondicionado XL Arazá', 1066.0, 1066.0, '$', 'https://casa-guayabo.example/p/701002058-aire-acondicionado-xl-araza', '2025-08-05 15:25:40'),
+    ),
+    "telecom_catalogue": (
+        61,
+        ('tel-000-s000001', '  Crucero Caribe invierno Sarandí R625\n', 18845.0, 18845.0, '$', 'https://chajatel-movil.example/p/720000006-crucero-caribe-invierno-sarandi-r625', '2025-04-03 02:44:57'),
+    ),
+    "rendered_list": (
+        101,
+        ('ren-000-s000002', '  Mate inox Ñangapiré\n', 204.0, 240.0, '$', 'https://macachin-deco.example/p/721000006-mate-inox-nangapire', '2025-05-13 05:01:52'),
+    ),
+    "item_box": (
+        177,
+        ('ite-000-s000003', '  Cuaderno 1,5 plazas Espinillo\n', 7829.0, 7829.0, '$', 'https://pitanguero-papel.example/p/722001043-cuaderno-1-5-plazas-espinillo', '2025-07-02 01:43:11'),
+    ),
+    "column_grid": (
+        187,
+        ('col-000-s000004', 'Aire acondicionado compacto Mburucuyá', 6191.55, 6191.55, '$', 'https://aguaribay-hogar.example/p/723000040-aire-acondicionado-compacto-mburucuya', '2025-07-22 18:35:14'),
+    ),
+    "collection_grid": (
+        263,
+        ('col-000-s000005', '  Carpa eco Quebracho\n Coronilla', 35236.0, 35236.0, '$', None, '2025-07-10 03:43:29'),
+    ),
+    "product_loop": (
+        194,
+        ('pro-000-s000006', '  Campera para niños Arazá R745\n', 631.0, 631.0, 'U$S', 'https://la-totora.example/p/725001001-campera-para-ninos-araza-r745', '2025-05-08 20:19:12'),
+    ),
+    "final_price_list": (
+        253,
+        ('fin-000-s000007', '  Cuaderno con luz LED Mburucuyá N451', 4288.95, 4288.95, '$', 'https://club-curupi.example/p/726001023-cuaderno-con-luz-led-mburucuya-n451', '2025-03-15 17:29:12'),
+    ),
+    "device_catalogue": (
+        37,
+        ('dev-000-s000008', 'Aire acondicionado de roble Coronilla', 3768.0, 3768.0, '$', 'https://terutero-movil.example/p/727000020-aire-acondicionado-de-roble-coronilla', '2025-07-14 02:14:35'),
+    ),
+    "article_no_link": (
+        195,
+        ('art-000-s000009', '  Colchón inox Canelón\n', 59.0, 59.0, '$', None, '2025-08-11 02:09:26'),
+    ),
+    "routed_list": (
+        302,
+        ('rou-000-g000002', 'AireacondicionadoXLGuaviyú', 4458.0, 4458.0, '$', 'https://guabiroba-bolsos.example/p/700002004-aire-acondicionado-xl-guaviyu', '2025-07-09 18:00:24'),
+    ),
+    "special_price_grid": (
+        134,
+        ('spe-000-s000010', '  Sillón gris topo Canelón\n', 50.0, 50.0, 'U$S', 'https://ceibalita-moda.example/p/729000033-sillon-gris-topo-canelon', '2025-05-31 03:50:43'),
+    ),
+}
+
+
+@pytest.mark.parametrize("source", sorted(FIRST_ROWS))
+def test_profile_queries_read_their_pages(spark, sf0001, source):
+    rows = [r for r in getattr(profiles, f"{source}_observations")(spark, sf0001).collect() if r["product"] is not None]
+    first = min(rows, key=lambda r: (r.run_id, r["product"], r.price))
+    assert (len(rows), (first.run_id, first["product"], first.price, first.price_no_discount, first.price_currency, first.url,
+                        str(first.timestamp))) == FIRST_ROWS[source]
