@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.storage import filesystem
 from pricetrail.session import new_work_dir
 
 
@@ -14,6 +15,13 @@ def staged(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def discard(*paths: str) -> None:
+    """Remove tables that ``staged`` wrote in this run, once what was made of them is written too."""
+    for path in paths:
+        files, name = filesystem(path)
+        files.delete_dir(name)
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``node`` and the smallest id, ``component``, that links ``a``-``b`` lead to; smallest ids have no row.
 
@@ -23,8 +31,9 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "components")
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).where("node > to").distinct()
     edges = staged(spark, edges, f"{folder}/0-edges")
-    before = None
-    for turn in range(1, 1000):
+    before, turn = None, 0
+    while True:
+        turn += 1
         parents = staged(spark, edges.groupBy("node").agg(F.min("to").alias("parent")), f"{folder}/{turn}-parents")
         lifted = edges.join(parents, "node").select(
             F.explode(F.array(F.struct("node", F.col("parent").alias("to")), F.struct(F.col("to").alias("node"), F.col("parent").alias("to")))).alias("e")
@@ -34,8 +43,11 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         # What a node pointed at must stay linked to where that one points.
         edges = jumped.union(parents.select("node", F.col("parent").alias("to"))).distinct()
         edges = staged(spark, edges, f"{folder}/{turn}-edges")
+        discard(f"{folder}/{turn - 1}-edges", f"{folder}/{turn}-parents")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to") % (1 << 31))).first()
         if now == before:
             break
         before = now
-    return edges.groupBy("node").agg(F.min("to").alias("component"))
+    found = staged(spark, edges.groupBy("node").agg(F.min("to").alias("component")), f"{folder}/components")
+    discard(f"{folder}/{turn}-edges")
+    return found

@@ -14,7 +14,8 @@ lists of the length found in the data. Sets close to the boundary are entered bo
 Only classes in different components are compared further: every list first links its sets to
 one of them, and what that leaves apart is then compared in full. A parity bitmap of each set
 gives an upper bound for the overlap, so that nearly all pairs that reach the exact check are
-links. No pair is lost, and none within a large group of near copies needs to be listed.
+links. It has at least one bit for each n-gram, else long texts would all look alike. No pair is
+lost, and none within a large group of near copies needs to be listed.
 
 Texts with fewer words than an n-gram are one n-gram as a whole; missing texts and those
 without words have an empty set and link with nothing. Repeated rows are in one class. Hashes
@@ -33,14 +34,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from pricetrail.llm.graph import components, staged
+from pricetrail.llm.graph import components, discard, staged
 from pricetrail.llm.words import mix, split_words, text_blocks, windows
 from pricetrail.session import new_work_dir
 
 #: So many of the most frequent n-grams are sorted last; all others count as rare. Any number gives the same links.
 MAX_FREQUENT = 200_000
 FREQUENT = 24
-_BITMAP = 16
+#: Bits of the bitmap of a small set; larger ones have the next power of two above their size.
+_LEAST_BITS = 1024
 _PLACES = 1 << 25
 _COUNTED_TOGETHER = 4_000_000
 DESCRIBED = "doc_id long, size long, high long, low long, bitmap array<long>, keys array<long>"
@@ -59,7 +61,10 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
-    """The most frequent n-grams, rarest first, and how many other sets share an average one."""
+    """The most frequent n-grams, rarest first, and how many other sets hold an n-gram of an average list.
+
+    Lists are those of the other n-grams, which come first in their sets. The mean is taken over their entries.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -83,9 +88,13 @@ def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
     counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     folder = new_work_dir(docs.sparkSession, "frequent")
     counts = staged(docs.sparkSession, counts, f"{folder}/counts")
-    total, shared = counts.agg(F.sum(F.when(F.col("gram").isNull(), F.col("n"))), F.sum(F.when(F.col("gram").isNotNull(), F.col("n")))).first()
+    n, gram = F.col("n"), F.col("gram").isNotNull()
+    total, often, others = counts.agg(
+        F.sum(F.when(~gram, n)), F.sum(F.when(gram & (n >= FREQUENT), n)), F.sum(F.when(gram & (n < FREQUENT), n * (n - 1))),
+    ).first()
     top = counts.where(f"gram is not null and n >= {FREQUENT}").orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT).toPandas()
-    return top["gram"].to_numpy(np.int64).view(np.uint64)[::-1].copy(), (shared or 0) / max(total or 0, 1)
+    discard(f"{folder}/counts")
+    return top["gram"].to_numpy(np.int64).view(np.uint64)[::-1].copy(), (others or 0) / max((total or 0) - (often or 0), 1)
 
 
 def needed(size: int, percent: int) -> int:
@@ -132,7 +141,8 @@ def _with_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     tokens = np.where(known[at] == grams, last + rank[at], tokens)
                 tokens = np.unique(tokens)
                 mixed = mix(tokens + np.uint64(1))
-                bits = np.bincount((mixed >> np.uint64(54)).astype(np.int64), minlength=64 * _BITMAP) & 1
+                places = max(_LEAST_BITS, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else _LEAST_BITS
+                bits = np.bincount((mixed & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
                 rows[0].append(len(tokens))
                 rows[1].append(int(mixed.sum(dtype=np.uint64).view(np.int64)))
                 rows[2].append(int(np.bitwise_xor.reduce(mix(mixed), initial=np.uint64(0)).view(np.int64)))
@@ -174,14 +184,23 @@ def _with_tokens(docs: DataFrame, words: int, ids: DataFrame) -> DataFrame:
     return placed.mapInArrow(tokenize, "id long, tokens binary").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
+def _bits_apart(left: Column, right: Column) -> Column:
+    """In how many bits two bitmaps differ; one twice as long is folded first."""
+    size = F.least(F.size(left), F.size(right))
+
+    def folded(bitmap: Column) -> Column:
+        halves = F.zip_with(F.slice(bitmap, F.lit(1), size), F.slice(bitmap, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bitmap) > size, halves).otherwise(bitmap)
+
+    apart = F.zip_with(folded(left), folded(right), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(apart, F.lit(0), lambda total, n: total + n)
+
+
 def _may_link(percent: int) -> Column:
     """True unless sizes or bitmaps rule out that ``a`` and ``b`` are similar."""
     both = F.col("a_size") + F.col("b_size")
-    apart = sum((F.bit_count(F.get("a_bitmap", F.lit(i)).bitwiseXOR(F.get("b_bitmap", F.lit(i)))) for i in range(_BITMAP)), F.lit(0))
-    return (
-        (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-        & ((both - apart) * (100 + percent) >= 2 * percent * both)
-    )
+    alike = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    return alike & F.when(alike, (both - _bits_apart(F.col("a_bitmap"), F.col("b_bitmap"))) * (100 + percent) >= 2 * percent * both)
 
 
 @F.arrow_udf(LongType())
@@ -205,39 +224,53 @@ def _linked(spark: SparkSession, pairs: DataFrame, docs: DataFrame, words: int,
     checked = pairs.join(_side(sets, "a", "size", "tokens"), "a").join(_side(sets, "b", "size", "tokens"), "b")
     common = _overlap.asNondeterministic()("a_tokens", "b_tokens")
     checked = checked.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("both"), common.alias("common"))
-    return staged(spark, checked.where(f"100 * common >= {percent} * (both - common)").select("a", "b"), path)
+    links = staged(spark, checked.where(f"100 * common >= {percent} * (both - common)").select("a", "b"), path)
+    discard(f"{path}-candidates", f"{path}-ids", f"{path}-sets")
+    return links
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every row.
 
-    Rows link when 100 times the size of the intersection is at least ``percent`` times that of the union.
+    Rows link when 100 times the size of the intersection is at least ``percent``, from 50 on, times that of the union.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must lie between 50 and 100")
     folder = new_work_dir(spark, "jaccard")
-    described = staged(spark, _with_keys(docs, words, percent), f"{folder}/described")
+
+    def stage(rows: DataFrame, name: str) -> DataFrame:
+        return staged(spark, rows, f"{folder}/{name}")
+
+    def drop(*names: str) -> None:
+        discard(*(f"{folder}/{name}" for name in names))
+
+    described = stage(_with_keys(docs, words, percent), "described")
     same = ["size", "high", "low"]
-    classes = staged(spark, described.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), f"{folder}/classes")
+    sizes = stage(described.select("doc_id", *same), "sizes")
+    classes = stage(sizes.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "classes")
 
     # Copies have the keys of their class, whose smallest id is the smallest in every list of theirs.
     entries = described.where("doc_id is not null").select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    shared = staged(spark, entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1"), f"{folder}/shared")
+    shared = stage(entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1"), "shared")
     lists = entries.join(shared.select("key", "pivot"), "key").join(classes.select("id"), "id", "left_semi")
-    lists = staged(spark, lists.distinct(), f"{folder}/lists")
+    lists = stage(lists.distinct(), "lists")
     described_once = described.withColumnRenamed("doc_id", "id").select("id", "size", "bitmap")
-    bounds = staged(spark, described_once.join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), f"{folder}/bounds")
+    bounds = stage(described_once.join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "bounds")
+    drop("described", "shared")
 
     # First each list's sets with one of them, then those that are still in different components.
     stars = lists.select(F.col("pivot").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
     bounded = stars.join(_side(bounds, "a", "size", "bitmap"), "a").join(_side(bounds, "b", "size", "bitmap"), "b").where(_may_link(percent))
     links = _linked(spark, bounded.select("a", "b"), docs, words, bounds, percent, f"{folder}/star-links")
-    found = staged(spark, components(spark, links), f"{folder}/found")
+    found = components(spark, links)
 
-    placed = lists.join(found, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("part"))
-    placed = staged(spark, placed, f"{folder}/placed")
+    placed = stage(lists.join(found, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("part")), "placed")
+    drop("lists")
     largest = placed.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.max(F.struct("n", "part"))["part"].alias("largest"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    largest = staged(spark, largest, f"{folder}/largest")
-    apart = staged(spark, placed.join(largest, "key").join(bounds, "id"), f"{folder}/apart")
+    largest = stage(largest, "largest")
+    apart = stage(placed.join(largest, "key").join(bounds, "id"), "apart")
+    drop("placed", "largest")
     left = _side(apart.where("part != largest"), "a", "key", "part", "size", "bitmap")
     right = _side(apart, "b", "key", "part", "largest", "size", "bitmap")
     across = left.join(
@@ -246,11 +279,13 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 4, perc
     more = _linked(spark, across.select("a", "b").distinct(), docs, words, bounds, percent, f"{folder}/more-links")
     found = components(spark, links.union(more))
 
-    joined = staged(spark, classes.join(found, F.col("id") == F.col("node"), "left").select(
-        *(F.col(name).alias(f"class_{name}") for name in same), F.coalesce("component", "id").alias("component_id")), f"{folder}/joined")
+    joined = classes.join(found, F.col("id") == F.col("node"), "left").select(
+        *(F.col(name).alias(f"class_{name}") for name in same), F.coalesce("component", "id").alias("component_id"))
     alike = [F.col(name) == F.col(f"class_{name}") for name in same]
-    return described.select("doc_id", *same).join(joined, alike[0] & alike[1] & alike[2], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    groups = stage(sizes.join(joined, alike[0] & alike[1] & alike[2], "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")), "groups")
+    drop("sizes", "classes", "bounds", "apart", "star-links", "more-links")
+    return groups
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -263,8 +298,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, words: int = 5, perc
 
     Rows of one id are one document, of which one row stays; rows without an id all stay.
     """
-    path = f"{new_work_dir(spark, 'groups')}/groups"
-    groups = staged(spark, similar_documents(spark, docs, words, percent), path)
+    groups = similar_documents(spark, docs, words, percent)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)

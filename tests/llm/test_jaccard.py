@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -9,6 +10,7 @@ import pytest
 
 from pricetrail.llm import jaccard
 from pricetrail.llm.graph import components
+from pricetrail.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,10 +60,22 @@ def made_up(seed: int) -> dict[int, str | None]:
             for _ in range(rng.choice((2, 5, 12))):
                 copy = [w if rng.random() > 1.2 / length ** 0.8 else f"e{rng.randrange(10**6)}" for w in base]
                 texts.append(" ".join(copy[rng.randrange(2) :]) + (f" {passage}" if rng.random() < 0.2 else ""))
+    long = [f"w{rng.randrange(5000)}" for _ in range(24_000)]
+    texts += [" ".join(long[:4200]), " ".join(long[:4000]), " ".join(long[5000:8900]), " ".join(long[9000:13_100]), " ".join(long)]
     rng.shuffle(texts)
     return dict(enumerate(texts))
 
 
+def test_long_texts_are_told_apart_by_their_bitmaps(spark):
+    """Unrelated sets of thousands of n-grams never reach the comparison of whole sets."""
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(4000)}" for _ in range(length)) for length in (3000, 3100, 5000, 5600, 5600)]
+    rows = jaccard._with_keys(spark.createDataFrame([*enumerate([*texts, texts[0]])], "doc_id long, text string"), 4, 85)
+    sides = [jaccard._side(rows.withColumnRenamed("doc_id", "id"), side, "size", "bitmap") for side in "ab"]
+    met = sides[0].join(sides[1], jaccard._may_link(85)).where("a < b").collect()
+    assert [(r.a, r.b) for r in met] == [(0, 5)]
+
+
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
 def test_equals_all_pairs(spark, words, percent):
     texts = made_up(words)
@@ -73,6 +87,14 @@ def test_documents_equal_all_pairs(spark, sf001):
     assert found(spark, texts) == brute_force(texts, 4, 85)
 
 
+def test_staged_tables_are_removed(spark):
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root))
+    found(spark, made_up(1))
+    kept = [os.path.join(root, name, table) for name in set(os.listdir(root)) - before for table in os.listdir(os.path.join(root, name))]
+    assert sorted(os.path.basename(path) for path in kept) == ["components", "components", "groups"]
+
+
 def test_empty_table(spark):
     assert jaccard.similar_documents(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
