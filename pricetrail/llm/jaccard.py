@@ -42,7 +42,7 @@ from pricetrail.session import new_work_dir
 MAX_FREQUENT = 200_000
 FREQUENT = 24
 #: Bits of the bitmap of a small set; larger ones have the next power of two above their size.
-_LEAST_BITS = 1024
+_LEAST_BITS = 256
 _PLACES = 1 << 25
 _COUNTED_TOGETHER = 4_000_000
 DESCRIBED = "doc_id long, size long, high long, low long, bitmap array<long>, keys array<long>"
@@ -249,14 +249,15 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 4, perc
     sizes = stage(described.select("doc_id", *same), "sizes")
     classes = stage(sizes.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "classes")
 
-    # Copies have the keys of their class, whose smallest id is the smallest in every list of theirs.
-    entries = described.where("doc_id is not null").select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    shared = stage(entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1"), "shared")
-    lists = entries.join(shared.select("key", "pivot"), "key").join(classes.select("id"), "id", "left_semi")
-    lists = stage(lists.distinct(), "lists")
+    # Copies have the keys of their class, which stands in every list once, with its smallest id.
+    entries = described.where("doc_id is not null").withColumnRenamed("doc_id", "id").join(classes.select("id"), "id", "left_semi")
+    # Dealt by key once, for counting and for reading the lists.
+    entries = entries.select("id", F.explode("keys").alias("key")).repartition("key")
+    shared = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
+    lists = stage(entries.join(shared.select("key", "pivot"), "key").distinct(), "lists")
     described_once = described.withColumnRenamed("doc_id", "id").select("id", "size", "bitmap")
     bounds = stage(described_once.join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "bounds")
-    drop("described", "shared")
+    drop("described")
 
     # First each list's sets with one of them, then those that are still in different components.
     stars = lists.select(F.col("pivot").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
@@ -302,5 +303,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, words: int = 5, perc
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(once)
