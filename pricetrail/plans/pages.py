@@ -271,9 +271,9 @@ def route_selector_by_url(spark: SparkSession, root: str) -> DataFrame:
 
     Profiles declare (URL substring, layout) rules; a page takes the first
     rule of its source whose substring occurs in its URL, else the source's
-    own layout, before any card is extracted.
+    own layout, before any card is extracted. Both fetch logs with such rules are read.
     """
-    p = pages(spark, root).where((F.col("role") == "listing") & F.col("html").isNotNull()).withColumn(
+    p = pages(spark, root).unionByName(read_table(spark, root, "grid_fetches")).where((F.col("role") == "listing") & F.col("html").isNotNull()).withColumn(
         "route", layout_key(list(PROFILES.values())))
     cards = _extract_cards(p, CARD_ONLY, keep=["fetch_id", "run_id", "source", "url", "route"],
                            layout_col="route")
