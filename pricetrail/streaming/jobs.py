@@ -102,10 +102,10 @@ def run_price_change_alerts(spark: SparkSession, root: str, work: str, files_per
     """Stream the history into series points and keep change events of touched series current.
 
     A stateful aggregate keeps each point's lowest price (late rows land in
-    place); each micro-batch writes its changed points under its batch id,
-    then recomputes the events of the hash buckets it touched from all
-    points of those buckets and overwrites those buckets' events. Replays
-    rewrite the same folders, so the result is exactly-once.
+    place); each micro-batch writes its changed points by hash bucket and
+    batch id, then recomputes the events of the buckets it touched from the
+    points of those buckets alone and overwrites those buckets' events.
+    Replays rewrite the same folders, so the result is exactly-once.
     """
     points_path, events_path = f"{work}/points", f"{work}/events"
     points = (
@@ -115,10 +115,14 @@ def run_price_change_alerts(spark: SparkSession, root: str, work: str, files_per
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", _bucket())
-        changed.write.mode("overwrite").parquet(f"{points_path}/batch_id={batch_id}")
-        touched = changed.select("bucket").distinct()
-        all_points = spark.read.parquet(points_path).join(touched, "bucket", "left_semi")
+        changed = batch.withColumn("bucket", _bucket()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(points_path))
+        log = spark.read.schema(changed.schema).parquet(points_path)
+        # At most BUCKETS numbers, so that only their folders are read.
+        buckets = [row.bucket for row in log.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
+        touched = spark.createDataFrame([(bucket,) for bucket in buckets], "bucket int")
+        all_points = log.where(F.col("bucket").isin(buckets))
         latest = all_points.withColumn(
             "_rn", F.row_number().over(Window.partitionBy(*SERIES, "timestamp").orderBy(F.col("batch_id").desc())))
         current = latest.where("_rn = 1").drop("_rn", "batch_id")
