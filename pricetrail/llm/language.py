@@ -27,9 +27,8 @@ from pricetrail.llm.words import FOLDED_VALUES, Known, hash_spans, spans, text_b
 from pricetrail.session import new_work_dir
 
 UNDETERMINED = "und"
-LONGEST_PIECE = 8
-#: Longer words are cut; no piece spans a cut.
-LONGEST_WORD = 24
+#: Characters after which sums are scaled anew; even unknown ones can't use up a double's range by then.
+RESCALED_AFTER = 8
 #: Probability of a character that no piece holds, alike in all languages.
 UNKNOWN = 1e-8
 SMOOTHING = 0.1
@@ -54,7 +53,7 @@ def vocabulary(model_file: str) -> str:
 
     processor = SentencePieceProcessor(model_proto=Path(model_file).read_bytes())
     pieces = {processor.id_to_piece(i).replace("▁", "").lower() for i in range(processor.get_piece_size())}
-    return "\n".join(sorted(p for p in pieces if p.isalpha() and len(p) <= LONGEST_PIECE))
+    return "\n".join(sorted(p for p in pieces if p.isalpha()))
 
 
 def _characters(words: list[str]) -> np.ndarray:
@@ -67,57 +66,71 @@ class Lattice:
     Numbers past the vocabulary stand for an unknown character and for no piece at all.
     """
 
-    def __init__(self, words: list[str], piece_hashes: np.ndarray, piece_rows: np.ndarray):
+    def __init__(self, words: list[str], piece_hashes: np.ndarray, piece_rows: np.ndarray, longest: int):
         self.lengths = np.array([len(word) for word in words], np.int64)
         self.begin = np.cumsum(self.lengths) - self.lengths
         characters = _characters(words)
         left = np.repeat(self.begin + self.lengths, self.lengths) - np.arange(len(characters))
         unknown, nothing = len(piece_rows), len(piece_rows) + 1
-        self.pieces = np.full((LONGEST_PIECE, len(characters)), nothing, np.int32)
+        self.pieces = np.full((min(longest, int(self.lengths.max(initial=1))), len(characters)), nothing, np.int32)
         hashes = np.zeros(len(characters), np.uint64)
-        for k in range(min(LONGEST_PIECE, int(self.lengths.max(initial=0)))):
+        for k in range(len(self.pieces)):
             fits = np.flatnonzero(left > k)
             hashes[fits] = (hashes[fits] + characters[fits + k] + np.uint64(1)) * _BASE
             at = np.minimum(np.searchsorted(piece_hashes, hashes[fits]), len(piece_hashes) - 1)
             self.pieces[k, fits] = np.where(piece_hashes[at] == hashes[fits], piece_rows[at], nothing if k else unknown)
 
-    def forward(self, probabilities: np.ndarray) -> np.ndarray:
-        """Summed probability of every beginning of every word; word ``w`` starts at ``begin[w] + w``."""
-        total = np.zeros((len(self.lengths) + int(self.lengths.sum()), probabilities.shape[1]))
+    def _sweep(self, probabilities: np.ndarray, backward: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+        """Sum over segmentations of ever longer beginnings (or ends) of all words at once.
+
+        Each step gives the numbers of the words that reach so far, the pieces that may come last,
+        the summed probability by last piece, and the logarithm of what the sums are scaled by:
+        a word may have any length, and its probability would soon be too small for a double.
+        """
         order = np.argsort(-self.lengths, kind="stable")
-        first, slot = self.begin[order], (self.begin + np.arange(len(self.begin)))[order]
-        total[slot] = 1
-        for end in range(1, int(self.lengths.max(initial=0)) + 1):
-            long = int(np.searchsorted(-self.lengths[order], -end, "right"))
-            for size in range(1, min(end, LONGEST_PIECE) + 1):
-                piece = self.pieces[size - 1, first[:long] + end - size]
-                total[slot[:long] + end] += total[slot[:long] + end - size] * probabilities[piece]
-        return total
-
-    def word_totals(self, forward: np.ndarray) -> np.ndarray:
-        return forward[self.begin + np.arange(len(self.begin)) + self.lengths]
+        lengths, first = self.lengths[order], self.begin[order]
+        recent = np.zeros((len(self.pieces), len(order), probabilities.shape[1]))
+        recent[:1] = 1
+        scale = np.zeros(recent.shape[1:])
+        back = np.arange(1, len(self.pieces) + 1)[:, None]
+        for reached in range(1, int(lengths.max(initial=0)) + 1):
+            long = int(np.searchsorted(-lengths, -reached, "right"))
+            recent, scale, sizes = recent[:, :long], scale[:long], min(reached, len(self.pieces))
+            start = first[:long] + (lengths[:long] - reached if backward else reached - back[:sizes])
+            pieces = self.pieces[np.arange(sizes)[:, None], start]
+            sums = recent[:sizes] * probabilities[pieces]
+            yield order[:long], pieces, sums, scale
+            total = sums.sum(axis=0)
+            recent[1:] = recent[:-1]
+            recent[0] = total
+            if reached % RESCALED_AFTER == 0:
+                recent /= total
+                scale = scale + np.log(total)
+
+    def totals(self, probabilities: np.ndarray) -> np.ndarray:
+        """Log probability of each word, a column for each column of ``probabilities``."""
+        logs = np.zeros((len(self.lengths), probabilities.shape[1]))
+        for reached, (words, _, sums, scale) in enumerate(self._sweep(probabilities), 1):
+            ending = int(np.searchsorted(-self.lengths[words], -reached, "left"))
+            logs[words[ending:]] = np.log(sums[:, ending:].sum(axis=0)) + scale[ending:]
+        return logs
 
     def expected(self, probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations of words that occur ``counts`` times."""
-        forward = self.forward(probabilities[:, None])[:, 0]
-        order = np.argsort(-self.lengths, kind="stable")
-        first, lengths = self.begin[order], self.lengths[order]
-        slot = first + order
-        backward = np.zeros(len(forward))
-        backward[slot + lengths] = (counts / np.maximum(self.word_totals(forward), 1e-300))[order]
+        before = np.zeros(len(self.lengths) + int(self.lengths.sum()))
+        slot = self.begin + np.arange(len(self.begin))
+        for reached, (words, _, sums, scale) in enumerate(self._sweep(probabilities[:, None]), 1):
+            before[slot[words] + reached] = np.log(sums.sum(axis=0)[:, 0]) + scale[:, 0]
+        whole = before[slot + self.lengths]
         used = np.zeros(len(probabilities))
-        for back in range(1, int(lengths.max(initial=0)) + 1):
-            long = int(np.searchsorted(-lengths, -back, "right"))
-            start = lengths[:long] - back
-            for size in range(1, min(back, LONGEST_PIECE) + 1):
-                piece = self.pieces[size - 1, first[:long] + start]
-                onward = probabilities[piece] * backward[slot[:long] + start + size]
-                backward[slot[:long] + start] += onward
-                used += np.bincount(piece, forward[slot[:long] + start] * onward, len(used))
+        for reached, (words, pieces, sums, scale) in enumerate(self._sweep(probabilities[:, None], backward=True), 1):
+            share = np.exp(before[slot[words] + self.lengths[words] - reached] + scale[:, 0] - whole[words])
+            used += np.bincount(pieces.ravel(), (sums[:, :, 0] * share * counts[words]).ravel(), len(used))
         return used
 
 
-def _piece_table(pieces: str) -> tuple[np.ndarray, np.ndarray]:
+def _piece_table(pieces: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sorted hashes of the pieces, the number of each, and the length of the longest."""
     hashes = []
     for piece in pieces.split("\n"):
         value = 0
@@ -126,11 +139,7 @@ def _piece_table(pieces: str) -> tuple[np.ndarray, np.ndarray]:
         hashes.append(value)
     hashes = np.array(hashes, np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], order.astype(np.int32)
-
-
-def _parts(word: str) -> list[str]:
-    return [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+    return hashes[order], order.astype(np.int32), max(map(len, pieces.split("\n")))
 
 
 class _Scorer:
@@ -146,11 +155,7 @@ class _Scorer:
 
     def words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        parts = [_parts(word.lower()) for word in words]
-        lattice = Lattice([part for word in parts for part in word], *self.table)
-        logs = np.log(np.maximum(lattice.word_totals(lattice.forward(self.probabilities)), 1e-300))
-        sizes = np.array([len(word) for word in parts])
-        return np.add.reduceat(logs, np.cumsum(sizes) - sizes) if len(logs) else logs
+        return Lattice([word.lower() for word in words], *self.table).totals(self.probabilities)
 
     def texts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         starts, ends = spans(_LETTER[data], offsets)
@@ -219,11 +224,10 @@ def _expected(words: DataFrame, pieces: str, languages: tuple[str, ...], probabi
             langs, texts, counts = (np.array(batch[name].to_pylist(), kind) for name, kind in (("lang", object), ("word", object), ("n", float)))
             for number, language in enumerate(languages):
                 own = langs == language
-                parts = [(part, n) for word, n in zip(texts[own], counts[own], strict=True) for part in _parts(word)]
-                if not parts:
+                if not own.any():
                     continue
                 current = np.append(probabilities[:, number], (UNKNOWN, 0.0))
-                used = Lattice([part for part, _ in parts], *table).expected(current, np.array([n for _, n in parts]))[:-2]
+                used = Lattice(texts[own].tolist(), *table).expected(current, counts[own])[:-2]
                 found = np.flatnonzero(used)
                 yield pa.record_batch([pa.array(np.full(len(found), number)), pa.array(found), pa.array(used[found])], ["language", "piece", "used"])
 

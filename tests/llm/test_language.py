@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ def test_forward_and_expected_counts_equal_enumeration():
     given = np.array([*chance.values(), language.UNKNOWN, 0.0])
     words, counts = ["abc", "a", "abcabc", "ñbab", "xab"], np.array([2.0, 1, 3, 1, 1])
     lattice = language.Lattice(words, *language._piece_table(PIECES))
-    totals = lattice.word_totals(lattice.forward(given[:, None]))[:, 0]
+    totals = np.exp(lattice.totals(given[:, None]))[:, 0]
     expected = dict.fromkeys(names, 0.0)
     for word, n, total in zip(words, counts, totals, strict=True):
         ways = cuts(word, chance)
@@ -39,6 +41,23 @@ def test_forward_and_expected_counts_equal_enumeration():
     assert lattice.expected(given, counts)[: len(names)] == pytest.approx(np.array([*expected.values()]))
 
 
+def test_words_of_any_length_sum_all_segmentations():
+    """Made up: words far beyond the range of a double, with pieces of up to twelve letters."""
+    names = ["a", "b", "ab", "abba", "abbaabbaabba"]
+    chance = dict(zip(names, [0.1, 0.2, 0.05, 0.3, 0.35], strict=True))
+    words = ["abba" * 10, "abba" * 3000 + "xy" * 30, "b", "x" * 200]
+    lattice = language.Lattice(words, *language._piece_table("\n".join(names)))
+    given = np.array([*chance.values(), language.UNKNOWN, 0.0])
+    for word, found in zip(words, lattice.totals(given[:, None])[:, 0], strict=True):
+        ways = [Decimal(1)]
+        for end in range(1, len(word) + 1):
+            last = ((size, word[end - size : end]) for size in range(1, min(end, 12) + 1))
+            ways.append(sum(ways[end - size] * Decimal(chance.get(piece, language.UNKNOWN if size == 1 else 0)) for size, piece in last))
+        assert found == pytest.approx(float(ways[-1].ln()), rel=1e-9)
+    letters = sum(len(name) * n for name, n in zip([*names, "x"], lattice.expected(given, np.ones(4)), strict=False))
+    assert letters == pytest.approx(sum(map(len, words)))
+
+
 def test_held_out_documents_are_told(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.document_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id")
