@@ -1,15 +1,16 @@
 """Packing documents into training sequences of one length by multiway differencing.
 
-A document is cut into full sequences; what is left of it joins a pool, in pieces of at most
-a quarter of a sequence. Pools of a fixed
-number of sequences are split by Karmarkar-Karp differencing: every piece starts as a
-partition of its own, and the two most uneven partitions are merged again and again, the
-fullest part of one with the emptiest of the other. If a part comes out longer than a
-sequence, the pool is split once more into one part more.
+A document longer than a sequence is cut into full ones; what is left of it, or a shorter
+document as a whole, joins a pool. Pools of a fixed number of sequences are split by
+Karmarkar-Karp differencing: every piece starts as a partition of its own, and the two most
+uneven partitions are merged again and again, the fullest part of one with the emptiest of the
+other. Parts that nearly fill a sequence become one; the pieces of the others wait for the next
+documents. If too few parts do, the longest pieces are halved, and once all are short, the pool
+is split into more parts until each fits.
 
 Each Spark task packs its own documents as they stream by and holds one pool at a time, so
-there is no shuffle. Its last pieces, less than a sequence, are cut into sequences whose
-lengths are powers of two, which need no padding.
+there is no shuffle. Its last pieces are cut into sequences whose lengths are powers of two,
+which need no padding.
 
 A missing or empty text is only its end mark. Repeated rows are packed as often as they occur.
 """
@@ -17,6 +18,7 @@ A missing or empty text is only its end mark. Repeated rows are packed as often
 from __future__ import annotations
 
 import heapq
+import math
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -33,7 +35,16 @@ from pricetrail.llm.tokens import document_tokens
 LENGTH = 4096
 POOL = 64
 #: How full the sequences of a pool are meant to be; the rest is room for uneven parts.
-FILL = 0.99
+FILL = 0.995
+#: A part that fills less of a sequence waits for more documents.
+LEAST_FULL = 0.985
+#: With a smaller share of a pool in such parts, pieces are halved, down to this share of a sequence.
+LEAST_PLACED = 0.25
+SHORTEST_HALVED = 1 / 8
+#: A task's last pieces are cut as they stand once they fill fewer sequences.
+LAST = 16
+#: Pieces that fill less of a sequence are bundled, so that a pool of many short texts is split as fast.
+BUNDLE = 1 / 64
 END_ID = 2
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -91,24 +102,62 @@ def _take(pool: list[Piece], tokens: int) -> tuple[list[Piece], list[Piece]]:
 
 
 def _chop(pool: list[Piece], size: int) -> list[Piece]:
-    """Cut long pieces: parts come out even only if no piece is a large share of one."""
-    size = max(1, size)
     return [p._replace(start=p.start + at, ids=p.ids[at : at + size]) for p in pool for at in range(0, len(p.ids), size)]
 
 
-def _split(pool: list[Piece], parts: int, length: int) -> Iterator[list[Piece]]:
-    sizes = [len(piece.ids) for piece in pool]
+def _tokens(pool: list[Piece]) -> int:
+    return sum(len(piece.ids) for piece in pool)
+
+
+def _bundles(pool: list[Piece], size: float) -> list[list[Piece]]:
+    """Pieces of at least ``size`` tokens alone, shorter ones together."""
+    bundles, short, held = [], [], 0
+    for piece in pool:
+        if len(piece.ids) >= size:
+            bundles.append([piece])
+            continue
+        short.append(piece)
+        held += len(piece.ids)
+        if held >= size:
+            bundles.append(short)
+            short, held = [], 0
+    return [*bundles, short] if short else bundles
+
+
+def _parts(bundles: list[list[Piece]], parts: int) -> list[list[Piece]]:
+    split = differencing([_tokens(bundle) for bundle in bundles], parts)
+    return [[piece for i in part for piece in bundles[i]] for part in split if part]
+
+
+def _placed(pool: list[Piece], length: int) -> tuple[list[list[Piece]], list[Piece]]:
+    """Nearly full sequences made of a pool, none if too few come out, and the pieces that are in none."""
+    held, longest = _tokens(pool), length
     while True:
-        split = differencing(sizes, parts)
-        if all(sum(sizes[i] for i in part) <= length for part in split):
-            yield from ([pool[i] for i in part] for part in split if part)
-            return
-        parts += 1
+        bundles = _bundles(pool, length * BUNDLE)
+        parts = _parts(bundles, math.ceil(held / (length * FILL)))
+        fits = [LEAST_FULL * length <= _tokens(part) <= length for part in parts]
+        full = [part for part, fit in zip(parts, fits, strict=True) if fit]
+        if sum(map(_tokens, full)) >= LEAST_PLACED * held:
+            return full, [piece for part, fit in zip(parts, fits, strict=True) if not fit for piece in part]
+        if longest <= max(1, length * SHORTEST_HALVED):
+            return [], pool
+        longest //= 2
+        pool = _chop(pool, longest)
+
+
+def _split(pool: list[Piece], length: int) -> list[list[Piece]]:
+    """A whole pool in as many even sequences as it takes."""
+    bundles = _bundles(pool, length * BUNDLE)
+    count = math.ceil(_tokens(pool) / length)
+    parts = _parts(bundles, count)
+    while any(_tokens(part) > length for part in parts):
+        count += 1
+        parts = _parts(bundles, count)
+    return parts
 
 
 def sequences(pieces: Iterator[Piece], length: int = LENGTH) -> Iterator[list[Piece]]:
     """Group pieces, cut where needed, into sequences of at most ``length`` tokens."""
-    room = int(length * FILL)
     pool, held = [], 0
     for piece in pieces:
         while len(piece.ids) >= length:
@@ -117,16 +166,19 @@ def sequences(pieces: Iterator[Piece], length: int = LENGTH) -> Iterator[list[Pi
         if len(piece.ids):
             pool.append(piece)
             held += len(piece.ids)
-        if held >= POOL * room:
-            taken, pool = _take(pool, POOL * room)
-            held -= POOL * room
-            yield from _split(_chop(taken, length // 4), POOL, length)
-    if parts := held // room:
-        taken, pool = _take(pool, parts * room)
-        held -= parts * room
-        yield from _split(_chop(taken, length // 8), parts, length)
+        if held >= POOL * length:
+            placed, pool = _placed(pool, length)
+            if not placed:
+                placed, pool = _split(pool, length), []
+            yield from placed
+            held = _tokens(pool)
+    placed = [pool]
+    while placed and held >= LAST * length:
+        placed, pool = _placed(pool, length)
+        yield from placed
+        held = _tokens(pool)
     while held:
-        power = 1 << (held.bit_length() - 1)
+        power = min(1 << (held.bit_length() - 1), length)
         taken, pool = _take(pool, power)
         held -= power
         yield taken

@@ -68,6 +68,30 @@ def test_differencing_is_even():
     assert packing.differencing([], 3) == []
 
 
+@pytest.mark.parametrize(("sizes", "cut", "padding"), [
+    (np.random.default_rng(2).lognormal(6.3, 1, 6000).astype(int) + 1, 0.1, 0.01),
+    (np.full(1000, 3000), 1, 0.05),
+    (np.full(50_000, 1), 0, 0.02),
+])
+def test_few_documents_are_cut(sizes, cut, padding):
+    """Made up: ordinary lengths, texts of which no two share a sequence, and empty ones."""
+    ids = np.arange(sizes.max())
+    places, lost = defaultdict(list), 0
+    for sequence in packing.sequences(packing.Piece(i, 0, ids[:n], n) for i, n in enumerate(sizes)):
+        held = sum(len(piece.ids) for piece in sequence)
+        assert held <= packing.LENGTH
+        lost += packing.LENGTH - held if held & (held - 1) else 0
+        for piece in sequence:
+            places[piece.doc_id].append(piece)
+    for doc_id, n in enumerate(sizes):
+        own = sorted(places[doc_id], key=lambda piece: piece.start)
+        assert [piece.start for piece in own] == [int(piece.ids[0]) for piece in own]
+        assert sum(len(piece.ids) for piece in own) == n
+    fitting = np.flatnonzero(sizes <= packing.LENGTH)
+    assert sum(len(places[i]) > 1 for i in fitting) <= cut * len(fitting)
+    assert lost <= padding * sizes.sum()
+
+
 def test_odd_rows(spark, path):
     """Made up: missing and repeated ids, an empty table, a further column with a taken name."""
     docs = spark.createDataFrame([(None, "a", 1), (1, "b c", 2), (1, "b c", 2), (2, None, 3)], "doc_id long, text string, offset int")
