@@ -29,8 +29,8 @@ END, BEGIN = np.uint64(0x5BF0363503A1C3E5), np.uint64(0xA0761D6478BD642F)
 _COUNTED_TOGETHER = 2_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 _PARTS = "shard long, kind string, keys binary, counts binary"
-_WORD_COLUMNS = {"hash": "u8", "count": "u4", "before": "u4", "after1": "u4", "after2": "u4", "after3": "u4"}
-_PAIR_COLUMNS = {"key": "u4", "check": "u1", "count": "u1", "many": "u4", "many_count": "u4"}
+_WORD_COLUMNS = {"hash": "u8", "count": "u8", "before": "u4", "after1": "u4", "after2": "u4", "after3": "u4"}
+_PAIR_COLUMNS = {"key": "u4", "check": "u1", "count": "u1", "many": "u4", "many_count": "u8"}
 
 
 class Model(NamedTuple):
@@ -66,10 +66,11 @@ def _shard(places: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and their total counts, in 64 bits: a common word outgrows 32."""
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    keys, counts = keys[order], counts[order].astype(np.uint64)
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -95,7 +96,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[int | None, dict[str,
             shard = row["shard"]
             keys = held.setdefault(row["kind"], ([], []))
             keys[0].append(np.frombuffer(row["keys"], np.uint32 if row["kind"].startswith("next") else np.uint64))
-            keys[1].append(np.frombuffer(row["counts"], np.uint32))
+            keys[1].append(np.frombuffer(row["counts"], np.uint64 if row["kind"] == "totals" else np.uint32))
     return shard, {kind: (np.concatenate(k), np.concatenate(c)) for kind, (k, c) in held.items()}
 
 
@@ -130,7 +131,7 @@ def _store_pairs(folder: str, shards: int):
             return
         rows = []
         words, counts = _summed(*held.get("words", (np.zeros(0, np.uint64), np.zeros(0, np.uint32))))
-        rows.append((shard, "words", words.tobytes(), counts.astype(np.uint32).tobytes()))
+        rows.append((shard, "totals", words.tobytes(), counts.tobytes()))
         pairs, counts = _summed(*held.get("pairs", (np.zeros(0, np.uint64), np.zeros(0, np.uint32))))
         left, right = pairs >> np.uint64(32), pairs & _LOW
         for kind, own in (("next1", counts == 1), ("next2", counts == 2), ("next3", counts > 2)):
@@ -138,7 +139,7 @@ def _store_pairs(folder: str, shards: int):
             rows += _parts(kind, ids, shards, ids.astype(np.uint32), n)
         ids, n = np.unique(right, return_counts=True)
         rows += _parts("next0", ids, shards, ids.astype(np.uint32), n)
-        rows.append((shard, "often", b"", np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.uint32).tobytes()))
+        rows.append((shard, "often", b"", np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].astype(np.uint32).tobytes()))
         hashes = mix(pairs)
         order = np.argsort(hashes)
         hashes, counts = hashes[order], counts[order]
@@ -163,11 +164,11 @@ def _store_words(folder: str):
         if shard is None:
             return
         often = held.pop("often", (None, np.zeros(0, np.uint32)))[1].reshape(-1, 4).sum(axis=0)
-        words, counts = _summed(*held.get("words", (np.zeros(0, np.uint64), np.zeros(0, np.uint32))))
+        words, counts = _summed(*held.get("totals", (np.zeros(0, np.uint64), np.zeros(0, np.uint64))))
         columns = {"hash": words, "count": counts}
         for kind, name in (("next0", "before"), ("next1", "after1"), ("next2", "after2"), ("next3", "after3")):
             ids, n = _summed(*held.get(kind, (np.zeros(0, np.uint32), np.zeros(0, np.uint32))))
-            columns[name] = np.zeros(len(words), np.uint32)
+            columns[name] = np.zeros(len(words), np.uint64)
             if len(ids):
                 at = np.minimum(np.searchsorted(ids, words >> np.uint64(32)), len(ids) - 1)
                 columns[name] = np.where(ids[at] == words >> np.uint64(32), n[at], 0)
@@ -237,8 +238,8 @@ class _Tables:
             known = self.column("pairs", shard, "key")
             if len(known):
                 keys = _inside(hashes[own], self.model.shards).astype(np.uint32)
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                hit = (known[at] == keys) & (self.column("pairs", shard, "check")[at] == hashes[own] & np.uint64(0xFF))
+                at = _entries(known, self.column("pairs", shard, "check"), keys, (hashes[own] & np.uint64(0xFF)).astype(np.uint8))
+                hit = at >= 0
                 counts = self.column("pairs", shard, "count")[at].astype(float)
                 if (many := counts == 255).any():
                     counts[many] = self.column("pairs", shard, "many_count")[np.searchsorted(self.column("pairs", shard, "many"), at[many])]
@@ -246,6 +247,20 @@ class _Tables:
         return found
 
 
+def _entries(known: np.ndarray, known_checks: np.ndarray, keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Where each key lies with its check byte, or -1; entries of one key are neighbours, and all are looked at."""
+    found = np.full(len(keys), -1)
+    open_, at = np.arange(len(keys)), np.searchsorted(known, keys)
+    while len(open_):
+        same = at < len(known)
+        same[same] = known[at[same]] == keys[open_[same]]
+        open_, at = open_[same], at[same]
+        hit = known_checks[at] == checks[open_]
+        found[open_[hit]] = at[hit]
+        open_, at = open_[~hit], at[~hit] + 1
+    return found
+
+
 @functools.lru_cache(maxsize=1)
 def _tables(model: Model) -> _Tables:
     return _Tables(model)

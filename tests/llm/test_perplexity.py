@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,17 @@ def test_equals_plain_computation(spark):
         assert tuple(row.fit) == pytest.approx(plain(texts[row.doc_id]), rel=1e-6), texts[row.doc_id]
 
 
+def test_counts_beyond_32_bits():
+    keys, counts = perplexity._summed(np.array([7, 5, 7], np.uint64), np.array([4_000_000_000, 1, 3_000_000_000], np.uint32))
+    assert keys.tolist() == [5, 7] and counts.tolist() == [1, 7_000_000_000]
+
+
+def test_all_entries_of_a_key_are_looked_at():
+    known, checks = np.array([2, 4, 4, 4, 9], np.uint32), np.array([1, 7, 5, 6, 3], np.uint8)
+    found = perplexity._entries(known, checks, np.array([4, 4, 4, 9, 9, 1, 10], np.uint32), np.array([6, 7, 8, 3, 1, 1, 3], np.uint8))
+    assert found.tolist() == [3, 1, -1, 4, -1, -1, -1]
+
+
 def test_better_than_single_words_on_held_out_documents(spark, sf001):
     rows = perplexity.document_scores(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]
