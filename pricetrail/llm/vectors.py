@@ -65,10 +65,9 @@ def with_codes(vectors: DataFrame, max_sample: int = 10_000) -> DataFrame:
     """Add ``length`` and ``parts``, the code in parts of 16 bits."""
     sample = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toPandas()["embedding"]
     sizes = sample.map(len)
-    learned = {
-        int(size): fit_rotation(np.stack(sample[sizes == size].to_list()).astype(float))
-        for size, n in sizes.value_counts().items() if n >= LEAST_LEARNED
-    }
+    # A vector that many rows repeat must not turn the codes towards itself.
+    distinct = {int(size): np.unique(np.stack(sample[sizes == size].to_list()).astype(float), axis=0) for size in sizes.unique()}
+    learned = {size: fit_rotation(rows) for size, rows in distinct.items() if len(rows) >= LEAST_LEARNED}
 
     @F.arrow_udf("array<int>")
     def parts(column: pa.Array) -> pa.Array:
@@ -92,11 +91,18 @@ def _apart(part: Column | int) -> Column:
     return F.bit_count(F.get("a_parts", F.lit(part)).bitwiseXOR(F.get("b_parts", F.lit(part))))
 
 
+def _coded(spark: SparkSession, vectors: DataFrame) -> DataFrame:
+    coded = with_codes(_usable(vectors.select("vec_id", "label", "embedding")).dropDuplicates(["vec_id"]))
+    return staged(spark, coded, f"{new_work_dir(spark, 'codes')}/coded")
+
+
 def close_pairs(spark: SparkSession, vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """``a`` < ``b`` of all found pairs of ``vec_id`` with equal ``label`` and a cosine of at least ``least``."""
+    return _pairs(spark, _coded(spark, vectors), least)
+
+
+def _pairs(spark: SparkSession, coded: DataFrame, least: float) -> DataFrame:
     folder = new_work_dir(spark, "vectors")
-    coded = with_codes(_usable(vectors.select("vec_id", "label", "embedding")).dropDuplicates(["vec_id"]))
-    coded = staged(spark, coded, f"{folder}/coded")
     tables = MAX_BITS // PART_BITS
     flips = F.array(F.lit(0), *(F.lit(1 << bit) for bit in range(PART_BITS)))
     entries = coded.select("vec_id", "label", "length", "parts", F.posexplode("parts").alias("table", "part"))
@@ -124,11 +130,23 @@ def close_pairs(spark: SparkSession, vectors: DataFrame, least: float = 0.98) ->
 
 
 def linked_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.98) -> DataFrame:
-    """Links and component of every vector; ``kept`` is true for the smallest id of each component."""
-    pairs = close_pairs(spark, vectors, least)
-    degrees = pairs.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").agg(F.count("*").alias("n"))
-    found = degrees.join(components(spark, pairs), F.col("linked") == F.col("node"), "left")
-    found = staged(spark, found.select("linked", "n", "component"), f"{new_work_dir(spark, 'links')}/links")
+    """Links and component of every vector; ``kept`` is true for the smallest id of each component.
+
+    Equal vectors form a class, told by 128 bits of hashes. Only the smallest id of each class is
+    compared with others, so a vector that many rows repeat costs no more than one that none does.
+    """
+    folder, same = new_work_dir(spark, "links"), ["label", "hash", "other_hash"]
+    coded = _coded(spark, vectors)
+    keyed = coded.select("vec_id", "label", F.xxhash64("embedding").alias("hash"), F.xxhash64(F.lit(1), "embedding").alias("other_hash"))
+    classes = staged(spark, keyed.groupBy(same).agg(F.min("vec_id").alias("first"), F.count("*").alias("n")), f"{folder}/classes")
+    pairs = _pairs(spark, coded.join(classes.select(F.col("first").alias("vec_id")), "vec_id", "left_semi"), least)
+    ways = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("first"), F.col("b").alias("to")), F.struct(F.col("b").alias("first"), F.col("a").alias("to")))).alias("way"))
+    sizes = classes.select(F.col("first").alias("to"), F.col("n").alias("others"))
+    linked = ways.select("way.*").join(sizes, "to").groupBy("first").agg(F.sum("others").alias("others"))
+    found = classes.join(linked, "first", "left").join(components(spark, pairs), F.col("first") == F.col("node"), "left")
+    found = found.select(*same, (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n"), F.coalesce("component", "first").alias("component"))
+    found = keyed.join(found.where("n > 0"), same).select(F.col("vec_id").alias("linked"), "n", "component")
+    found = staged(spark, found, f"{folder}/links")
     component = F.coalesce("component", "vec_id")
     return vectors.join(found, F.col("vec_id") == F.col("linked"), "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

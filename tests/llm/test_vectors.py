@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.llm import vectors
 
@@ -31,6 +32,30 @@ def test_recall_and_exactness(spark, data_dir, size):
     assert len(found) >= 0.95 * len(wanted)
 
 
+def test_links_and_components_follow_from_the_pairs(spark, data_dir):
+    """The given table, and one vector of it that 3,000 more rows repeat."""
+    table = spark.read.parquet(f"{data_dir}/sf0.01/embeddings.parquet").select("vec_id", "label", "embedding")
+    common = table.where("embedding is not null and label is not null").orderBy("vec_id").limit(1)
+    copies = common.select(F.explode(F.sequence(F.lit(10**9).cast("long"), F.lit(10**9 + 2999).cast("long"))).alias("vec_id"), "label", "embedding")
+    pairs = [(r.a, r.b) for r in vectors.close_pairs(spark, table).collect()]
+    first = common.first().vec_id
+    pairs += [(a if b == first else b, copy) for a, b in pairs if first in (a, b) for copy in range(10**9, 10**9 + 3000)]
+    links, smallest = Counter(x for pair in pairs for x in pair), {}
+    for x in [first, *range(10**9, 10**9 + 3000)]:
+        links[x] += 3000
+    pairs += [(first, copy) for copy in range(10**9, 10**9 + 3000)]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in pairs:
+            least = min(smallest.get(a, a), smallest.get(b, b))
+            changed |= smallest.get(a, a) != least or smallest.get(b, b) != least
+            smallest[a] = smallest[b] = least
+    for r in vectors.linked_vectors(spark, table.union(copies)).collect():
+        component = smallest.get(r.vec_id, r.vec_id)
+        assert (r.n_links, r.component_id, r.kept) == (links[r.vec_id], component, component == r.vec_id)
+
+
 def test_vectors_of_every_length_link(spark):
     """Random vectors of four lengths, common and rare, each followed by a scaled copy."""
     rng, rows = np.random.default_rng(1), []
