@@ -23,12 +23,11 @@ from pricetrail.sinks import destination as sink
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of ``root`` read as a file stream: ``name.parquet`` and any ``name-<part>.parquet`` files."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option(
-        "pathGlobFilter", "{" + f"{name}.parquet,{name}-*.parquet" + "}")
+    """A table of ``root`` read as a file stream: ``name.parquet``, one file or a folder of them, and any ``name-<part>.parquet``."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 # ---- fetch health ------------------------------------------------------------------------------

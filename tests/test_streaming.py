@@ -75,3 +75,19 @@ def test_ingest_survives_a_restart_and_late_pages(spark, sf001):
     got = destination.current(spark, out, "history").select(*cols)
     expected = run_jobs.all_sources_run(spark, sf001)
     assert canon(got.collect()) == canon(expected.collect())
+
+
+def _as_folders(spark, src_root: str, *names: str) -> str:
+    """The tables as folders of part files, the way Spark writes them."""
+    root = tempfile.mkdtemp(prefix="stream-in-")
+    for name in names:
+        spark.read.parquet(os.path.join(src_root, f"{name}.parquet")).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_streams_read_tables_that_are_folders(spark, sf0001):
+    root = _as_folders(spark, sf0001, "page_fetches", "price_history")
+    health = jobs.streaming_fetch_health(spark, root)
+    assert health.count() and canon(health.collect()) == canon(jobs.streaming_fetch_health(spark, sf0001).collect())
+    distinct = spark.read.parquet(f"{root}/price_history.parquet").distinct()
+    assert canon(jobs.streaming_history_dedup(spark, root).collect()) == canon(distinct.collect())
