@@ -91,3 +91,10 @@ def test_streams_read_tables_that_are_folders(spark, sf0001):
     assert health.count() and canon(health.collect()) == canon(jobs.streaming_fetch_health(spark, sf0001).collect())
     distinct = spark.read.parquet(f"{root}/price_history.parquet").distinct()
     assert canon(jobs.streaming_history_dedup(spark, root).collect()) == canon(distinct.collect())
+
+
+def test_ingest_reads_tables_that_are_folders(spark, sf0001):
+    from pricetrail.plans import runs as run_jobs
+    root = _as_folders(spark, sf0001, "page_fetches", "shop_catalog", "store_styles")
+    found = jobs.streaming_price_ingest(spark, root)
+    assert canon(found.collect()) == canon(run_jobs.all_sources_run(spark, sf0001).collect())
