@@ -3,7 +3,7 @@
 Each language has a probability for every piece of one fixed public vocabulary. A word's
 probability in a language is the sum over all ways to cut it into pieces, found by a forward
 pass; a text's is the product over its words. The piece probabilities come from expectation
-maximisation over the word counts of a bounded sample of labelled documents, as Spark jobs.
+maximisation over the word counts of all labelled documents, as Spark jobs.
 
 Texts that are missing or hold no letter get ``und`` and score 0. Only the text decides, so
 ties, repeated rows and other columns don't matter. Without labelled rows all is ``und``.
@@ -18,6 +18,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -186,23 +187,10 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     return labelled.select("lang", words).groupBy("lang", "word").agg(F.count("*").alias("n"))
 
 
-def bounded_sample(labelled: DataFrame, per_language: int, from_end: bool = False) -> DataFrame:
-    """About ``per_language`` documents of each language, or all if it has fewer, picked by a hash of the id.
-
-    Samples from both ends share no document of a language that has enough for two.
-    """
-    held = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    shares = F.create_map(*(F.lit(x) for lang, n in held.items() for x in (lang, per_language / n)))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    place = 1 - place if from_end else place
-    return labelled.where(place < shares[F.col("lang")] if held else F.lit(False)).select("lang", "text")
-
-
-def train(spark: SparkSession, labelled: DataFrame, pieces: str, per_language: int = 1500, rounds: int = 4) -> LanguageModel | None:
-    """Learn from rows of ``doc_id``, ``text`` and ``lang``; rows without a text or language are left out."""
+def train(spark: SparkSession, labelled: DataFrame, pieces: str, rounds: int = 4) -> LanguageModel | None:
+    """Learn from rows of ``text`` and ``lang``; rows without a text or language are left out."""
     path = f"{new_work_dir(spark, 'language')}/words"
-    sample = bounded_sample(labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null"), per_language)
-    word_counts(sample).write.parquet(path)
+    word_counts(labelled.where("lang is not null and text is not null")).write.parquet(path)
     words = spark.read.parquet(path)
     languages = tuple(row.lang for row in words.select("lang").distinct().orderBy("lang").collect())
     if not languages:
@@ -262,7 +250,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
     return docs.withColumn("language", best.asNondeterministic()(F.col(text)))
 
 
-def least_fits(labelled: DataFrame, model: LanguageModel | None, per_language: int = 1500, lost: float = 0.002, margin: float = 1.5) -> dict[str, float]:
+def least_fits(labelled: DataFrame, model: LanguageModel | None, lost: float = 0.002, margin: float = 1.5) -> dict[str, float]:
     """For each learned language, the lowest ``fit`` that a text in it has.
 
     Measured is how far labelled documents fall below the median of their language. A text may
@@ -270,11 +258,17 @@ def least_fits(labelled: DataFrame, model: LanguageModel | None, per_language: i
     """
     if model is None:
         return {}
-    sample = bounded_sample(labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null"), per_language, from_end=True)
-    fits = identify(sample, model).where("language.lang = lang").select("lang", "language.fit").toPandas()
-    usual = fits.groupby("lang")["fit"].median()
-    fall = (fits["lang"].map(usual) - fits["fit"]).quantile(1 - lost)
-    return {lang: float(usual[lang] - margin * fall) if lang in usual else -np.inf for lang in model.languages}
+    found = identify(labelled.select("text", "lang").where("lang is not null and text is not null"), model)
+    # All documents count. Steps of a thousandth keep their number small whatever the number of documents.
+    steps = found.where("language.lang = lang").groupBy("lang", F.round("language.fit", 3).alias("fit")).agg(F.count("*").alias("n")).toPandas()
+    usual = {lang: _quantile(own["fit"], own["n"], 0.5) for lang, own in steps.groupby("lang")}
+    fall = _quantile(steps["lang"].map(usual) - steps["fit"], steps["n"], 1 - lost) if usual else 0.0
+    return {lang: usual[lang] - margin * fall if lang in usual else -np.inf for lang in model.languages}
+
+
+def _quantile(values: pd.Series, counts: pd.Series, share: float) -> float:
+    """The least value that at least a ``share`` of all rows do not exceed."""
+    return float(np.quantile(values, share, weights=counts, method="inverted_cdf"))
 
 
 def held_out(docs: DataFrame):

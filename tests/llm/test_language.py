@@ -78,3 +78,17 @@ def test_odd_rows(spark):
     assert found[5].lang in ("en", "de")
     assert {row.language.lang for row in language.identify(docs, language.train(spark, docs.where("lang is null"), "a")).collect()} == {"und"}
     assert language.identify(docs.where("false"), model).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    """Made up: one language with far more documents than the others, and one word in each of them."""
+    names = ["".join(chr(ord("a") + int(digit)) for digit in f"{i:04}") for i in range(4000)]
+    docs = spark.createDataFrame([(f"{name} kk", "xx") for name in names] + [("kk", "yy"), ("zz zz", "yy")], "text string, lang string")
+    model = language.train(spark, docs, "\n".join([*names, "kk", "zz"]))
+    learned = np.frombuffer(model.probabilities).reshape(-1, 2)[:, 0]
+    assert learned[: len(names)].min() == pytest.approx(learned[: len(names)].max())
+    assert learned[len(names)] == pytest.approx(4000.1 / (8000 + 0.1 * 4002))
+    fits = language.identify(docs, model).where("language.lang = lang").select("lang", "language.fit").toPandas()
+    usual = fits.groupby("lang")["fit"].median()
+    fall = (fits["lang"].map(usual) - fits["fit"]).quantile(0.998)
+    assert language.least_fits(docs, model) == pytest.approx({lang: usual[lang] - 1.5 * fall for lang in ("xx", "yy")}, abs=0.01)
