@@ -54,7 +54,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into blocks of about ``max_bytes``; a longer text is a block by itself.
 
     Yields the first row of the block, its bytes, and the byte offsets of its texts.
