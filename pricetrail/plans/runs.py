@@ -1,7 +1,7 @@
 """End-to-end runs: fetch log in; observations, rejects, history, CSVs and a report out.
 
-A run computes its cards once: the shaped card rows are written to a staging
-table in the job's work folder (under the session's shared checkpoint
+A run computes its cards once: the extracted pages and then the shaped card rows are
+written to staging tables in the job's work folder (under the session's shared checkpoint
 folder), which both keeps the HTML from being parsed again for each output
 and cuts the lineage, so a lost executor re-reads staged rows instead of
 re-parsing pages. Every output is then derived from the staged rows.
@@ -73,7 +73,9 @@ def compute_run(spark: SparkSession, root: str, pages: DataFrame, sources=HTML_S
     work = work or new_work_dir(spark, "run")
     styles = store_style_lookup(spark, root)
     parts = shaped_cards(pages, styles, sources, stage=f"{work}/extracted", cards=cards)
-    shaped = parts.shaped
+    # Numbering, deduplication, rejects and counts all start from these rows.
+    parts.shaped.write.mode("overwrite").parquet(f"{work}/shaped")
+    shaped = spark.read.schema(parts.shaped.schema).parquet(f"{work}/shaped")
     good = shaped.where(F.col("reject_reason").isNull()).withColumn("_page_key", F.struct("_o0", "_o1", "_o2"))
     numbered = arrival_index(good, "run_id", "_page_key", [F.col("_o3"), F.col("page_url")])
     kept = dedup_first(numbered, list(OBS_KEY), _dedup_order())

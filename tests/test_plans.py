@@ -7,7 +7,7 @@ import contextlib
 import io
 import re
 
-from pricetrail.plans import cards, crawl, pages, profiles
+from pricetrail.plans import cards, crawl, pages, profiles, runs
 
 
 def plan(df) -> str:
@@ -71,3 +71,8 @@ def test_discovery_parses_before_it_joins(spark, sf0001):
     for text in texts:
         carrying = [b for b in blocks(text, "Exchange") if "html" in b.split("\n")[1]]
         assert all("RoundRobinPartitioning" in b for b in carrying)
+
+
+def test_outputs_of_a_run_start_from_cards_shaped_once(spark, sf0001):
+    out = runs.compute_run(spark, sf0001, runs.enabled_pages(spark, sf0001))
+    assert all("/shaped/" in path for path in out.cards_in.inputFiles())
