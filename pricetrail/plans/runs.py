@@ -183,7 +183,10 @@ def publish(spark: SparkSession, out: RunOutputs, destination: str, load: int =
 
 def load_runs(spark: SparkSession, root: str, arrived: DataFrame, delivered: DataFrame, destination: str, load: int) -> None:
     """Compute the runs of newly ``delivered`` fetch records from all records that have ``arrived``, and publish them."""
-    pages = arrived.join(delivered.select("run_id").distinct(), "run_id", "left_semi")
+    # Written first, so that the planner knows how short the list is and need not shuffle page bodies for it.
+    runs = f"{new_work_dir(spark, 'delivery')}/runs"
+    delivered.select("run_id").distinct().write.parquet(runs)
+    pages = arrived.join(spark.read.schema("run_id string").parquet(runs), "run_id", "left_semi")
     publish(spark, compute_run(spark, root, enabled_pages_from(spark, root, pages)), destination, load)
 
 

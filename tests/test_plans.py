@@ -8,6 +8,7 @@ import io
 import re
 
 from pricetrail.plans import cards, crawl, pages, profiles, runs
+from pricetrail.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -76,3 +77,19 @@ def test_discovery_parses_before_it_joins(spark, sf0001):
 def test_outputs_of_a_run_start_from_cards_shaped_once(spark, sf0001):
     out = runs.compute_run(spark, sf0001, runs.enabled_pages(spark, sf0001))
     assert all("/shaped/" in path for path in out.cards_in.inputFiles())
+
+
+def test_a_short_list_of_delivered_runs_never_shuffles_page_bodies(spark, sf001, monkeypatch, tmp_path):
+    """The planner may broadcast 20 KB: more than the written list has, less than it assumes for an unwritten one."""
+    found = []
+    monkeypatch.setattr(runs, "compute_run", lambda spark, root, pages: found.append(pages))
+    monkeypatch.setattr(runs, "publish", lambda *args: None)
+    log = read_table(spark, sf001, "page_fetches")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        runs.load_runs(spark, sf001, log, log.where("attempt > 1"), str(tmp_path), 1)
+        text = plan(found[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
