@@ -45,6 +45,8 @@ FREQUENT = 24
 _LEAST_BITS = 256
 _PLACES = 1 << 25
 _COUNTED_TOGETHER = 4_000_000
+#: Texts whose sets are handed back together. A batch has ten times as many, and their keys take more memory than the texts.
+_TEXTS_AT_ONCE = 1_000
 DESCRIBED = "doc_id long, size long, high long, low long, bitmap array<long>, keys array<long>"
 
 
@@ -60,6 +62,21 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield windows(found.hashes[begin:end], end - begin) if end > begin else grams[:0]
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same texts in smaller batches."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield batch.slice(first, _TEXTS_AT_ONCE)
+
+
+def _repeated(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that occur more than once, in order, and how often they do. Sorts in place, to need little more memory."""
+    grams.sort()
+    again = np.concatenate(([False], grams[1:] == grams[:-1], [False]))
+    first, last = np.flatnonzero(again[1:] & ~again[:-1]), np.flatnonzero(again[:-1] & ~again[1:])
+    return grams[first], last - first + 1
+
+
 def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
     """The most frequent n-grams, rarest first, and how many other sets hold an n-gram of an average list.
 
@@ -70,11 +87,13 @@ def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
         held, size = [], 0
 
         def counted() -> pa.RecordBatch:
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-            often = counts > 1
+            together = np.concatenate([np.zeros(0, np.uint64), *held])
+            held.clear()
+            grams, counts = _repeated(together)
             # The row without an n-gram has the number of all.
-            return pa.record_batch(
-                [pa.array([None, *grams[often].view(np.int64)], pa.int64()), pa.array([size, *counts[often]], pa.int64())], ["gram", "n"])
+            return pa.record_batch([
+                pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(grams.view(np.int64))]), pa.array(np.append(size, counts), pa.int64()),
+            ], ["gram", "n"])
 
         for batch in batches:
             for grams in _sets(batch["text"], words):
@@ -82,7 +101,7 @@ def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
                 size += len(held[-1])
                 if size > _COUNTED_TOGETHER:
                     yield counted()
-                    held, size = [], 0
+                    size = 0
         yield counted()
 
     counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -132,7 +151,7 @@ def _with_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
     last = np.uint64(1 << 63)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             rows: list[list] = [[] for _ in range(5)]
             for grams in _sets(batch["text"], words):
                 tokens = grams >> np.uint64(1)
@@ -173,7 +192,7 @@ def _with_tokens(docs: DataFrame, words: int, ids: DataFrame) -> DataFrame:
     marked = _marked(ids)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             place = batch["place"].to_numpy()
             wanted = (marked[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
             batch = batch.filter(pa.array(wanted))

@@ -33,6 +33,8 @@ RESCALED_AFTER = 8
 #: Probability of a character that no piece holds, alike in all languages.
 UNKNOWN = 1e-8
 SMOOTHING = 0.1
+#: Words whose segmentations are summed together; each takes some kilobytes meanwhile.
+WORDS_AT_ONCE = 4_096
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
@@ -156,7 +158,11 @@ class _Scorer:
 
     def words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        return Lattice([word.lower() for word in words], *self.table).totals(self.probabilities)
+        logs = np.zeros((len(words), self.probabilities.shape[1]))
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = [word.lower() for word in words[first : first + WORDS_AT_ONCE]]
+            logs[first : first + len(some)] = Lattice(some, *self.table).totals(self.probabilities)
+        return logs
 
     def texts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         starts, ends = spans(_LETTER[data], offsets)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from pricetrail.llm import jaccard
@@ -107,3 +109,18 @@ def test_components_of_long_chains_and_hubs(spark):
     rows = components(spark, spark.createDataFrame(links, "a long, b long")).collect()
     expected = {**dict.fromkeys(range(101, 160), 100), **dict.fromkeys(range(200, 260), 7), 2: 1}
     assert {r.node: r.component for r in rows} == expected
+
+
+def test_repeated_ngrams_are_counted_with_little_more_memory_than_they_take():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 2, 3, 1000):
+        grams = rng.integers(0, max(size // 2, 1), size).astype(np.uint64)
+        expected, counts = np.unique(grams, return_counts=True)
+        repeated, often = jaccard._repeated(grams.copy())
+        assert repeated.tolist() == expected[counts > 1].tolist() and often.tolist() == counts[counts > 1].tolist()
+    grams = rng.integers(0, 2**63, 1_000_000).astype(np.uint64)
+    tracemalloc.start()
+    jaccard._repeated(grams)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < grams.nbytes

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from decimal import Decimal
 
 import numpy as np
@@ -92,3 +93,21 @@ def test_every_labelled_document_counts(spark):
     usual = fits.groupby("lang")["fit"].median()
     fall = (fits["lang"].map(usual) - fits["fit"]).quantile(0.998)
     assert language.least_fits(docs, model) == pytest.approx({lang: usual[lang] - 1.5 * fall for lang in ("xx", "yy")}, abs=0.01)
+
+
+def test_words_scored_in_groups_take_less_memory_and_score_the_same(monkeypatch):
+    model = language.LanguageModel(("x", "y"), PIECES, np.random.default_rng(4).dirichlet(np.ones(7), 2).T.tobytes())
+    words = ["".join(letters) for letters in np.random.default_rng(6).choice([*"abcñ"], (40_000, 12))]
+
+    def scored() -> tuple[np.ndarray, int]:
+        scorer = language._Scorer(model)
+        tracemalloc.start()
+        logs = scorer.words(words)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return logs, peak
+
+    grouped, less = scored()
+    monkeypatch.setattr(language, "WORDS_AT_ONCE", len(words))
+    together, more = scored()
+    assert np.array_equal(grouped, together) and less < more / 4
