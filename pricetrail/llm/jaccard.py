@@ -36,6 +36,7 @@ from pyspark.sql.types import LongType
 
 from pricetrail.llm.graph import components, discard, staged
 from pricetrail.llm.words import mix, split_words, text_blocks, windows
+from pricetrail.llm.workers import release, tidy
 from pricetrail.session import new_work_dir
 
 #: So many of the most frequent n-grams are sorted last; all others count as rare. Any number gives the same links.
@@ -104,7 +105,7 @@ def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
                     size = 0
         yield counted()
 
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(tidy(count), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     folder = new_work_dir(docs.sparkSession, "frequent")
     counts = staged(docs.sparkSession, counts, f"{folder}/counts")
     n, gram = F.col("n"), F.col("gram").isNotNull()
@@ -171,7 +172,7 @@ def _with_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], *(pa.array(r, k) for r, k in zip(rows, kinds, strict=True))],
                                   ["doc_id", "size", "high", "low", "bitmap", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, DESCRIBED)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tidy(describe), DESCRIBED)
 
 
 def _place() -> Column:
@@ -200,7 +201,7 @@ def _with_tokens(docs: DataFrame, words: int, ids: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["id"], pa.array(sets, pa.binary())], ["id", "tokens"])
 
     placed = docs.select(F.col("doc_id").cast("long").alias("id"), "text").withColumn("place", _place())
-    return placed.mapInArrow(tokenize, "id long, tokens binary").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return placed.mapInArrow(tidy(tokenize), "id long, tokens binary").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
 def _bits_apart(left: Column, right: Column) -> Column:
@@ -224,10 +225,12 @@ def _may_link(percent: int) -> Column:
 
 @F.arrow_udf(LongType())
 def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array([
+    common = pa.array([
         len(np.intersect1d(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)))
         for a, b in zip(left, right, strict=True)
     ], pa.int64())
+    release()
+    return common
 
 
 def _side(rows: DataFrame, side: str, *names: str) -> DataFrame:

@@ -11,7 +11,6 @@ ties, repeated rows and other columns don't matter. Without labelled rows all is
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.llm.words import FOLDED_VALUES, Known, hash_spans, spans, text_blocks
+from pricetrail.llm.workers import release, remembered, tidy
 from pricetrail.session import new_work_dir
 
 UNDETERMINED = "und"
@@ -181,7 +181,7 @@ class _Scorer:
         return total[at[1:]] - total[at[:-1]]
 
 
-@functools.lru_cache(maxsize=1)
+@remembered
 def _scorer(model: LanguageModel) -> _Scorer:
     """One for each worker process, so that the words it remembers serve later tasks."""
     return _Scorer(model)
@@ -225,7 +225,7 @@ def _expected(words: DataFrame, pieces: str, languages: tuple[str, ...], probabi
                 found = np.flatnonzero(used)
                 yield pa.record_batch([pa.array(np.full(len(found), number)), pa.array(found), pa.array(used[found])], ["language", "piece", "used"])
 
-    sums = words.mapInArrow(count, "language long, piece long, used double").groupBy("language", "piece").agg(F.sum("used").alias("used")).toPandas()
+    sums = words.mapInArrow(tidy(count), "language long, piece long, used double").groupBy("language", "piece").agg(F.sum("used").alias("used")).toPandas()
     used = np.zeros(probabilities.shape)
     used[sums["piece"], sums["language"]] = sums["used"]
     return used
@@ -251,6 +251,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
                 fit[first : first + len(logs)] = logs.max(axis=1) / np.maximum(letters[offsets[1:]] - letters[offsets[:-1]], 1)
             silent = ~np.array(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
             lang[silent], score[silent], fit[silent] = UNDETERMINED, 0.0, -np.inf
+        release()
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(fit)], ["lang", "score", "fit"])
 
     return docs.withColumn("language", best.asNondeterministic()(F.col(text)))

@@ -30,7 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.llm.tokens import document_tokens
+from pricetrail.llm.tokens import document_tokens, unit_tokenizer
+from pricetrail.llm.workers import tidy
 
 LENGTH = 4096
 POOL = 64
@@ -223,7 +224,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = EN
                 columns, tokens = [[] for _ in range(7)], 0
         yield batch()
 
-    return docs.select("doc_id", "text").mapInArrow(packed, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(tidy(packed, own=unit_tokenizer), SCHEMA)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,13 +8,13 @@ names of control tokens inside a text are ordinary text and never give control i
 
 from __future__ import annotations
 
-import functools
 import os
 
 import numpy as np
 import pyarrow as pa
 
 from pricetrail.llm.words import BLANK, FOLDED_VALUES, LOWER, Known, hash_spans, text_blocks
+from pricetrail.llm.workers import remembered
 
 # Kinds of bytes. No unit ends between two bytes of which one is OTHER: letters with accents
 # and other signs share those bytes, and an apostrophe can belong to a shortened word.
@@ -105,7 +105,7 @@ class UnitTokenizer:
         return ids, np.concatenate(([0], until))[np.searchsorted(starts, offsets)]
 
 
-@functools.lru_cache(maxsize=1)
+@remembered
 def unit_tokenizer(definition: str) -> UnitTokenizer:
     """One tokenizer for each worker process, so that what it remembers serves later tasks."""
     return UnitTokenizer(definition)
