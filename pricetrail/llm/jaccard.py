@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from pricetrail.llm.choices import repeat_rows
 from pricetrail.llm.graph import components, discard, staged
 from pricetrail.llm.words import mix, split_words, text_blocks, windows
 from pricetrail.llm.workers import release, tidy
@@ -321,11 +322,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, words: int = 5, perc
 
     Rows of one id are one document, of which one row stays; rows without an id all stay.
     """
-    groups = similar_documents(spark, docs, words, percent)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    stays = F.when(F.col("doc_id") != F.col("component_id"), 0).otherwise(1)
+    times = similar_documents(spark, docs, words, percent).groupBy("doc_id").agg(
+        F.min(stays).alias("times"), (F.col("doc_id").isNotNull() & (F.count("*") > 1)).alias("repeated"))
+    times = staged(spark, times, f"{new_work_dir(spark, 'kept')}/times")
+    kept = repeat_rows(docs, times.select("doc_id", F.when(F.col("repeated"), 0).otherwise(F.col("times")).alias("times")))
+    repeated = times.where("repeated and times > 0").select("doc_id")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(once)
+    return kept.unionAll(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pricetrail.llm.choices import repeat_rows
 from pricetrail.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -189,11 +190,10 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
 def repeat_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Keep whole documents: each stands as often as the mix draws its first word, perhaps never."""
     draws = (
-        mixture(spark, with_sizes(spark, docs)).where("begin = 0 and slot is not null")
-        .groupBy("doc_id", "source", "size", "place").agg(F.count("*").alias("times"))
+        mixture(spark, with_sizes(spark, docs)).groupBy("doc_id", "source", "size", "place")
+        .agg(F.count_if((F.col("begin") == 0) & F.col("slot").isNotNull()).alias("times"))
         .groupBy("doc_id").agg(F.max("times").alias("times"))
     )
     path = f"{new_work_dir(spark, 'draws')}/draws"
     draws.write.parquet(path)
-    times = spark.read.parquet(path).select(F.col("doc_id").alias("drawn_id"), F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return docs.join(times, F.col("doc_id").eqNullSafe(F.col("drawn_id"))).select(docs.columns)
+    return repeat_rows(docs, spark.read.parquet(path))
