@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pricetrail import schemas
 from pricetrail.plans import history, runs
-from pricetrail.sinks.csv import BOM
+from pricetrail.sinks import joined_csv
+from pricetrail.sinks.csv import BOM, read_csv
 
 
 def test_distinct_product_estimates_are_within_five_percent(spark, sf001):
@@ -65,6 +66,25 @@ def test_export_csv_round_trips_the_history_in_stored_order(spark, sf001):
     assert again == len(stored)
 
 
+def test_one_csv_is_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    """Made-up names with quotes, commas and line breaks, and an earlier export that is overwritten."""
+    monkeypatch.setattr(joined_csv, "ROWS_IN_PART", 100)
+    names = ['plain', 'a "b", c', "two\nlines", "x\r\ny", "z\rz", " ñandú ", "", None, '"', "tail\n"]
+    product = F.array(*map(F.lit, names))[(F.col("id") % 10).cast("int")]
+    rows = spark.range(0, 2500, 1, 3).select(*(
+        {"product": product, "price": F.col("id") * 1e6}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.OBSERVATION.fields))
+    for n in (2500, 1200, 0):
+        rows.limit(n).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/price_history.parquet")
+        back = history.export_csv(spark, str(tmp_path), f"{tmp_path}/out")
+        stored = history.history(spark, str(tmp_path)).collect()
+        found = sorted(back.collect())
+        assert [(r.idx, r.product, r.price) for r in found] == [(i, r["product"] or "", repr(r.price) if r.price < 1e10 else f"{r.price:.1f}") for i, r in enumerate(stored)]
+        assert n == 0 or back.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 100
+        assert len([f for f in os.listdir(f"{tmp_path}/out") if f.endswith(".csv")]) == 1
+        # Any other reader finds the same rows in the file.
+        assert sorted(read_csv(spark, f"{tmp_path}/out", schemas.OBSERVATION_COLUMNS).select("idx").collect()) == [(r.idx,) for r in found]
+
+
 def test_current_price_merge_is_repeatable(spark, sf0001):
     current = history.latest_price_per_product(spark, sf0001)
     new_rows = runs.all_sources_run(spark, sf0001)
